@@ -9,7 +9,7 @@ from plancast.functions.columns import nan_safe
 from plancast.operators import quality as Q
 from plancast.sources.readers import read_raw
 from plancast.sources.schemas import SOURCES
-from plancast.sources.storage import shared_path
+from plancast.sources.storage import dataset_path
 
 ALL_SOURCES = ("deal_records", "ledger_lines", "invoice_weeks", "region_ops")
 
@@ -55,9 +55,36 @@ def ingest(spark: SparkSession, data_dir: str, out_dir: str, names=ALL_SOURCES)
 
 def ingest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the four sources under declared schemas, NaN as null, one replaced table each."""
-    return ingest(spark, data_dir, shared_path(spark, "ingest"))
+    return ingest(spark, data_dir, dataset_path(spark, data_dir, "ingest"))
 
 
 def ingested_sources(spark: SparkSession, out_dir: str, names=ALL_SOURCES) -> dict[str, DataFrame]:
     """Tables written by :func:`ingest`, under their declared schemas."""
     return {name: spark.read.schema(SOURCES[name]).parquet(f"{out_dir}/{name}") for name in names}
+
+
+# Reference SQL (DuckDB dialect) over the raw tables; the tests compare the
+# Spark jobs above with these statements.
+
+# Rows, late rows (loaded over 30 days after the period ended) and the largest lag per source and month.
+LATE_ARRIVALS_SQL = """
+WITH r AS (
+  SELECT 'deal_records' AS source, close_date AS d, close_date + 1 AS period_end, extracted_at AS ts
+  FROM deal_records WHERE close_date IS NOT NULL
+  UNION ALL
+  SELECT 'ledger_lines', month, CAST(date_trunc('month', month) + INTERVAL 1 MONTH AS DATE), loaded_at
+  FROM ledger_lines WHERE month IS NOT NULL
+  UNION ALL
+  SELECT 'invoice_weeks', week_start, week_start + 7, loaded_at FROM invoice_weeks WHERE week_start IS NOT NULL
+  UNION ALL
+  SELECT 'region_ops', month, CAST(date_trunc('month', month) + INTERVAL 1 MONTH AS DATE), loaded_at
+  FROM region_ops WHERE month IS NOT NULL
+), l AS (
+  SELECT source, CAST(date_trunc('month', d) AS DATE) AS month,
+         date_diff('day', period_end, CAST(timezone('UTC', ts) AS DATE)) AS lag_days
+  FROM r
+)
+SELECT source, month, count(*) AS rows, count(*) FILTER (WHERE lag_days > 30) AS late_rows,
+       CAST(max(lag_days) AS INTEGER) AS max_lag_days
+FROM l GROUP BY source, month
+"""

@@ -10,7 +10,7 @@ from plancast.operators import deals as D
 from plancast.operators import ledger as L
 from plancast.sources.readers import read_source
 from plancast.sources.sinks import write_table
-from plancast.sources.storage import shared_path
+from plancast.sources.storage import dataset_path
 
 
 def current_deals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def deal_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_deal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write failing deal extracts with their reasons to the quarantine table and return it."""
-    path = shared_path(spark, "quarantine", "deal_records")
+    path = dataset_path(spark, data_dir, "quarantine", "deal_records")
     write_table(D.quarantine(read_source(spark, data_dir, "deal_records")), path)
     return spark.read.parquet(path)
 
@@ -81,7 +81,7 @@ def valid_deal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write ledger rows with missing or negative amounts to the quarantine table and return it."""
-    path = shared_path(spark, "quarantine", "ledger_lines")
+    path = dataset_path(spark, data_dir, "quarantine", "ledger_lines")
     write_table(L.quarantine(read_source(spark, data_dir, "ledger_lines")), path)
     return spark.read.parquet(path)
 
@@ -92,3 +92,108 @@ def approx_active_reps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_deal_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.deal_value_quantiles(current_deals(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables; the tests compare the
+# Spark jobs above with these statements.
+
+# Latest extract per deal with normalized text, won flag, month and recognized revenue.
+DEALS_CURRENT_SQL = """
+WITH src AS (
+  SELECT deal_id, entity_id, close_date, region, category, stage,
+         CASE WHEN isnan(deal_value) THEN NULL ELSE deal_value END AS deal_value,
+         sales_rep_id,
+         CASE WHEN isnan(budget_target) THEN NULL ELSE budget_target END AS budget_target,
+         CASE WHEN isnan(actual_revenue) THEN NULL ELSE actual_revenue END AS actual_revenue,
+         extracted_at, notes,
+         row_number() OVER (PARTITION BY deal_id ORDER BY extracted_at DESC) AS rn
+  FROM deal_records
+), cur AS (
+  SELECT *, coalesce(lower(trim(stage)) = 'closed won', false) AS is_won FROM src WHERE rn = 1
+)
+SELECT deal_id, entity_id, close_date, CAST(date_trunc('month', close_date) AS DATE) AS month,
+       lower(trim(region)) AS region, lower(trim(category)) AS category, lower(trim(stage)) AS stage,
+       is_won, deal_value, sales_rep_id, budget_target,
+       coalesce(actual_revenue, CASE WHEN is_won THEN deal_value ELSE 0 END) AS actual_revenue,
+       extracted_at, notes
+FROM cur
+"""
+
+# Won-deal revenue, budget and deal count by unit, month and region.
+MONTHLY_REVENUE_SQL = f"""
+WITH cur AS ({DEALS_CURRENT_SQL})
+SELECT entity_id, month, region,
+       coalesce(sum(actual_revenue), 0) AS actual_revenue,
+       coalesce(sum(budget_target), 0) AS budget_revenue,
+       count(*) AS deal_count
+FROM cur
+WHERE is_won AND month IS NOT NULL AND region IS NOT NULL AND region <> ''
+GROUP BY entity_id, month, region
+"""
+
+# Current ledger totals by unit and month.
+MONTHLY_COSTS_SQL = """
+WITH cur AS ({ledger})
+SELECT entity_id, month,
+       coalesce(sum(budget), 0) AS total_budget,
+       coalesce(sum(actual), 0) AS total_actual,
+       coalesce(sum(variance), 0) AS total_variance
+FROM cur GROUP BY entity_id, month
+"""
+
+# Distinct operational rows, region normalized, NaN as null.
+CLEAN_OPS_SQL = """
+SELECT DISTINCT entity_id, month, lower(trim(region)) AS region, invoice_count,
+       CASE WHEN isnan(avg_invoice_value) THEN NULL ELSE avg_invoice_value END AS avg_invoice_value,
+       CASE WHEN isnan(avg_days_to_pay) THEN NULL ELSE avg_days_to_pay END AS avg_days_to_pay,
+       CASE WHEN isnan(churn_rate_pct) THEN NULL ELSE churn_rate_pct END AS churn_rate_pct,
+       new_customers, support_tickets, loaded_at
+FROM region_ops
+"""
+
+# Full outer join of monthly revenue and operations by unit, month and region.
+REVENUE_OPS_JOIN_SQL = f"""
+WITH rev AS ({MONTHLY_REVENUE_SQL}), ops AS ({CLEAN_OPS_SQL})
+SELECT coalesce(r.entity_id, o.entity_id) AS entity_id, coalesce(r.month, o.month) AS month,
+       coalesce(r.region, o.region) AS region,
+       r.actual_revenue, r.budget_revenue, r.deal_count,
+       o.invoice_count, o.avg_invoice_value, o.avg_days_to_pay, o.churn_rate_pct, o.new_customers,
+       o.support_tickets
+FROM rev r FULL OUTER JOIN ops o
+  ON r.entity_id = o.entity_id AND r.month = o.month AND r.region = o.region
+"""
+
+# The monthly planning view per unit.
+UNIFIED_MONTHLY_VIEW_SQL = """
+WITH j AS ({join}),
+m AS (
+  SELECT entity_id, month,
+         coalesce(sum(actual_revenue), 0) AS actual_revenue,
+         coalesce(sum(budget_revenue), 0) AS budget_revenue,
+         coalesce(sum(deal_count), 0) AS deal_count,
+         avg(avg_days_to_pay) AS avg_days_to_pay,
+         avg(churn_rate_pct) AS churn_rate_pct,
+         coalesce(sum(invoice_count), 0) AS invoice_count
+  FROM j GROUP BY entity_id, month
+),
+c AS ({costs})
+SELECT m.entity_id, m.month, actual_revenue, budget_revenue, deal_count, avg_days_to_pay, churn_rate_pct,
+       invoice_count, total_budget, total_actual, total_variance,
+       actual_revenue - total_actual AS gross_profit,
+       actual_revenue - budget_revenue AS revenue_variance,
+       CASE WHEN budget_revenue <> 0 THEN 100 * (actual_revenue - budget_revenue) / budget_revenue END
+         AS rev_var_pct,
+       total_actual - total_budget AS cost_variance,
+       CASE WHEN total_budget <> 0 THEN 100 * (total_actual - total_budget) / total_budget END AS cost_var_pct
+FROM m JOIN c ON m.entity_id = c.entity_id AND m.month = c.month
+"""
+
+
+def _ledger_sql() -> str:
+    from plancast.plans.variance import LEDGER_CURRENT_SQL
+
+    return LEDGER_CURRENT_SQL
+
+
+MONTHLY_COSTS_SQL = MONTHLY_COSTS_SQL.format(ledger=_ledger_sql())
+UNIFIED_MONTHLY_VIEW_SQL = UNIFIED_MONTHLY_VIEW_SQL.format(join=REVENUE_OPS_JOIN_SQL, costs=MONTHLY_COSTS_SQL)

@@ -13,7 +13,7 @@ from plancast.operators import invoices as I
 from plancast.operators import regression as M
 from plancast.sources.readers import read_source
 from plancast.sources.sinks import write_table
-from plancast.sources.storage import shared_path
+from plancast.sources.storage import dataset_path
 
 SERIES = I.SERIES
 
@@ -211,7 +211,7 @@ def revenue_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     table. Each output folder is replaced in full, so a rerun after a stop
     rewrites the same results.
     """
-    out = shared_path(spark, "forecast_run")
+    out = dataset_path(spark, data_dir, "forecast_run")
     write_table(export_features(feature_rows(spark, data_dir)), f"{out}/features")
     feats = spark.read.parquet(f"{out}/features").drop("quarter_label")
     m = Modelling(feats)
@@ -222,3 +222,45 @@ def revenue_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     forecast = spark.read.parquet(f"{out}/forecast_intervals").select(*FORECAST_EXPORT_COLUMNS)
     write_table(forecast, f"{out}/forecast")
     return spark.read.parquet(f"{out}/forecast")
+
+
+# Reference SQL (DuckDB dialect) over the raw ``invoice_weeks`` table; the
+# tests compare the Spark jobs above with these statements.
+
+# Distinct weekly rows with total cost and gross margin filled where empty.
+INVOICE_MEASURES_SQL = """
+WITH d AS (
+  SELECT DISTINCT entity_id, region, week_start, invoice_count,
+         CASE WHEN isnan(gross_revenue) THEN NULL ELSE gross_revenue END AS gross_revenue,
+         CASE WHEN isnan(cogs) THEN NULL ELSE cogs END AS cogs,
+         CASE WHEN isnan(opex) THEN NULL ELSE opex END AS opex,
+         CASE WHEN isnan(total_cost) THEN NULL ELSE total_cost END AS total_cost,
+         CASE WHEN isnan(gross_margin) THEN NULL ELSE gross_margin END AS gross_margin
+  FROM invoice_weeks
+)
+SELECT entity_id, region, week_start, invoice_count, gross_revenue, cogs, opex,
+       coalesce(total_cost, round(cogs + opex, 2)) AS total_cost,
+       coalesce(gross_margin, round(gross_revenue - cogs, 2)) AS gross_margin
+FROM d
+"""
+
+# Gap-free weekly grid per series with the present weeks' measures.
+INVOICE_WEEK_GRID_SQL = """
+WITH d AS (
+  SELECT DISTINCT entity_id, region, week_start, invoice_count,
+         CASE WHEN isnan(gross_revenue) THEN NULL ELSE gross_revenue END AS gross_revenue,
+         CASE WHEN isnan(cogs) THEN NULL ELSE cogs END AS cogs,
+         CASE WHEN isnan(opex) THEN NULL ELSE opex END AS opex,
+         CASE WHEN isnan(total_cost) THEN NULL ELSE total_cost END AS total_cost,
+         CASE WHEN isnan(gross_margin) THEN NULL ELSE gross_margin END AS gross_margin
+  FROM invoice_weeks
+), bounds AS (
+  SELECT entity_id, region, min(week_start) AS lo, max(week_start) AS hi FROM d GROUP BY entity_id, region
+), grid AS (
+  SELECT entity_id, region, CAST(unnest(generate_series(lo, hi, INTERVAL 7 DAY)) AS DATE) AS week_start
+  FROM bounds
+)
+SELECT g.entity_id, g.region, g.week_start, d.week_start IS NOT NULL AS present,
+       d.invoice_count, d.gross_revenue, d.cogs, d.opex, d.total_cost, d.gross_margin
+FROM grid g LEFT JOIN d USING (entity_id, region, week_start)
+"""

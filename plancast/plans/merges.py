@@ -16,7 +16,7 @@ from plancast.operators import deals as D
 from plancast.operators import ledger as L
 from plancast.sources.merge import merge_latest, read_table
 from plancast.sources.readers import read_source
-from plancast.sources.storage import shared_path
+from plancast.sources.storage import dataset_path
 
 DEAL_ORDER = [F.col("extracted_at").desc()]
 LEDGER_ORDER = [F.col("loaded_at").desc(), F.col("raw_department").asc(), F.col("raw_cost_type").asc()]
@@ -42,23 +42,23 @@ def apply_ledger_slice(spark: SparkSession, raw: DataFrame, path: str) -> None:
     merge_latest(spark, ledger_rows(raw), path, L.LINE_KEY, LEDGER_ORDER)
 
 
-def deal_table_path(spark: SparkSession) -> str:
-    return shared_path(spark, "current", "deals")
+def deal_table_path(spark: SparkSession, data_dir: str) -> str:
+    return dataset_path(spark, data_dir, "current", "deals")
 
 
-def ledger_table_path(spark: SparkSession) -> str:
-    return shared_path(spark, "current", "ledger")
+def ledger_table_path(spark: SparkSession, data_dir: str) -> str:
+    return dataset_path(spark, data_dir, "current", "ledger")
 
 
 def deal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all of ``deal_records`` into the persistent current-deals table and return it."""
-    path = deal_table_path(spark)
+    path = deal_table_path(spark, data_dir)
     apply_deal_slice(spark, read_source(spark, data_dir, "deal_records"), path)
     return read_table(spark, path, D.CURRENT_COLUMNS)
 
 
 def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all of ``ledger_lines`` into the persistent current-ledger table and return it."""
-    path = ledger_table_path(spark)
+    path = ledger_table_path(spark, data_dir)
     apply_ledger_slice(spark, read_source(spark, data_dir, "ledger_lines"), path)
     return read_table(spark, path, L.CURRENT_COLUMNS)

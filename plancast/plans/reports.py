@@ -21,7 +21,7 @@ from plancast.plans import audit, forecasting
 from plancast.plans import consolidation as PC
 from plancast.plans import variance as PV
 from plancast.sources.sinks import export_csv, publish_table, write_table
-from plancast.sources.storage import shared_path
+from plancast.sources.storage import dataset_path, shared_path
 
 
 def publish_variance_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def variance_attribution_run(spark: SparkSession, data_dir: str) -> DataFrame:
     and rank anomalies; build the monthly view and correlate its metrics;
     write each output and publish the signal table for SQL.
     """
-    out = shared_path(spark, "variance_run")
+    out = dataset_path(spark, data_dir, "variance_run")
     names = ("deal_records", "ledger_lines", "region_ops")
     audit.ingest(spark, data_dir, f"{out}/sources", names)
     src = audit.ingested_sources(spark, f"{out}/sources", names)
@@ -78,7 +78,7 @@ def export_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row per export: its name, data rows written and columns.
     """
-    out = shared_path(spark, "exports")
+    out = dataset_path(spark, data_dir, "exports")
     classified = PV.classified_ledger(spark, data_dir)
     reports = {
         "features": forecasting.export_features(forecasting.feature_rows(spark, data_dir)),

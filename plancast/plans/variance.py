@@ -119,3 +119,133 @@ def approx_variance_percentiles(spark: SparkSession, data_dir: str, accuracy: in
     )
     names = ["p01", "p25", "p50", "p75", "p99"]
     return agg.select("entity_id", "n_values", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+
+
+# Reference SQL (DuckDB dialect) over the raw ``ledger_lines`` table; the
+# tests compare the Spark jobs above with these statements.
+
+# Current ledger lines: latest load per normalized line, variances filled.
+LEDGER_CURRENT_SQL = """
+WITH src AS (
+  SELECT entity_id, month,
+         department AS raw_department, cost_type AS raw_cost_type,
+         lower(trim(department)) AS department, lower(trim(cost_type)) AS cost_type,
+         gl_account,
+         CASE WHEN isnan(budget) THEN NULL ELSE budget END AS budget,
+         CASE WHEN isnan(actual) THEN NULL ELSE actual END AS actual,
+         CASE WHEN isnan(variance) THEN NULL ELSE variance END AS variance,
+         CASE WHEN isnan(variance_pct) THEN NULL ELSE variance_pct END AS variance_pct,
+         loaded_at
+  FROM ledger_lines
+), ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY entity_id, month, department, cost_type
+           ORDER BY loaded_at DESC, raw_department, raw_cost_type) AS rn
+  FROM src
+)
+SELECT entity_id, month, department, cost_type, gl_account, budget, actual,
+       coalesce(variance, round(actual - budget, 2)) AS variance,
+       coalesce(variance_pct, CASE WHEN budget <> 0 THEN round(100 * (actual - budget) / budget, 2) END)
+         AS variance_pct,
+       loaded_at
+FROM ranked
+WHERE rn = 1
+"""
+
+# Every current line with z-score, fence flag, signal/noise and impact tier.
+CLASSIFY_LEDGER_SQL = f"""
+WITH cur AS ({LEDGER_CURRENT_SQL}),
+moments AS (
+  SELECT entity_id, avg(coalesce(variance_pct, 0)) AS mu, stddev_pop(coalesce(variance_pct, 0)) AS sd
+  FROM cur GROUP BY entity_id
+),
+fences AS (
+  SELECT entity_id, department, cost_type,
+         quantile_cont(variance_pct, 0.25) AS q1, quantile_cont(variance_pct, 0.75) AS q3
+  FROM cur GROUP BY entity_id, department, cost_type
+),
+scored AS (
+  SELECT c.*,
+         CASE WHEN m.sd > 0 THEN abs(coalesce(c.variance_pct, 0) - m.mu) / m.sd END AS z_score,
+         f.q1 - 3 * (f.q3 - f.q1) AS lower_fence,
+         f.q3 + 3 * (f.q3 - f.q1) AS upper_fence
+  FROM cur c
+  JOIN moments m USING (entity_id)
+  LEFT JOIN fences f USING (entity_id, department, cost_type)
+),
+flagged AS (
+  SELECT *,
+         coalesce(variance_pct IS NOT NULL AND (variance_pct < lower_fence OR variance_pct > upper_fence), false)
+           AS iqr_flag,
+         coalesce(z_score > 1.96, false) AS z_flag,
+         abs(variance) AS abs_variance
+  FROM scored
+)
+SELECT entity_id, month, department, cost_type, gl_account, budget, actual, variance, variance_pct,
+       z_score, iqr_flag, z_flag, (z_flag OR iqr_flag) AS is_signal, NOT (z_flag OR iqr_flag) AS is_noise,
+       abs_variance,
+       CASE WHEN abs_variance IS NULL OR abs_variance = 0 THEN NULL
+            WHEN abs_variance <= 20000 THEN 'Low'
+            WHEN abs_variance <= 60000 THEN 'Medium'
+            WHEN abs_variance <= 150000 THEN 'High'
+            ELSE 'Critical' END AS impact_tier
+FROM flagged
+"""
+
+# The ten largest signal variances per unit.
+TOP_ANOMALIES_SQL = f"""
+WITH cls AS ({CLASSIFY_LEDGER_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY entity_id
+           ORDER BY abs_variance DESC NULLS LAST, month, department, cost_type) AS rank
+  FROM cls WHERE is_signal
+)
+SELECT entity_id, CAST(rank AS INTEGER) AS rank, month, department, cost_type, budget, actual, variance,
+       variance_pct, z_score, impact_tier
+FROM ranked WHERE rank <= 10
+"""
+
+# Signal and noise counts per unit.
+SIGNAL_SUMMARY_SQL = f"""
+WITH cls AS ({CLASSIFY_LEDGER_SQL})
+SELECT entity_id, count(*) AS total_lines,
+       count(*) FILTER (WHERE is_signal) AS signal_count,
+       count(*) FILTER (WHERE NOT is_signal) AS noise_count,
+       100.0 * count(*) FILTER (WHERE is_signal) / count(*) AS signal_pct,
+       100.0 * count(*) FILTER (WHERE NOT is_signal) / count(*) AS noise_pct
+FROM cls GROUP BY entity_id
+"""
+
+# Exact quartiles and outer fences per unit, department and cost type.
+LEDGER_IQR_FENCES_SQL = f"""
+WITH cur AS ({LEDGER_CURRENT_SQL}),
+q AS (
+  SELECT entity_id, department, cost_type, count(variance_pct) AS n_values,
+         quantile_cont(variance_pct, 0.25) AS q1, quantile_cont(variance_pct, 0.75) AS q3
+  FROM cur GROUP BY entity_id, department, cost_type
+)
+SELECT entity_id, department, cost_type, n_values, q1, q3, q3 - q1 AS iqr,
+       q1 - 3 * (q3 - q1) AS lower_fence, q3 + 3 * (q3 - q1) AS upper_fence
+FROM q
+"""
+
+# Signals per unit and department, marking the departments tied for the most.
+DEPARTMENT_SIGNAL_COUNTS_SQL = f"""
+WITH cls AS ({CLASSIFY_LEDGER_SQL}),
+c AS (SELECT entity_id, department, count(*) AS signal_count FROM cls WHERE is_signal GROUP BY entity_id, department)
+SELECT entity_id, department, signal_count,
+       signal_count = max(signal_count) OVER (PARTITION BY entity_id) AS is_top
+FROM c
+"""
+
+# Sample-deviation thresholds of variance percent per unit, centred on zero.
+SIGMA_THRESHOLDS_SQL = f"""
+WITH cls AS ({CLASSIFY_LEDGER_SQL}),
+s AS (SELECT entity_id, count(variance_pct) AS n_values, stddev_samp(variance_pct) AS sd FROM cls GROUP BY entity_id)
+SELECT entity_id, n_values,
+       CASE WHEN n_values >= 2 THEN sd END AS sigma,
+       CASE WHEN n_values >= 2 THEN -1.96 * sd END AS lower_threshold,
+       CASE WHEN n_values >= 2 THEN 1.96 * sd END AS upper_threshold
+FROM s
+"""

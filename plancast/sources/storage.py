@@ -7,6 +7,8 @@ their progress) live in the shared folder the cluster names in
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -35,3 +37,14 @@ def shared_root(spark: SparkSession) -> str:
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, e.g. ``shared_path(spark, "tables", "gl_actuals")``."""
     return "/".join([shared_root(spark), "plancast", *parts])
+
+
+def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A path below the shared folder that belongs to one input folder.
+
+    Persistent outputs (merged tables, stream sinks and their checkpoints)
+    are kept apart per input, so jobs over different inputs never merge into
+    each other's tables.
+    """
+    tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return shared_path(spark, f"data-{tag}", *parts)
