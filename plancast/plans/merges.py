@@ -18,8 +18,16 @@ from plancast.sources.merge import merge_latest, read_table
 from plancast.sources.readers import read_source
 from plancast.sources.storage import dataset_path
 
-DEAL_ORDER = [F.col("extracted_at").desc()]
-LEDGER_ORDER = [F.col("loaded_at").desc(), F.col("raw_department").asc(), F.col("raw_cost_type").asc()]
+
+
+def deal_order() -> list:
+    """Later extract first."""
+    return [F.col("extracted_at").desc()]
+
+
+def ledger_order() -> list:
+    """Later load first; on equal load time the raw names that sort first by code point."""
+    return [F.col("loaded_at").desc(), F.col("raw_department").asc(), F.col("raw_cost_type").asc()]
 
 
 def deal_rows(raw: DataFrame) -> DataFrame:
@@ -29,7 +37,7 @@ def deal_rows(raw: DataFrame) -> DataFrame:
 
 def apply_deal_slice(spark: SparkSession, raw: DataFrame, path: str) -> None:
     """Merge a slice of raw deal extracts into the current-deals table at ``path``."""
-    merge_latest(spark, deal_rows(raw), path, ["deal_id"], DEAL_ORDER)
+    merge_latest(spark, deal_rows(raw), path, ["deal_id"], deal_order())
 
 
 def ledger_rows(raw: DataFrame) -> DataFrame:
@@ -39,7 +47,7 @@ def ledger_rows(raw: DataFrame) -> DataFrame:
 
 def apply_ledger_slice(spark: SparkSession, raw: DataFrame, path: str) -> None:
     """Merge a slice of raw ledger loads into the current-ledger table at ``path``."""
-    merge_latest(spark, ledger_rows(raw), path, L.LINE_KEY, LEDGER_ORDER)
+    merge_latest(spark, ledger_rows(raw), path, L.LINE_KEY, ledger_order())
 
 
 def deal_table_path(spark: SparkSession, data_dir: str) -> str:

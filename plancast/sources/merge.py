@@ -21,11 +21,17 @@ BUCKET = "_bucket"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """True once ``path`` holds committed data: a data file or a partition folder."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(conf)
-    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not name.startswith(".") and (not name.startswith("_") or "=" in name):
+            return True
+    return False
 
 
 def bucket_of(key: list[str], buckets: int) -> Column:
