@@ -31,12 +31,18 @@ class Modelling:
     """Everything the forecast derives from one features table."""
 
     feats: DataFrame
+    durable: bool = False
 
     def __post_init__(self) -> None:
+        # Features feed stats, split and tail, and models feed every prediction:
+        # materialize both once in the shared checkpoint folder so the feature
+        # build and the per-series solve run once, and lineage stays short.
+        if not self.durable:
+            self.feats = self.feats.checkpoint(eager=True)
         self.stats = M.scaler_stats(self.feats)
         self.split = M.with_split(self.feats)
         self.standardized = M.standardize(self.split, self.stats)
-        self.models = M.fit(self.standardized)
+        self.models = M.fit(self.standardized).checkpoint(eager=True)
 
     def scored(self, target: str) -> DataFrame:
         return M.predict(self.standardized, self.models, target)
@@ -171,11 +177,11 @@ def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Expanding-window backtest: per series, target and fold, errors on the fold's test rows."""
-    feats = feature_rows(spark, data_dir)
+    feats = feature_rows(spark, data_dir).checkpoint(eager=True)
     stats = M.scaler_stats(feats)
     tagged = M.standardize(M.backtest_folds(feats, folds), stats)
     group = [*SERIES, "fold"]
-    models = M.fit(tagged, group=group)
+    models = M.fit(tagged, group=group).checkpoint(eager=True)
     parts = []
     for t in M.TARGETS:
         scored = M.predict(tagged.filter(F.col("is_test")), models, t, group=group)
@@ -214,7 +220,7 @@ def revenue_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     out = dataset_path(spark, data_dir, "forecast_run")
     write_table(export_features(feature_rows(spark, data_dir)), f"{out}/features")
     feats = spark.read.parquet(f"{out}/features").drop("quarter_label")
-    m = Modelling(feats)
+    m = Modelling(feats, durable=True)
     write_table(M.model_terms(m.models), f"{out}/models")
     write_table(m.metrics(), f"{out}/holdout_metrics")
     write_table(m.sigma(), f"{out}/residual_sigma")
