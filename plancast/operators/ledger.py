@@ -154,6 +154,13 @@ def quarantine(ledger: DataFrame) -> DataFrame:
     return failing.dropDuplicates(key)
 
 
+def valid_rows(ledger: DataFrame) -> DataFrame:
+    """Raw rows that pass every amount check of :func:`quarantine`, unchanged."""
+    return ledger.filter(
+        F.col("budget").isNotNull() & F.col("actual").isNotNull() & (F.col("budget") >= 0) & (F.col("actual") >= 0)
+    )
+
+
 def account_code(department: Column, cost_type: Column, low: int = 1000, high: int = 9999) -> Column:
     """Stable 'GL-nnnn' code of a department and cost type pair (codes may collide)."""
     span = high - low + 1

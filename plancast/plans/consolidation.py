@@ -86,6 +86,11 @@ def quarantine_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def valid_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger rows whose amounts are present and not negative, unchanged."""
+    return L.valid_rows(read_source(spark, data_dir, "ledger_lines"))
+
+
 def approx_active_reps(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.active_reps(current_deals(spark, data_dir))
 
