@@ -202,3 +202,35 @@ def _ledger_sql() -> str:
 
 MONTHLY_COSTS_SQL = MONTHLY_COSTS_SQL.format(ledger=_ledger_sql())
 UNIFIED_MONTHLY_VIEW_SQL = UNIFIED_MONTHLY_VIEW_SQL.format(join=REVENUE_OPS_JOIN_SQL, costs=MONTHLY_COSTS_SQL)
+
+# Deals extracted more than once: first and latest stage and value.
+DEAL_VERSION_CHANGES_SQL = """
+WITH src AS (
+  SELECT deal_id, entity_id, extracted_at, lower(trim(stage)) AS stage,
+         CASE WHEN isnan(deal_value) THEN NULL ELSE deal_value END AS deal_value
+  FROM deal_records
+), g AS (
+  SELECT deal_id, any_value(entity_id) AS entity_id, count(DISTINCT extracted_at) AS versions,
+         min(extracted_at) AS first_extracted_at, max(extracted_at) AS last_extracted_at,
+         arg_min(struct_pack(s := stage, v := deal_value), extracted_at) AS f,
+         arg_max(struct_pack(s := stage, v := deal_value), extracted_at) AS l
+  FROM src GROUP BY deal_id
+), h AS (
+  SELECT deal_id, entity_id, versions, first_extracted_at, last_extracted_at,
+         f.s AS first_stage, l.s AS last_stage, f.v AS first_value, l.v AS last_value
+  FROM g
+)
+SELECT deal_id, entity_id, versions, first_extracted_at, last_extracted_at, first_stage, last_stage,
+       first_value, last_value,
+       first_stage IS DISTINCT FROM last_stage AS stage_changed,
+       first_value IS DISTINCT FROM last_value AS value_changed
+FROM h WHERE versions >= 2
+"""
+
+# Whether revenue and cost variance percents stay within plus or minus five percent.
+MONTHLY_TOLERANCE_FLAGS_SQL = f"""
+WITH u AS ({UNIFIED_MONTHLY_VIEW_SQL})
+SELECT entity_id, month, rev_var_pct, cost_var_pct, abs(rev_var_pct) <= 5 AS rev_within,
+       abs(cost_var_pct) <= 5 AS cost_within
+FROM u
+"""

@@ -249,3 +249,84 @@ SELECT entity_id, n_values,
        CASE WHEN n_values >= 2 THEN 1.96 * sd END AS upper_threshold
 FROM s
 """
+
+# Absolute z-score of each current line within its unit.
+LEDGER_ZSCORES_SQL = f"""
+WITH cls AS ({CLASSIFY_LEDGER_SQL})
+SELECT entity_id, month, department, cost_type, variance_pct, z_score FROM cls
+"""
+
+# Signal lines per unit and tier, every tier listed.
+SIGNAL_TIER_COUNTS_SQL = f"""
+WITH cls AS ({CLASSIFY_LEDGER_SQL}),
+tiers AS (SELECT * FROM (VALUES ('Low', 1), ('Medium', 2), ('High', 3), ('Critical', 4)) t(impact_tier, tier_rank)),
+units AS (SELECT DISTINCT entity_id FROM cls),
+c AS (SELECT entity_id, impact_tier, count(*) AS n FROM cls WHERE is_signal AND impact_tier IS NOT NULL
+      GROUP BY entity_id, impact_tier)
+SELECT u.entity_id, t.impact_tier, CAST(t.tier_rank AS INTEGER) AS tier_rank, coalesce(c.n, 0) AS signal_count
+FROM units u, tiers t
+LEFT JOIN c ON c.entity_id = u.entity_id AND c.impact_tier = t.impact_tier
+"""
+
+# Net signed signal variance per unit and department, in thousands.
+DEPARTMENT_SIGNAL_VARIANCE_SQL = f"""
+WITH cls AS ({CLASSIFY_LEDGER_SQL}),
+v AS (SELECT entity_id, department, coalesce(sum(variance), 0) AS s FROM cls WHERE is_signal
+      GROUP BY entity_id, department)
+SELECT entity_id, department, s / 1000.0 AS variance_k, s / 1000.0 > 0 AS over_budget FROM v
+"""
+
+# Every distinct raw load with variances filled where empty.
+LEDGER_LINE_VARIANCE_SQL = """
+WITH d AS (
+  SELECT DISTINCT entity_id, month, department, cost_type, loaded_at,
+         CASE WHEN isnan(budget) THEN NULL ELSE budget END AS budget,
+         CASE WHEN isnan(actual) THEN NULL ELSE actual END AS actual,
+         CASE WHEN isnan(variance) THEN NULL ELSE variance END AS variance,
+         CASE WHEN isnan(variance_pct) THEN NULL ELSE variance_pct END AS variance_pct
+  FROM ledger_lines
+)
+SELECT entity_id, month, department, cost_type, loaded_at, budget, actual,
+       coalesce(variance, round(actual - budget, 2)) AS variance,
+       coalesce(variance_pct, CASE WHEN budget <> 0 THEN round(100 * (actual - budget) / budget, 2) END)
+         AS variance_pct
+FROM d
+"""
+
+# Lines loaded at two or more times with first and latest actual amounts.
+LEDGER_RESTATEMENTS_SQL = """
+WITH src AS (
+  SELECT DISTINCT entity_id, month, lower(trim(department)) AS department, lower(trim(cost_type)) AS cost_type,
+         department AS raw_department, cost_type AS raw_cost_type, loaded_at,
+         CASE WHEN isnan(actual) THEN NULL ELSE actual END AS actual
+  FROM ledger_lines
+), ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY entity_id, month, department, cost_type
+                            ORDER BY loaded_at, raw_department, raw_cost_type) AS first_rn,
+         row_number() OVER (PARTITION BY entity_id, month, department, cost_type
+                            ORDER BY loaded_at DESC, raw_department, raw_cost_type) AS last_rn
+  FROM src
+), g AS (
+  SELECT entity_id, month, department, cost_type, count(DISTINCT loaded_at) AS loads,
+         min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+         max(actual) FILTER (WHERE first_rn = 1) AS first_actual,
+         max(actual) FILTER (WHERE last_rn = 1) AS last_actual
+  FROM ranked GROUP BY entity_id, month, department, cost_type
+)
+SELECT *, last_actual - first_actual AS actual_change FROM g WHERE loads >= 2
+"""
+
+# Raw ledger rows with missing or negative amounts and their reasons.
+QUARANTINE_LEDGER_ROWS_SQL = """
+WITH r AS (
+  SELECT DISTINCT entity_id, month, department, cost_type, loaded_at,
+         list_filter([
+           CASE WHEN budget IS NULL OR isnan(budget) THEN 'null_budget' END,
+           CASE WHEN actual IS NULL OR isnan(actual) THEN 'null_actual' END,
+           CASE WHEN budget < 0 THEN 'negative_budget' END,
+           CASE WHEN actual < 0 THEN 'negative_actual' END], lambda x: x IS NOT NULL) AS reasons
+  FROM ledger_lines
+)
+SELECT * FROM r WHERE len(reasons) > 0
+"""

@@ -26,6 +26,14 @@ CASES = {
     "invoice_measures": (forecasting.invoice_measures, forecasting.INVOICE_MEASURES_SQL, ["entity_id", "region", "week_start"]),
     "invoice_week_grid": (forecasting.invoice_week_grid, forecasting.INVOICE_WEEK_GRID_SQL, ["entity_id", "region", "week_start"]),
     "late_arrivals": (audit.late_arrivals, audit.LATE_ARRIVALS_SQL, ["source", "month"]),
+    "ledger_zscores": (variance.ledger_zscores, variance.LEDGER_ZSCORES_SQL, ["entity_id", "month", "department", "cost_type"]),
+    "signal_tier_counts": (variance.signal_tier_counts, variance.SIGNAL_TIER_COUNTS_SQL, ["entity_id", "impact_tier"]),
+    "department_signal_variance": (variance.department_signal_variance, variance.DEPARTMENT_SIGNAL_VARIANCE_SQL, ["entity_id", "department"]),
+    "ledger_line_variance": (variance.ledger_line_variance, variance.LEDGER_LINE_VARIANCE_SQL, ["entity_id", "month", "department", "cost_type", "loaded_at"]),
+    "ledger_restatements": (variance.ledger_restatements, variance.LEDGER_RESTATEMENTS_SQL, ["entity_id", "month", "department", "cost_type"]),
+    "quarantine_ledger_rows": (consolidation.quarantine_ledger_rows, variance.QUARANTINE_LEDGER_ROWS_SQL, ["entity_id", "month", "department", "cost_type", "loaded_at"]),
+    "deal_version_changes": (consolidation.deal_version_changes, consolidation.DEAL_VERSION_CHANGES_SQL, ["deal_id"]),
+    "monthly_tolerance_flags": (consolidation.monthly_tolerance_flags, consolidation.MONTHLY_TOLERANCE_FLAGS_SQL, ["entity_id", "month"]),
 }
 
 
