@@ -49,7 +49,7 @@ def future_features(tail: DataFrame, horizon: int = HORIZON, growth: float = GRO
         h.cast("int").alias("step"),
         F.date_add(F.col("last_week_start"), h * 7).alias("week_start"),
         (F.col("last_trend") + h).cast("int").alias("week_trend"),
-        F.floor(F.col("last_invoice_count") * F.lit(growth)).cast("long").alias("invoice_count"),
+        (F.col("last_invoice_count") * F.lit(growth)).cast("long").alias("invoice_count"),
         F.col("last_invoice_ma4").alias("invoice_ma4"),
         F.when(h == 1, F.col("rev_last"))
         .otherwise(F.col("mean_last4") + (F.col("rev_last") - F.col("rev_13th_last")) / F.lit(13.0) * h)
