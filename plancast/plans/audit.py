@@ -88,3 +88,59 @@ SELECT source, month, count(*) AS rows, count(*) FILTER (WHERE lag_days > 30) AS
        CAST(max(lag_days) AS INTEGER) AS max_lag_days
 FROM l GROUP BY source, month
 """
+
+
+def _missing_sql(name: str, dtype: str) -> str:
+    return f"({name} IS NULL OR isnan({name}))" if dtype == "double" else f"({name} IS NULL)"
+
+
+def _scorecard_sql() -> str:
+    parts = []
+    for source, schema in SOURCES.items():
+        fields = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+        any_missing = " OR ".join(_missing_sql(n, t) for n, t in fields)
+        names = [n for n, _ in fields]
+        checks = {
+            "null_completeness": f"count(*) FILTER (WHERE {any_missing}) = 0",
+            "no_negatives_budget": (
+                f"count(*) FILTER (WHERE {_missing_sql('budget', 'double')} OR budget < 0) = 0" if "budget" in names else "true"
+            ),
+            "no_negatives_actual": (
+                f"count(*) FILTER (WHERE {_missing_sql('actual', 'double')} OR actual < 0) = 0" if "actual" in names else "true"
+            ),
+            "no_duplicate_keys": f"count(*) = (SELECT count(*) FROM (SELECT DISTINCT * FROM {source}))",
+            "schema_conformance": "count(*) > 0",
+        }
+        select = ", ".join(f"{expr} AS {name}" for name, expr in checks.items())
+        parts.append(f"SELECT '{source}' AS source, {select} FROM {source}")
+    union = "\nUNION ALL\n".join(parts)
+    passed = " + ".join(f"CAST({c} AS INTEGER)" for c in Q.CHECKS)
+    return (
+        f"WITH s AS (\n{union}\n)\n"
+        f"SELECT source, {', '.join(Q.CHECKS)}, CAST({passed} AS INTEGER) AS checks_passed,\n"
+        f"       CASE WHEN {passed} = 5 THEN 'OK' ELSE 'REVIEW' END AS status\nFROM s"
+    )
+
+
+def _profile_sql() -> str:
+    from plancast.sources.schemas import PERIOD_COLUMN
+
+    parts = []
+    for source, schema in SOURCES.items():
+        fields = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+        period = PERIOD_COLUMN[source]
+        for name, dtype in fields:
+            parts.append(
+                f"SELECT '{source}' AS source, '{name}' AS column_name, count(*) AS row_count, "
+                f"CAST({len(fields)} AS BIGINT) AS column_count, "
+                f"count(*) FILTER (WHERE {_missing_sql(name, dtype)}) AS null_count, "
+                f"min({period}) AS first_date, max({period}) AS last_date FROM {source}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+# The five audits per raw source, how many passed and OK/REVIEW.
+QUALITY_SCORECARD_SQL = _scorecard_sql()
+
+# Row and column counts, null-or-NaN count per column and the period range of every source.
+SOURCE_PROFILE_SQL = _profile_sql()

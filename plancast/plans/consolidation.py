@@ -234,3 +234,71 @@ SELECT entity_id, month, rev_var_pct, cost_var_pct, abs(rev_var_pct) <= 5 AS rev
        abs(cost_var_pct) <= 5 AS cost_within
 FROM u
 """
+
+# Monthly budgeted and actual revenue in millions, favourable when revenue variance >= 0.
+MONTHLY_BUDGET_VS_ACTUAL_SQL = f"""
+WITH u AS ({UNIFIED_MONTHLY_VIEW_SQL})
+SELECT entity_id, month, strftime(month, '%Y-%m') AS month_label, actual_revenue / 1e6 AS actual_revenue_m,
+       budget_revenue / 1e6 AS budget_revenue_m, coalesce(revenue_variance >= 0, false) AS favourable
+FROM u
+"""
+
+# Pearson correlation of every ordered pair of the ten planning metrics per unit.
+KPI_CORRELATIONS_SQL = f"""
+WITH u AS ({UNIFIED_MONTHLY_VIEW_SQL}),
+m AS (
+  UNPIVOT (
+    SELECT entity_id, month,
+           CAST(actual_revenue AS DOUBLE) AS actual_revenue, CAST(budget_revenue AS DOUBLE) AS budget_revenue,
+           CAST(total_actual AS DOUBLE) AS total_actual, CAST(total_budget AS DOUBLE) AS total_budget,
+           CAST(gross_profit AS DOUBLE) AS gross_profit, CAST(revenue_variance AS DOUBLE) AS revenue_variance,
+           CAST(cost_variance AS DOUBLE) AS cost_variance, CAST(avg_days_to_pay AS DOUBLE) AS avg_days_to_pay,
+           CAST(churn_rate_pct AS DOUBLE) AS churn_rate_pct, CAST(invoice_count AS DOUBLE) AS invoice_count
+    FROM u)
+  ON actual_revenue, budget_revenue, total_actual, total_budget, gross_profit, revenue_variance,
+     cost_variance, avg_days_to_pay, churn_rate_pct, invoice_count
+  INTO NAME metric VALUE v
+),
+pairs AS (
+  SELECT a.entity_id, a.metric AS metric_a, b.metric AS metric_b,
+         regr_count(b.v, a.v) AS n, regr_sxx(b.v, a.v) AS sxx, regr_syy(b.v, a.v) AS syy, regr_sxy(b.v, a.v) AS sxy
+  FROM m a JOIN m b ON a.entity_id = b.entity_id AND a.month = b.month
+  GROUP BY a.entity_id, a.metric, b.metric
+),
+names AS (
+  SELECT unnest(['actual_revenue', 'budget_revenue', 'total_actual', 'total_budget', 'gross_profit',
+                 'revenue_variance', 'cost_variance', 'avg_days_to_pay', 'churn_rate_pct', 'invoice_count']) AS metric
+),
+grid AS (
+  SELECT e.entity_id, a.metric AS metric_a, b.metric AS metric_b
+  FROM (SELECT DISTINCT entity_id FROM u) e CROSS JOIN names a CROSS JOIN names b
+)
+SELECT g.entity_id, g.metric_a, g.metric_b,
+       CASE WHEN p.n >= 2 AND p.sxx > 0 AND p.syy > 0 THEN p.sxy / sqrt(p.sxx * p.syy) END AS corr
+FROM grid g LEFT JOIN pairs p USING (entity_id, metric_a, metric_b)
+"""
+
+# The five strongest correlations between different metrics per unit.
+TOP_KPI_CORRELATIONS_SQL = f"""
+WITH c AS ({KPI_CORRELATIONS_SQL}),
+r AS (
+  SELECT entity_id, metric_a, metric_b, corr, abs(corr) AS abs_corr,
+         row_number() OVER (PARTITION BY entity_id ORDER BY abs(corr) DESC NULLS LAST, metric_a, metric_b) AS rank
+  FROM c WHERE metric_a < metric_b
+)
+SELECT entity_id, CAST(rank AS INTEGER) AS rank, metric_a, metric_b, corr, abs_corr FROM r WHERE rank <= 5
+"""
+
+# Cells strictly below the diagonal of each unit's correlation matrix, in the fixed metric order.
+CORRELATION_TRIANGLE_SQL = f"""
+WITH c AS ({KPI_CORRELATIONS_SQL}),
+pos AS (
+  SELECT * FROM (VALUES ('actual_revenue', 1), ('budget_revenue', 2), ('total_actual', 3), ('total_budget', 4),
+                        ('gross_profit', 5), ('revenue_variance', 6), ('cost_variance', 7),
+                        ('avg_days_to_pay', 8), ('churn_rate_pct', 9), ('invoice_count', 10)) t(metric, i)
+)
+SELECT c.entity_id, CAST(pa.i AS INTEGER) AS row_index, CAST(pb.i AS INTEGER) AS col_index,
+       c.metric_a AS row_metric, c.metric_b AS col_metric, c.corr
+FROM c JOIN pos pa ON pa.metric = c.metric_a JOIN pos pb ON pb.metric = c.metric_b
+WHERE pa.i > pb.i
+"""

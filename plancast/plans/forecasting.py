@@ -270,3 +270,21 @@ SELECT g.entity_id, g.region, g.week_start, d.week_start IS NOT NULL AS present,
        d.invoice_count, d.gross_revenue, d.cogs, d.opex, d.total_cost, d.gross_margin
 FROM grid g LEFT JOIN d USING (entity_id, region, week_start)
 """
+
+# Calendar, seasonal and label features of every distinct week start.
+WEEK_CALENDAR_FEATURES_SQL = """
+WITH d AS (SELECT DISTINCT week_start FROM invoice_weeks)
+SELECT week_start,
+       CAST(weekofyear(week_start) AS INTEGER) AS week_num,
+       CAST(month(week_start) AS INTEGER) AS month,
+       CAST(quarter(week_start) AS INTEGER) AS quarter,
+       CAST(year(week_start) AS INTEGER) AS year,
+       CAST(quarter(week_start) = 4 AS INTEGER) AS is_q4,
+       CAST(quarter(week_start) = 1 AS INTEGER) AS is_q1,
+       sin(2 * pi() * weekofyear(week_start) / 52) AS sin_week,
+       cos(2 * pi() * weekofyear(week_start) / 52) AS cos_week,
+       CAST(year(week_start) AS VARCHAR) || ' Q' || CAST(quarter(week_start) AS VARCHAR) AS quarter_label,
+       strftime(week_start, '%Y-%m') AS month_label,
+       strftime(week_start, '%b') AS month_abbr
+FROM d
+"""

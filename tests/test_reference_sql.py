@@ -34,6 +34,13 @@ CASES = {
     "quarantine_ledger_rows": (consolidation.quarantine_ledger_rows, variance.QUARANTINE_LEDGER_ROWS_SQL, ["entity_id", "month", "department", "cost_type", "loaded_at"]),
     "deal_version_changes": (consolidation.deal_version_changes, consolidation.DEAL_VERSION_CHANGES_SQL, ["deal_id"]),
     "monthly_tolerance_flags": (consolidation.monthly_tolerance_flags, consolidation.MONTHLY_TOLERANCE_FLAGS_SQL, ["entity_id", "month"]),
+    "monthly_budget_vs_actual": (consolidation.monthly_budget_vs_actual, consolidation.MONTHLY_BUDGET_VS_ACTUAL_SQL, ["entity_id", "month"]),
+    "kpi_correlations": (consolidation.kpi_correlations, consolidation.KPI_CORRELATIONS_SQL, ["entity_id", "metric_a", "metric_b"]),
+    "top_kpi_correlations": (consolidation.top_kpi_correlations, consolidation.TOP_KPI_CORRELATIONS_SQL, ["entity_id", "rank"]),
+    "correlation_triangle": (consolidation.correlation_triangle, consolidation.CORRELATION_TRIANGLE_SQL, ["entity_id", "row_index", "col_index"]),
+    "week_calendar_features": (forecasting.week_calendar_features, forecasting.WEEK_CALENDAR_FEATURES_SQL, ["week_start"]),
+    "quality_scorecard": (audit.quality_scorecard, audit.QUALITY_SCORECARD_SQL, ["source"]),
+    "source_profile": (audit.source_profile, audit.SOURCE_PROFILE_SQL, ["source", "column_name"]),
 }
 
 
