@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plancast.operators import deals as D
 from plancast.operators import ledger as L
-from plancast.sources.merge import merge_latest, read_table
+from plancast.sources.merge import merge_latest, month_part, read_table
 from plancast.sources.readers import read_source
 from plancast.sources.storage import dataset_path
 
@@ -36,8 +36,15 @@ def deal_rows(raw: DataFrame) -> DataFrame:
 
 
 def apply_deal_slice(spark: SparkSession, raw: DataFrame, path: str) -> None:
-    """Merge a slice of raw deal extracts into the current-deals table at ``path``."""
-    merge_latest(spark, deal_rows(raw), path, ["deal_id"], deal_order())
+    """Merge a slice of raw deal extracts into the current-deals table at ``path``.
+
+    The table is partitioned by close month, so a slice rewrites only the
+    months its deals close in (a re-extract that moves a deal to another month
+    also rewrites the month it leaves).
+    """
+    merge_latest(
+        spark, deal_rows(raw), path, ["deal_id"], deal_order(), month_part("month"), partition_follows_key=False
+    )
 
 
 def ledger_rows(raw: DataFrame) -> DataFrame:
@@ -46,16 +53,22 @@ def ledger_rows(raw: DataFrame) -> DataFrame:
 
 
 def apply_ledger_slice(spark: SparkSession, raw: DataFrame, path: str) -> None:
-    """Merge a slice of raw ledger loads into the current-ledger table at ``path``."""
-    merge_latest(spark, ledger_rows(raw), path, L.LINE_KEY, ledger_order())
+    """Merge a slice of raw ledger loads into the current-ledger table at ``path``.
+
+    The table is partitioned by accounting month, which is part of the line
+    key, so a slice rewrites only the months it loads.
+    """
+    merge_latest(
+        spark, ledger_rows(raw), path, L.LINE_KEY, ledger_order(), month_part("month"), partition_follows_key=True
+    )
 
 
 def deal_table_path(spark: SparkSession, data_dir: str) -> str:
-    return dataset_path(spark, data_dir, "current", "deals")
+    return dataset_path(spark, data_dir, "current", "deals_by_month")
 
 
 def ledger_table_path(spark: SparkSession, data_dir: str) -> str:
-    return dataset_path(spark, data_dir, "current", "ledger")
+    return dataset_path(spark, data_dir, "current", "ledger_by_month")
 
 
 def deal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

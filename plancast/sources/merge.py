@@ -1,15 +1,24 @@
 """Keep-latest merge of updates into a persistent Parquet table keyed by business key.
 
-The table is partitioned into ``buckets`` by a stable hash of the key. A merge
-reads only the buckets that the update touches (the semi-join on the bucket
-column prunes partitions), keeps the row with the greatest ordering per key,
-checkpoints the result into the session's shared checkpoint folder (so the
-write no longer depends on the files it replaces) and overwrites exactly
-those buckets (dynamic partition overwrite).
-
-The rule "keep the row with the greatest ordering" is commutative and
-idempotent, so slices may arrive in any order, a slice may be applied twice,
-and a stopped run can simply be started again.
+The table is partitioned by a column ``_part`` that the caller chooses: the
+month a row belongs to for planning tables (so a daily load rewrites only the
+few months it touches), or a stable hash bucket of the key when no better
+grouping exists. A merge:
+
+1. keeps the latest update per key;
+2. finds the partitions it touches: those of the incoming rows and, when a
+   key's partition can change between versions (a deal whose close month
+   moved), the partitions where the stored versions of those keys live. The
+   lookup reads only the key and partition columns;
+3. reads only the touched partitions (the semi-join on ``_part`` prunes the
+   others), keeps the latest version per key across stored and incoming rows,
+   checkpoints the result into the session's shared checkpoint folder (so the
+   write no longer depends on the files it replaces), and overwrites exactly
+   the touched partitions (dynamic partition overwrite).
+
+"Keep the latest version" is commutative and idempotent, so slices may arrive
+in any order, a slice may be applied twice, and a stopped run can be started
+again.
 """
 
 from __future__ import annotations
@@ -17,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
+PART = "_part"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -34,10 +43,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def bucket_of(key: list[str], buckets: int) -> Column:
+def bucket_of(key: list[str], buckets: int = 64) -> Column:
+    """A stable hash bucket of the key, for tables with no natural partition."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
 
+def month_part(month: str) -> Column:
+    """yyyymm of a month column as an int partition value; 0 for rows without a month."""
+    return F.coalesce((F.year(month) * 100 + F.month(month)).cast("int"), F.lit(0))
+
+
 def keep_latest(rows: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
     """One row per key: the first by ``order`` (put the winning direction in the columns)."""
     w = Window.partitionBy(*key).orderBy(*order)
@@ -50,14 +65,23 @@ def merge_latest(
     path: str,
     key: list[str],
     order: list[Column],
-    buckets: int = 64,
+    partition: Column,
+    partition_follows_key: bool,
 ) -> None:
-    """Merge ``updates`` into the table at ``path``, keeping the first row per key by ``order``."""
-    incoming = keep_latest(updates, key, order).withColumn(BUCKET, bucket_of(key, buckets))
+    """Merge ``updates`` into the table at ``path``, keeping the first row per key by ``order``.
+
+    ``partition`` computes each row's partition value. Set
+    ``partition_follows_key`` when it depends only on the key columns, so no
+    stored version of a key can sit in another partition.
+    """
+    incoming = keep_latest(updates, key, order).withColumn(PART, partition)
     if table_exists(spark, path):
         stored = spark.read.parquet(path)
-        touched = incoming.select(BUCKET).distinct()
-        base = stored.join(touched, BUCKET, "left_semi").select(*incoming.columns)
+        touched = incoming.select(PART)
+        if not partition_follows_key:
+            homes = stored.select(*key, PART).join(incoming.select(*key), key, "left_semi").select(PART)
+            touched = touched.unionByName(homes)
+        base = stored.join(touched.distinct(), PART, "left_semi").select(*incoming.columns)
         merged = keep_latest(base.unionByName(incoming), key, order)
     else:
         merged = incoming
@@ -67,11 +91,11 @@ def merge_latest(
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .partitionBy(PART)
         .parquet(path)
     )
 
 
 def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The merged table without its bucket and helper columns."""
+    """The merged table without its partition and helper columns."""
     return spark.read.parquet(path).select(*columns)

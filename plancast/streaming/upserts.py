@@ -21,7 +21,7 @@ from plancast.functions.columns import nan_safe
 from plancast.operators import deals as D
 from plancast.operators import ledger as L
 from plancast.plans.merges import apply_deal_slice, apply_ledger_slice, deal_rows
-from plancast.sources.merge import read_table, table_exists
+from plancast.sources.merge import PART, month_part, read_table, table_exists
 from plancast.sources.readers import source_path
 from plancast.sources.schemas import INVOICE_WEEKS, SOURCES
 from plancast.sources.storage import dataset_path
@@ -61,7 +61,7 @@ def _run(writer, checkpoint: str, trigger: dict | None) -> None:
 
 def deal_upsert_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
     """Stream deal extracts into a current-deals sink keyed by deal_id (later extract wins)."""
-    base = dataset_path(spark, data_dir, "streams", "deal_upsert")
+    base = dataset_path(spark, data_dir, "streams", "deals_current")
     table = f"{base}/table"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -74,7 +74,7 @@ def deal_upsert_stream(spark: SparkSession, data_dir: str, trigger: dict | None
 
 def ledger_upsert_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
     """Stream ledger loads into a current-ledger sink; late restatements replace older loads."""
-    base = dataset_path(spark, data_dir, "streams", "ledger_upsert")
+    base = dataset_path(spark, data_dir, "streams", "ledger_current")
     table = f"{base}/table"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -94,7 +94,7 @@ def invoice_weeks_stream(spark: SparkSession, data_dir: str, trigger: dict | Non
     """
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
-    base = dataset_path(spark, data_dir, "streams", "invoice_weeks")
+    base = dataset_path(spark, data_dir, "streams", "invoice_weeks_distinct")
     rows = stream_source(spark, data_dir, "invoice_weeks").dropDuplicates(["entity_id", "region", "week_start"])
     writer = rows.writeStream.format("parquet").option("path", f"{base}/table").outputMode("append")
     _run(writer, f"{base}/_checkpoint", trigger)
@@ -104,13 +104,13 @@ def invoice_weeks_stream(spark: SparkSession, data_dir: str, trigger: dict | Non
 def monthly_revenue_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
     """Keep monthly won-deal revenue by unit, month and region current from a stream of extracts.
 
-    Each micro-batch merges its extracts into a current-deals table, then
-    recomputes only the (unit, month, region) groups that a replaced or new
-    version belongs to, so a re-extracted deal leaves its old group and
-    enters its new one. Recomputing from the current deals makes a replayed
-    batch harmless.
+    Each micro-batch merges its extracts into a current-deals table
+    partitioned by close month, then recomputes only the (unit, month, region)
+    groups that a replaced or new version belongs to, reading only those
+    months, so a re-extracted deal leaves its old group and enters its new
+    one. Recomputing from the current deals makes a replayed batch harmless.
     """
-    base = dataset_path(spark, data_dir, "streams", "monthly_revenue")
+    base = dataset_path(spark, data_dir, "streams", "monthly_revenue_totals")
     deals_table = f"{base}/deals"
     totals_table = f"{base}/totals"
 
@@ -125,12 +125,14 @@ def monthly_revenue_stream(spark: SparkSession, data_dir: str, trigger: dict | N
             previous = session.read.parquet(deals_table).join(keys, "deal_id", "left_semi").select(*GROUP)
             affected = affected.unionByName(previous)
         affected = affected.filter(F.col("month").isNotNull() & F.col("region").isNotNull()).distinct()
-        affected = affected.checkpoint(eager=True)
+        affected = affected.withColumn(PART, month_part("month")).checkpoint(eager=True)
         apply_deal_slice(session, batch, deals_table)
-        current = session.read.parquet(deals_table).join(affected, GROUP, "left_semi")
+        # The deals table is partitioned by close month: joining on the partition
+        # column lets Spark read only the affected months.
+        current = session.read.parquet(deals_table).join(affected, [*GROUP, PART], "left_semi")
         fresh = D.monthly_revenue(current)
         if table_exists(session, totals_table):
-            kept = session.read.parquet(totals_table).join(affected, GROUP, "left_anti")
+            kept = session.read.parquet(totals_table).join(affected.drop(PART), GROUP, "left_anti")
             fresh = kept.unionByName(fresh)
         fresh.checkpoint(eager=True).write.mode("overwrite").parquet(totals_table)
 
