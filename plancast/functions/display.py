@@ -31,6 +31,6 @@ def direction_arrow(c: Col) -> Column:
 def signed_pct_text(c: Col, decimals: int = 1) -> Column:
     """'+49.8%' style text: explicit sign, fixed decimals rounded half away from zero."""
     r = F.round(col(c), decimals)
-    sign = F.when(r < 0, F.lit("-")).otherwise(F.lit("+"))
+    sign = F.when(col(c) < 0, F.lit("-")).otherwise(F.lit("+"))
     body = F.abs(r).cast(f"decimal(38,{decimals})").cast("string")
     return F.when(col(c).isNotNull(), F.concat(sign, body, F.lit("%")))

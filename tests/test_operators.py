@@ -320,3 +320,20 @@ def test_signal_report_text(spark):
     out = V.anomaly_report_rows(top).orderBy("rank").collect()
     assert (out[0].direction, out[0].variance_text, out[0].pct_text, out[0].month_label) == ("↑", "↑₹187,314", "+49.8%", "2024-01")
     assert (out[1].direction, out[1].actual_text, out[1].pct_text) == ("↓", "₹91", "-9.5%")
+
+
+def test_calendar_spine_per_key(spark):
+    from plancast.operators.periods import calendar_spine, spine_of
+
+    bounds = spark.createDataFrame(
+        [(1, dt.date(2024, 1, 3), dt.date(2024, 1, 17)), (2, dt.date(2024, 1, 31), dt.date(2024, 3, 2))],
+        "k long, a date, b date",
+    )
+    weeks_ = {(r.k, r.period) for r in calendar_spine(bounds, "a", "b", "week").collect()}
+    assert weeks_ == {(1, dt.date(2024, 1, 1)), (1, dt.date(2024, 1, 8)), (1, dt.date(2024, 1, 15))} | {
+        (2, d) for d in weeks(5, dt.date(2024, 1, 29))
+    }
+    months = sorted(r.period for r in calendar_spine(bounds, "a", "b", "month").collect() if r.k == 2)
+    assert months == [dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1)]
+    rows = spark.createDataFrame([(1, dt.date(2024, 1, 1)), (1, dt.date(2024, 1, 22))], "k long, week_start date")
+    assert spine_of(rows, ["k"], "week_start").count() == 4
