@@ -288,3 +288,156 @@ SELECT week_start,
        strftime(week_start, '%b') AS month_abbr
 FROM d
 """
+
+# Grid rows with total cost and gross margin filled, then revenue and count interpolated by position.
+INTERPOLATED_GRID_SQL = """
+WITH d AS (
+  SELECT entity_id, region, week_start, invoice_count, gross_revenue, cogs, opex,
+         coalesce(total_cost, round(cogs + opex, 2)) AS total_cost,
+         coalesce(gross_margin, round(gross_revenue - cogs, 2)) AS gross_margin
+  FROM (
+    SELECT DISTINCT entity_id, region, week_start, invoice_count,
+           CASE WHEN isnan(gross_revenue) THEN NULL ELSE gross_revenue END AS gross_revenue,
+           CASE WHEN isnan(cogs) THEN NULL ELSE cogs END AS cogs,
+           CASE WHEN isnan(opex) THEN NULL ELSE opex END AS opex,
+           CASE WHEN isnan(total_cost) THEN NULL ELSE total_cost END AS total_cost,
+           CASE WHEN isnan(gross_margin) THEN NULL ELSE gross_margin END AS gross_margin
+    FROM invoice_weeks)
+), bounds AS (
+  SELECT entity_id, region, min(week_start) AS lo, max(week_start) AS hi FROM d GROUP BY entity_id, region
+), grid AS (
+  SELECT entity_id, region, CAST(unnest(generate_series(lo, hi, INTERVAL 7 DAY)) AS DATE) AS week_start FROM bounds
+), g AS (
+  SELECT g.entity_id, g.region, g.week_start, d.week_start IS NOT NULL AS present,
+         d.invoice_count, d.gross_revenue, d.cogs, d.opex, d.total_cost, d.gross_margin,
+         CAST(row_number() OVER (PARTITION BY g.entity_id, g.region ORDER BY g.week_start) - 1 AS INTEGER)
+           AS week_trend
+  FROM grid g LEFT JOIN d USING (entity_id, region, week_start)
+), k AS (
+  SELECT *,
+    last_value(CASE WHEN gross_revenue IS NOT NULL THEN week_trend END IGNORE NULLS) OVER w_prev AS ri0,
+    last_value(gross_revenue IGNORE NULLS) OVER w_prev AS rv0,
+    first_value(CASE WHEN gross_revenue IS NOT NULL THEN week_trend END IGNORE NULLS) OVER w_next AS ri1,
+    first_value(gross_revenue IGNORE NULLS) OVER w_next AS rv1,
+    last_value(CASE WHEN invoice_count IS NOT NULL THEN week_trend END IGNORE NULLS) OVER w_prev AS ci0,
+    last_value(invoice_count IGNORE NULLS) OVER w_prev AS cv0,
+    first_value(CASE WHEN invoice_count IS NOT NULL THEN week_trend END IGNORE NULLS) OVER w_next AS ci1,
+    first_value(invoice_count IGNORE NULLS) OVER w_next AS cv1
+  FROM g
+  WINDOW w_prev AS (PARTITION BY entity_id, region ORDER BY week_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         w_next AS (PARTITION BY entity_id, region ORDER BY week_start ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+)
+SELECT entity_id, region, week_start, present, week_trend, cogs, opex, total_cost, gross_margin,
+       gross_revenue AS raw_revenue, invoice_count AS raw_count,
+       CASE WHEN gross_revenue IS NOT NULL THEN gross_revenue
+            WHEN ri0 IS NULL THEN NULL
+            WHEN ri1 IS NULL THEN rv0
+            ELSE rv0 + (rv1 - rv0) * (week_trend - ri0) / (ri1 - ri0) END AS gross_revenue,
+       CAST(round_even(CASE WHEN invoice_count IS NOT NULL THEN invoice_count
+            WHEN ci0 IS NULL THEN NULL
+            WHEN ci1 IS NULL THEN cv0
+            ELSE cv0 + (cv1 - cv0) * (week_trend - ci0) / (ci1 - ci0) END, 0) AS BIGINT) AS invoice_count
+FROM k
+"""
+
+# Revenue and counts interpolated over grid position, with flags for filled cells.
+INTERPOLATE_INVOICE_GAPS_SQL = f"""
+WITH k AS ({INTERPOLATED_GRID_SQL})
+SELECT entity_id, region, week_start, invoice_count, gross_revenue,
+       raw_count IS NULL AND invoice_count IS NOT NULL AS count_filled,
+       raw_revenue IS NULL AND gross_revenue IS NOT NULL AS revenue_filled
+FROM k
+"""
+
+# The twelve model features plus lags per series week, complete rows only.
+INVOICE_FEATURES_SQL = f"""
+WITH k AS ({INTERPOLATED_GRID_SQL}),
+f AS (
+  SELECT entity_id, region, week_start, invoice_count, gross_revenue, cogs, opex, total_cost, gross_margin,
+         CAST(weekofyear(week_start) AS INTEGER) AS week_num, CAST(month(week_start) AS INTEGER) AS month,
+         CAST(quarter(week_start) AS INTEGER) AS quarter, CAST(year(week_start) AS INTEGER) AS year,
+         CAST(quarter(week_start) = 4 AS INTEGER) AS is_q4, CAST(quarter(week_start) = 1 AS INTEGER) AS is_q1,
+         week_trend,
+         lag(gross_revenue, 1) OVER w AS revenue_lag1,
+         lag(gross_revenue, 4) OVER w AS revenue_lag4,
+         CASE WHEN count(gross_revenue) OVER w4 = 4 THEN avg(gross_revenue) OVER w4 END AS revenue_ma4,
+         CASE WHEN count(gross_revenue) OVER w13 = 13 THEN avg(gross_revenue) OVER w13 END AS revenue_ma13,
+         lag(total_cost, 1) OVER w AS cost_lag1,
+         CASE WHEN count(invoice_count) OVER w4 = 4 THEN avg(invoice_count) OVER w4 END AS invoice_ma4,
+         sin(2 * pi() * weekofyear(week_start) / 52) AS sin_week,
+         cos(2 * pi() * weekofyear(week_start) / 52) AS cos_week
+  FROM k
+  WINDOW w AS (PARTITION BY entity_id, region ORDER BY week_start),
+         w4 AS (PARTITION BY entity_id, region ORDER BY week_start ROWS BETWEEN 3 PRECEDING AND CURRENT ROW),
+         w13 AS (PARTITION BY entity_id, region ORDER BY week_start ROWS BETWEEN 12 PRECEDING AND CURRENT ROW)
+)
+SELECT * FROM f
+WHERE invoice_count IS NOT NULL AND gross_revenue IS NOT NULL AND cogs IS NOT NULL AND opex IS NOT NULL
+  AND total_cost IS NOT NULL AND gross_margin IS NOT NULL AND revenue_lag1 IS NOT NULL
+  AND revenue_lag4 IS NOT NULL AND revenue_ma4 IS NOT NULL AND revenue_ma13 IS NOT NULL
+  AND cost_lag1 IS NOT NULL AND invoice_ma4 IS NOT NULL
+"""
+
+# The four latest feature weeks of each series are the test set.
+HOLDOUT_SPLIT_SQL = f"""
+WITH f AS ({INVOICE_FEATURES_SQL})
+SELECT entity_id, region, week_start,
+       row_number() OVER (PARTITION BY entity_id, region ORDER BY week_start DESC) <= 4 AS is_test
+FROM f
+"""
+
+# Mean weekly COGS, opex and gross margin per series and quarter, in thousands.
+QUARTERLY_COST_MEANS_SQL = f"""
+WITH f AS ({INVOICE_FEATURES_SQL})
+SELECT entity_id, region, CAST(year(week_start) AS VARCHAR) || ' Q' || CAST(quarter(week_start) AS VARCHAR)
+         AS quarter_label,
+       count(*) AS weeks, avg(cogs) / 1000 AS cogs_k, avg(opex) / 1000 AS opex_k, avg(gross_margin) / 1000 AS margin_k
+FROM f GROUP BY ALL
+"""
+
+# Thirteen-row rolling mean and sample deviation of gross margin with a band around each week.
+MARGIN_BAND_SQL = f"""
+WITH f AS ({INVOICE_FEATURES_SQL}),
+m AS (
+  SELECT entity_id, region, week_start, gross_margin,
+         CASE WHEN count(gross_margin) OVER w = 13 THEN avg(gross_margin) OVER w END AS margin_ma13,
+         CASE WHEN count(gross_margin) OVER w = 13 THEN stddev_samp(gross_margin) OVER w END AS margin_sd13
+  FROM f
+  WINDOW w AS (PARTITION BY entity_id, region ORDER BY week_start ROWS BETWEEN 12 PRECEDING AND CURRENT ROW)
+)
+SELECT *, gross_margin - margin_sd13 AS band_lower, gross_margin + margin_sd13 AS band_upper FROM m
+"""
+
+# Last observed state of each series with at least 13 feature rows.
+SERIES_TAIL_SQL = f"""
+WITH f AS ({INVOICE_FEATURES_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY entity_id, region ORDER BY week_start DESC) AS k FROM f)
+SELECT entity_id, region,
+       max(week_start) FILTER (WHERE k = 1) AS last_week_start,
+       max(week_trend) FILTER (WHERE k = 1) AS last_trend,
+       max(invoice_count) FILTER (WHERE k = 1) AS last_invoice_count,
+       max(invoice_ma4) FILTER (WHERE k = 1) AS last_invoice_ma4,
+       max(gross_revenue) FILTER (WHERE k = 1) AS rev_last,
+       max(gross_revenue) FILTER (WHERE k = 4) AS rev_4th_last,
+       max(gross_revenue) FILTER (WHERE k = 13) AS rev_13th_last,
+       avg(gross_revenue) FILTER (WHERE k <= 4) AS mean_last4,
+       avg(gross_revenue) FILTER (WHERE k <= 13) AS mean_last13
+FROM r GROUP BY entity_id, region HAVING count(*) >= 13
+"""
+
+# Length and completeness of every series and whether it can be modelled.
+SERIES_COVERAGE_SQL = f"""
+WITH f AS ({INVOICE_FEATURES_SQL}),
+n AS (SELECT entity_id, region, count(*) AS feature_rows FROM f GROUP BY entity_id, region),
+p AS (
+  SELECT entity_id, region, min(week_start) AS first_week, max(week_start) AS last_week,
+         count(DISTINCT week_start) AS present_weeks,
+         count(DISTINCT week_start) FILTER (WHERE gross_revenue IS NULL OR isnan(gross_revenue)) AS null_revenue_weeks
+  FROM invoice_weeks GROUP BY entity_id, region
+)
+SELECT p.entity_id, p.region, first_week, last_week,
+       CAST(date_diff('day', first_week, last_week) / 7 + 1 AS BIGINT) AS grid_weeks, present_weeks,
+       CAST(date_diff('day', first_week, last_week) / 7 + 1 AS BIGINT) - present_weeks AS missing_weeks,
+       null_revenue_weeks, coalesce(n.feature_rows, 0) AS feature_rows, coalesce(n.feature_rows, 0) >= 13 AS forecastable
+FROM p LEFT JOIN n USING (entity_id, region)
+"""

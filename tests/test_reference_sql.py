@@ -41,6 +41,13 @@ CASES = {
     "week_calendar_features": (forecasting.week_calendar_features, forecasting.WEEK_CALENDAR_FEATURES_SQL, ["week_start"]),
     "quality_scorecard": (audit.quality_scorecard, audit.QUALITY_SCORECARD_SQL, ["source"]),
     "source_profile": (audit.source_profile, audit.SOURCE_PROFILE_SQL, ["source", "column_name"]),
+    "interpolate_invoice_gaps": (forecasting.interpolate_invoice_gaps, forecasting.INTERPOLATE_INVOICE_GAPS_SQL, ["entity_id", "region", "week_start"]),
+    "invoice_features": (forecasting.invoice_features, forecasting.INVOICE_FEATURES_SQL, ["entity_id", "region", "week_start"]),
+    "holdout_split": (forecasting.holdout_split, forecasting.HOLDOUT_SPLIT_SQL, ["entity_id", "region", "week_start"]),
+    "quarterly_cost_means": (forecasting.quarterly_cost_means, forecasting.QUARTERLY_COST_MEANS_SQL, ["entity_id", "region", "quarter_label"]),
+    "margin_band": (forecasting.margin_band, forecasting.MARGIN_BAND_SQL, ["entity_id", "region", "week_start"]),
+    "series_tail": (forecasting.series_tail, forecasting.SERIES_TAIL_SQL, ["entity_id", "region"]),
+    "series_coverage": (forecasting.series_coverage, forecasting.SERIES_COVERAGE_SQL, ["entity_id", "region"]),
 }
 
 
