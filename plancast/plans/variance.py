@@ -20,8 +20,18 @@ def current_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.ledger_current(read_source(spark, data_dir, "ledger_lines"))
 
 
+def shared_current_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current ledger materialized once in the shared checkpoint folder.
+
+    Classification reads it three times (rows, unit moments, group fences);
+    each branch prunes different columns, so without this the latest-load
+    shuffle would run once per branch.
+    """
+    return current_ledger(spark, data_dir).checkpoint(eager=True)
+
+
 def classified_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.classify(current_ledger(spark, data_dir))
+    return V.classify(shared_current_ledger(spark, data_dir))
 
 
 def ledger_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +46,7 @@ def ledger_line_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absolute z-score of each current line's variance percent within its unit."""
-    return V.zscores(current_ledger(spark, data_dir)).select(*V.LINE, "variance_pct", "z_score")
+    return V.zscores(shared_current_ledger(spark, data_dir)).select(*V.LINE, "variance_pct", "z_score")
 
 
 def ledger_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
