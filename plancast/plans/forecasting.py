@@ -441,3 +441,25 @@ SELECT p.entity_id, p.region, first_week, last_week,
        null_revenue_weeks, coalesce(n.feature_rows, 0) AS feature_rows, coalesce(n.feature_rows, 0) >= 13 AS forecastable
 FROM p LEFT JOIN n USING (entity_id, region)
 """
+
+# Feature rows for the next four Mondays of each series, by the fixed extrapolation rules.
+FUTURE_FEATURES_SQL = f"""
+WITH t AS ({SERIES_TAIL_SQL}),
+s AS (SELECT t.*, h FROM t CROSS JOIN range(1, 5) r(h)),
+f AS (
+  SELECT entity_id, region, CAST(h AS INTEGER) AS step, CAST(last_week_start + 7 * CAST(h AS INTEGER) AS DATE) AS week_start,
+         CAST(last_trend + h AS INTEGER) AS week_trend,
+         CAST(trunc(last_invoice_count * 1.01) AS BIGINT) AS invoice_count,
+         last_invoice_ma4 AS invoice_ma4,
+         CASE WHEN h = 1 THEN rev_last ELSE mean_last4 + (rev_last - rev_13th_last) / 13.0 * h END AS revenue_lag1,
+         rev_4th_last AS revenue_lag4, mean_last4 AS revenue_ma4, mean_last13 AS revenue_ma13
+  FROM s
+)
+SELECT entity_id, region, step, week_start, week_trend, invoice_count, invoice_ma4, revenue_lag1, revenue_lag4,
+       revenue_ma4, revenue_ma13,
+       sin(2 * pi() * weekofyear(week_start) / 52) AS sin_week,
+       cos(2 * pi() * weekofyear(week_start) / 52) AS cos_week,
+       CAST(quarter(week_start) = 4 AS INTEGER) AS is_q4, CAST(quarter(week_start) = 1 AS INTEGER) AS is_q1,
+       CAST(quarter(week_start) AS INTEGER) AS quarter
+FROM f
+"""

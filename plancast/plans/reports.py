@@ -26,7 +26,7 @@ from plancast.sources.storage import dataset_path, shared_path
 
 def publish_variance_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish gl_actuals, fpa_unified and variance_signals as catalog tables; report their row counts."""
-    current = PV.current_ledger(spark, data_dir)
+    current = PV.shared_current_ledger(spark, data_dir)
     tables = {
         "gl_actuals": current,
         "fpa_unified": PC.unified_monthly_view(spark, data_dir),

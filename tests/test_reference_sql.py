@@ -48,6 +48,7 @@ CASES = {
     "margin_band": (forecasting.margin_band, forecasting.MARGIN_BAND_SQL, ["entity_id", "region", "week_start"]),
     "series_tail": (forecasting.series_tail, forecasting.SERIES_TAIL_SQL, ["entity_id", "region"]),
     "series_coverage": (forecasting.series_coverage, forecasting.SERIES_COVERAGE_SQL, ["entity_id", "region"]),
+    "future_features": (forecasting.future_features, forecasting.FUTURE_FEATURES_SQL, ["entity_id", "region", "step"]),
 }
 
 
