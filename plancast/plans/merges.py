@@ -64,11 +64,11 @@ def apply_ledger_slice(spark: SparkSession, raw: DataFrame, path: str) -> None:
 
 
 def deal_table_path(spark: SparkSession, data_dir: str) -> str:
-    return dataset_path(spark, data_dir, "current", "deals_by_month")
+    return dataset_path(spark, data_dir, "current", "deal_table")
 
 
 def ledger_table_path(spark: SparkSession, data_dir: str) -> str:
-    return dataset_path(spark, data_dir, "current", "ledger_by_month")
+    return dataset_path(spark, data_dir, "current", "ledger_table")
 
 
 def deal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

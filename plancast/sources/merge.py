@@ -14,7 +14,10 @@ grouping exists. A merge:
    others), keeps the latest version per key across stored and incoming rows,
    checkpoints the result into the session's shared checkpoint folder (so the
    write no longer depends on the files it replaces), and overwrites exactly
-   the touched partitions (dynamic partition overwrite).
+   the touched partitions (dynamic partition overwrite). Dynamic overwrite
+   replaces only partitions that appear in the output, so a touched partition
+   left without rows (its last key moved to another month) gets one
+   placeholder row marked ``_empty``; readers skip those rows.
 
 "Keep the latest version" is commutative and idempotent, so slices may arrive
 in any order, a slice may be applied twice, and a stopped run can be started
@@ -27,6 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PART = "_part"
+# Marks a placeholder row that keeps a touched partition present in the output.
+EMPTY = "_empty"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -74,15 +79,27 @@ def merge_latest(
     ``partition_follows_key`` when it depends only on the key columns, so no
     stored version of a key can sit in another partition.
     """
-    incoming = keep_latest(updates, key, order).withColumn(PART, partition)
+    incoming = keep_latest(updates, key, order).withColumn(PART, partition).withColumn(EMPTY, F.lit(False))
     if table_exists(spark, path):
         stored = spark.read.parquet(path)
         touched = incoming.select(PART)
         if not partition_follows_key:
-            homes = stored.select(*key, PART).join(incoming.select(*key), key, "left_semi").select(PART)
+            live = stored.filter(~F.col(EMPTY))
+            homes = live.select(*key, PART).join(incoming.select(*key), key, "left_semi").select(PART)
             touched = touched.unionByName(homes)
-        base = stored.join(touched.distinct(), PART, "left_semi").select(*incoming.columns)
+        touched = touched.distinct()
+        base = stored.join(touched, PART, "left_semi").filter(~F.col(EMPTY)).select(*incoming.columns)
         merged = keep_latest(base.unionByName(incoming), key, order)
+        emptied = touched.join(merged.select(PART).distinct(), PART, "left_anti")
+        placeholders = emptied.select(
+            *[
+                (F.col(PART) if f.name == PART else F.lit(f.name == EMPTY) if f.name == EMPTY else F.lit(None))
+                .cast(f.dataType)
+                .alias(f.name)
+                for f in incoming.schema.fields
+            ]
+        )
+        merged = merged.unionByName(placeholders)
     else:
         merged = incoming
     # Materialize in the shared checkpoint folder: the overwrite below must not
@@ -97,5 +114,5 @@ def merge_latest(
 
 
 def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The merged table without its partition and helper columns."""
-    return spark.read.parquet(path).select(*columns)
+    """The merged table without placeholders, partition and helper columns."""
+    return spark.read.parquet(path).filter(~F.col(EMPTY)).select(*columns)

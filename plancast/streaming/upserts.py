@@ -21,7 +21,7 @@ from plancast.functions.columns import nan_safe
 from plancast.operators import deals as D
 from plancast.operators import ledger as L
 from plancast.plans.merges import apply_deal_slice, apply_ledger_slice, deal_rows
-from plancast.sources.merge import PART, month_part, read_table, table_exists
+from plancast.sources.merge import EMPTY, PART, month_part, read_table, table_exists
 from plancast.sources.readers import source_path
 from plancast.sources.schemas import INVOICE_WEEKS, SOURCES
 from plancast.sources.storage import dataset_path
@@ -61,7 +61,7 @@ def _run(writer, checkpoint: str, trigger: dict | None) -> None:
 
 def deal_upsert_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
     """Stream deal extracts into a current-deals sink keyed by deal_id (later extract wins)."""
-    base = dataset_path(spark, data_dir, "streams", "deals_current")
+    base = dataset_path(spark, data_dir, "streams", "deal_table")
     table = f"{base}/table"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -74,7 +74,7 @@ def deal_upsert_stream(spark: SparkSession, data_dir: str, trigger: dict | None
 
 def ledger_upsert_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
     """Stream ledger loads into a current-ledger sink; late restatements replace older loads."""
-    base = dataset_path(spark, data_dir, "streams", "ledger_current")
+    base = dataset_path(spark, data_dir, "streams", "ledger_table")
     table = f"{base}/table"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -110,7 +110,7 @@ def monthly_revenue_stream(spark: SparkSession, data_dir: str, trigger: dict | N
     months, so a re-extracted deal leaves its old group and enters its new
     one. Recomputing from the current deals makes a replayed batch harmless.
     """
-    base = dataset_path(spark, data_dir, "streams", "monthly_revenue_totals")
+    base = dataset_path(spark, data_dir, "streams", "revenue_totals")
     deals_table = f"{base}/deals"
     totals_table = f"{base}/totals"
 
@@ -122,14 +122,15 @@ def monthly_revenue_stream(spark: SparkSession, data_dir: str, trigger: dict | N
         keys = incoming.select("deal_id").distinct()
         affected = incoming.select(*GROUP)
         if table_exists(session, deals_table):
-            previous = session.read.parquet(deals_table).join(keys, "deal_id", "left_semi").select(*GROUP)
+            stored = session.read.parquet(deals_table).filter(~F.col(EMPTY))
+            previous = stored.join(keys, "deal_id", "left_semi").select(*GROUP)
             affected = affected.unionByName(previous)
         affected = affected.filter(F.col("month").isNotNull() & F.col("region").isNotNull()).distinct()
         affected = affected.withColumn(PART, month_part("month")).checkpoint(eager=True)
         apply_deal_slice(session, batch, deals_table)
         # The deals table is partitioned by close month: joining on the partition
         # column lets Spark read only the affected months.
-        current = session.read.parquet(deals_table).join(affected, [*GROUP, PART], "left_semi")
+        current = session.read.parquet(deals_table).filter(~F.col(EMPTY)).join(affected, [*GROUP, PART], "left_semi")
         fresh = D.monthly_revenue(current)
         if table_exists(session, totals_table):
             kept = session.read.parquet(totals_table).join(affected.drop(PART), GROUP, "left_anti")
