@@ -100,3 +100,42 @@ def test_interpolation_matches_a_direct_loop(spark, sf001):
                 assert a is None or pd.isna(a)
             else:
                 assert a == pytest.approx(b, rel=1e-12)
+
+
+def position_ok(values, got, p) -> bool:
+    """``got`` is one of the values and some occurrence sits within 1% of n (at least 1) of p * (n - 1)."""
+    vals = sorted(values)
+    n = len(vals)
+    tol = max(1.0, 0.01 * n)
+    target = p * (n - 1)
+    return any(v == got and abs(i - target) <= tol for i, v in enumerate(vals))
+
+
+def test_approx_variance_percentiles_within_rank_tolerance(spark, sf001):
+    from plancast.plans import variance
+
+    cur = variance.ledger_current(spark, sf001).toPandas()
+    got = variance.approx_variance_percentiles(spark, sf001).toPandas()
+    for r in got.itertuples():
+        vals = cur[(cur.entity_id == r.entity_id) & cur.variance_pct.notna()].variance_pct.tolist()
+        assert r.n_values == len(vals)
+        for p, col in [(0.01, "p01"), (0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.99, "p99")]:
+            assert position_ok(vals, getattr(r, col), p), (r.entity_id, col)
+
+
+def test_approx_deal_quantiles_and_active_reps(spark, sf001):
+    cur = consolidation.deals_current(spark, sf001).toPandas()
+    q = consolidation.approx_deal_value_quantiles(spark, sf001).toPandas()
+    rows = cur[cur.month.notna() & cur.deal_value.notna()]
+    for r in q.itertuples():
+        vals = rows[(rows.entity_id == r.entity_id) & (rows.month == r.month)].deal_value.tolist()
+        assert r.n_deals == len(vals)
+        assert position_ok(vals, r.p50, 0.5) and position_ok(vals, r.p90, 0.9)
+    reps = consolidation.approx_active_reps(spark, sf001).toPandas()
+    won = cur[cur.is_won & cur.month.notna()]
+    exact = won.groupby(["entity_id", "month"]).agg(d=("sales_rep_id", "nunique"), n=("deal_id", "size"))
+    assert len(reps) == len(exact)
+    for r in reps.itertuples():
+        e = exact.loc[(r.entity_id, r.month)]
+        assert r.won_deals == e.n
+        assert (r.active_reps == e.d) if e.d <= 10 else abs(r.active_reps - e.d) <= 0.05 * e.d
