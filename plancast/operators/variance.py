@@ -264,10 +264,11 @@ WITH grouped AS (
   SELECT entity_id,
          department,
          cost_type,
-         COUNT(*)                      AS signal_count,
-         ROUND(SUM(variance), 2)       AS total_variance,
-         ROUND(AVG(variance_pct), 2)   AS avg_variance_pct,
-         ROUND(AVG(z_score), 2)        AS avg_z_score
+         COUNT(*) AS signal_count,
+         -- Amounts and percents carry two decimals: add and average them exactly.
+         CAST(ROUND(SUM(CAST(variance AS DECIMAL(38, 2))), 2) AS DOUBLE) AS total_variance,
+         CAST(ROUND(AVG(CAST(variance_pct AS DECIMAL(38, 2))), 2) AS DOUBLE) AS avg_variance_pct,
+         ROUND(AVG(z_score), 2) AS avg_z_score
   FROM {table}
   GROUP BY entity_id, department, cost_type
 ), ranked AS (

@@ -340,3 +340,38 @@ WITH r AS (
 )
 SELECT * FROM r WHERE len(reasons) > 0
 """
+
+# Eight department and cost-type groups per unit with the largest absolute net signal variance.
+SIGNAL_HOTSPOTS_REFERENCE_SQL = f"""
+WITH cls AS ({CLASSIFY_LEDGER_SQL}),
+g AS (
+  SELECT entity_id, department, cost_type, count(*) AS signal_count,
+         CAST(round(sum(CAST(variance AS DECIMAL(38, 2))), 2) AS DOUBLE) AS total_variance,
+         CAST(round(avg(CAST(variance_pct AS DECIMAL(38, 2))), 2) AS DOUBLE) AS avg_variance_pct,
+         round(avg(z_score), 2) AS avg_z_score
+  FROM cls WHERE is_signal GROUP BY entity_id, department, cost_type
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY entity_id
+                               ORDER BY abs(total_variance) DESC NULLS LAST, department, cost_type) AS rank
+  FROM g
+)
+SELECT entity_id, CAST(rank AS INTEGER) AS rank, department, cost_type, signal_count, total_variance,
+       avg_variance_pct, avg_z_score
+FROM r WHERE rank <= 8
+"""
+
+# Display text of the top-anomaly report.
+ANOMALY_REPORT_ROWS_SQL = f"""
+WITH t AS ({TOP_ANOMALIES_SQL})
+SELECT entity_id, rank, strftime(month, '%Y-%m') AS month_label, department, cost_type,
+       CASE WHEN variance > 0 THEN '↑' ELSE '↓' END AS direction,
+       CASE WHEN budget IS NOT NULL THEN '₹' || format('{{:,}}', CAST(round(budget) AS BIGINT)) END AS budget_text,
+       CASE WHEN actual IS NOT NULL THEN '₹' || format('{{:,}}', CAST(round(actual) AS BIGINT)) END AS actual_text,
+       CASE WHEN variance IS NOT NULL THEN (CASE WHEN variance > 0 THEN '↑' ELSE '↓' END) || '₹'
+            || format('{{:,}}', CAST(round(abs(variance)) AS BIGINT)) END AS variance_text,
+       CASE WHEN variance_pct IS NOT NULL THEN (CASE WHEN variance_pct < 0 THEN '-' ELSE '+' END)
+            || format('{{:.1f}}', round(abs(variance_pct), 1)) || '%' END AS pct_text,
+       impact_tier
+FROM t
+"""

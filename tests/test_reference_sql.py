@@ -49,6 +49,8 @@ CASES = {
     "series_tail": (forecasting.series_tail, forecasting.SERIES_TAIL_SQL, ["entity_id", "region"]),
     "series_coverage": (forecasting.series_coverage, forecasting.SERIES_COVERAGE_SQL, ["entity_id", "region"]),
     "future_features": (forecasting.future_features, forecasting.FUTURE_FEATURES_SQL, ["entity_id", "region", "step"]),
+    "signal_hotspots": (variance.signal_hotspots, variance.SIGNAL_HOTSPOTS_REFERENCE_SQL, ["entity_id", "rank"]),
+    "anomaly_report_rows": (variance.anomaly_report_rows, variance.ANOMALY_REPORT_ROWS_SQL, ["entity_id", "rank"]),
 }
 
 
