@@ -40,9 +40,10 @@ def ingest(spark: SparkSession, data_dir: str, out_dir: str, names=ALL_SOURCES)
     job. Counts are observed while writing, so each source is scanned once.
     Returns one row per source: rows read and written, NaN cells and null cells.
     """
+    # Check every schema before writing anything, so a mismatch leaves no partial ingest.
+    sources = {name: read_raw(spark, data_dir, name) for name in names}
     rows = []
-    for name in names:
-        raw = read_raw(spark, data_dir, name)
+    for name, raw in sources.items():
         obs = Observation()
         observed = raw.observe(obs, F.count(F.lit(1)).alias("rows"), *Q.nan_and_null_cells(raw))
         nan_safe(observed).write.mode("overwrite").parquet(f"{out_dir}/{name}")
