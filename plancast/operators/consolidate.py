@@ -45,12 +45,10 @@ UNIFIED_COLUMNS = [
 def clean_ops(ops: DataFrame) -> DataFrame:
     """Distinct operational rows (exact repeats once) with the region trimmed and lower-cased.
 
-    Rows are hash-partitioned once on the join key (unit, month, normalized
-    region); the exact-repeat removal and the later join both reuse that
-    partitioning instead of shuffling twice.
+    Exact repeats are removed first: the distinct aggregate collapses copies
+    map-side, so even a row copied many times never reaches one task in bulk.
     """
-    keyed = ops.withColumn("_region", norm_text("region")).repartition("entity_id", "month", "_region")
-    return keyed.dropDuplicates().select("entity_id", "month", F.col("_region").alias("region"), *OPS_MEASURES)
+    return ops.dropDuplicates().select("entity_id", "month", norm_text("region").alias("region"), *OPS_MEASURES)
 
 
 def monthly_costs(current_ledger: DataFrame) -> DataFrame:

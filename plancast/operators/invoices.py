@@ -1,10 +1,12 @@
 """Weekly invoice series: gap-free grid, interpolation and model features.
 
 A series is one ``entity_id`` and ``region``; its length is bounded by the
-fixed calendar span, so every per-series window is small. The pipeline
-hash-partitions the rows by series once and runs every later window
-(deduplication, grid generation, interpolation, lags, rolling means) on that
-same partitioning, so the whole feature build costs a single shuffle.
+fixed calendar span, so every per-series window is small. Copies of a series
+week are dropped first (a ``row_number() = 1`` window that Spark limits
+map-side, so even a week copied many times never reaches one task in bulk);
+the distinct weeks are then hash-partitioned by series once, and every later
+window (grid generation, interpolation, lags, rolling means) reuses that
+partitioning.
 
 Missing weeks are generated from the gap to the next present week
 (``lead`` + ``sequence``), not with a calendar join.
@@ -69,9 +71,9 @@ def series_window() -> Window:
     return Window.partitionBy(*SERIES).orderBy("week_start")
 
 
-def by_series(invoices: DataFrame) -> DataFrame:
-    """Hash-partition rows by series; later per-series windows reuse this partitioning."""
-    return invoices.repartition(*SERIES)
+def by_series(weeks: DataFrame) -> DataFrame:
+    """Hash-partition distinct weeks by series; later per-series windows reuse this partitioning."""
+    return weeks.repartition(*SERIES)
 
 
 def distinct_weeks(invoices: DataFrame) -> DataFrame:
@@ -94,12 +96,12 @@ def fill_measures(invoices: DataFrame) -> DataFrame:
 
 def invoice_measures(invoices: DataFrame) -> DataFrame:
     """Distinct weekly rows with total cost and gross margin filled where the source left them empty."""
-    return fill_measures(distinct_weeks(by_series(invoices))).select(*SERIES, "week_start", *MEASURES)
+    return fill_measures(distinct_weeks(invoices)).select(*SERIES, "week_start", *MEASURES)
 
 
 def cost_reconciliation(invoices: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Weeks whose supplied total cost or gross margin disagrees with its inputs."""
-    rows = distinct_weeks(by_series(invoices)).withColumns(
+    rows = distinct_weeks(invoices).withColumns(
         {
             "expected_total_cost": round_half_up(F.col("cogs") + F.col("opex"), 2),
             "expected_gross_margin": round_half_up(F.col("gross_revenue") - F.col("cogs"), 2),
@@ -154,7 +156,7 @@ def week_grid(weeks: DataFrame) -> DataFrame:
 
 
 def invoice_week_grid(invoices: DataFrame) -> DataFrame:
-    return week_grid(distinct_weeks(by_series(invoices))).select(*SERIES, "week_start", "present", *MEASURES)
+    return week_grid(by_series(distinct_weeks(invoices))).select(*SERIES, "week_start", "present", *MEASURES)
 
 
 def _known(value: str) -> Column:
@@ -199,7 +201,7 @@ def fill_gaps(grid: DataFrame) -> DataFrame:
 
 
 def interpolate_invoice_gaps(invoices: DataFrame) -> DataFrame:
-    grid = week_grid(distinct_weeks(by_series(invoices)))
+    grid = week_grid(by_series(distinct_weeks(invoices)))
     return fill_gaps(grid).select(
         *SERIES, "week_start", "invoice_count", "gross_revenue", "count_filled", "revenue_filled"
     )
@@ -238,7 +240,7 @@ def features(invoices: DataFrame) -> DataFrame:
     Rows with a null in any output column (warm-up weeks, gaps that cannot be
     filled) are dropped at the end.
     """
-    grid = week_grid(fill_measures(distinct_weeks(by_series(invoices))))
+    grid = week_grid(fill_measures(by_series(distinct_weeks(invoices))))
     filled = fill_gaps(grid)
     cal = filled.withColumns(calendar_columns(F.col("week_start")))
     cal = cal.withColumns(cyclical_columns(F.col("week_num")))
