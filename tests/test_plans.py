@@ -56,3 +56,27 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(one, seven, ["entity_id", "month", "department", "cost_type"])
     assert_same_rows(feats_one, feats_seven, ["entity_id", "region", "week_start"])
+
+
+def first_index(text: str, *names: str) -> int:
+    hits = [text.find(f") {n}") for n in names]
+    hits = [h for h in hits if h >= 0]
+    return min(hits) if hits else -1
+
+
+def operator_lines(df) -> str:
+    """The numbered operator list of the formatted plan, leaf first."""
+    lines = [ln for ln in plan_text(df).splitlines() if re.match(r"^\(\d+\) ", ln)]
+    return "\n".join(lines)
+
+
+def test_copies_are_collapsed_before_the_first_shuffle(spark, sf001):
+    for df in (
+        forecasting.invoice_features(spark, sf001),
+        variance.ledger_current(spark, sf001),
+        consolidation.revenue_ops_join(spark, sf001),
+    ):
+        ops = operator_lines(df)
+        first_exchange = first_index(ops, "Exchange")
+        first_reduce = first_index(ops, "WindowGroupLimit", "HashAggregate")
+        assert 0 <= first_reduce < first_exchange, ops
