@@ -139,3 +139,39 @@ def test_approx_deal_quantiles_and_active_reps(spark, sf001):
         e = exact.loc[(r.entity_id, r.month)]
         assert r.won_deals == e.n
         assert (r.active_reps == e.d) if e.d <= 10 else abs(r.active_reps - e.d) <= 0.05 * e.d
+
+
+def test_forecasts_match_numpy(spark, sf001):
+    feats = forecasting.invoice_features(spark, sf001).toPandas()
+    future = forecasting.future_features(spark, sf001).toPandas()
+    got = forecasting.forecast_intervals(spark, sf001).toPandas()
+    checked = 0
+    for (entity, region), g in feats.groupby(["entity_id", "region"]):
+        if len(g) < 13:
+            continue
+        g = g.sort_values("week_start")
+        x = g[list(FEATURES)].to_numpy(dtype=float)
+        mean, sd = x.mean(axis=0), x.std(axis=0)
+        sd[sd == 0] = 1.0
+        z = (x - mean) / sd
+        train = np.arange(len(g)) < len(g) - 4
+        fut = future[(future.entity_id == entity) & (future.region == region)].sort_values("step")
+        zf = (fut[list(FEATURES)].to_numpy(dtype=float) - mean) / sd
+        preds, sigmas = {}, {}
+        for target in ("gross_revenue", "total_cost"):
+            y = g[target].to_numpy(dtype=float)
+            zt, yt = z[train], y[train]
+            zbar = zt.mean(axis=0)
+            b = np.linalg.lstsq(zt - zbar, yt - yt.mean(), rcond=1e-10)[0]
+            intercept = yt.mean() - b @ zbar
+            preds[target] = intercept + zf @ b
+            sigmas[target] = (yt - (intercept + zt @ b)).std(ddof=1)
+        mine = got[(got.entity_id == entity) & (got.region == region)].sort_values("step")
+        assert len(mine) == 4
+        np.testing.assert_allclose(mine.rev_forecast, preds["gross_revenue"], rtol=1e-6)
+        np.testing.assert_allclose(mine.cost_forecast, preds["total_cost"], rtol=1e-6)
+        np.testing.assert_allclose(mine.rev_upper - mine.rev_forecast, 1.96 * sigmas["gross_revenue"], rtol=1e-6)
+        np.testing.assert_allclose(mine.cost_forecast - mine.cost_lower, 1.96 * sigmas["total_cost"], rtol=1e-6)
+        np.testing.assert_allclose(mine.margin_forecast, preds["gross_revenue"] - preds["total_cost"], rtol=1e-6)
+        checked += 1
+    assert checked > 0
