@@ -14,23 +14,23 @@ from pyspark.sql import functions as F
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Overwrite a Parquet table at ``path``; return the number of rows written."""
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> int:
+    """Write a Parquet table at ``path`` (replacing it by default); return the number of rows written."""
     obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return int(obs.get["rows"])
 
 
-def export_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> int:
-    """Overwrite a comma-separated folder with one header row; return data rows written."""
+def export_csv(df: DataFrame, path: str, columns: list[str] | None = None, mode: str = "overwrite") -> int:
+    """Write a comma-separated folder with one header row (replacing it by default); return data rows."""
     out = df.select(*columns) if columns else df
     obs = Observation()
     (
         out.observe(obs, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
+        .write.mode(mode)
         .option("header", True)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .csv(path)
