@@ -39,6 +39,7 @@ def reports_by_name() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the named report and write its rows."""
     parser = argparse.ArgumentParser(prog="python -m plancast", description=__doc__.splitlines()[0])
     parser.add_argument("report", help="report name, or 'list'")
     parser.add_argument("data_dir", nargs="?", help="folder holding the raw sources")

@@ -31,6 +31,7 @@ def calendar_columns(date: Col) -> dict[str, Column]:
 
 
 def cyclical_columns(week_num: Col, period: int = WEEKS_PER_CYCLE) -> dict[str, Column]:
+    """Sine and cosine of the week's angle in a yearly cycle of ``period`` weeks."""
     angle = F.lit(2 * math.pi) * col(week_num).cast("double") / F.lit(float(period))
     return {"sin_week": F.sin(angle), "cos_week": F.cos(angle)}
 

@@ -14,6 +14,7 @@ Col = Column | str
 
 
 def col(c: Col) -> Column:
+    """A column from a name or an existing column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -67,4 +68,5 @@ def utc_date(ts: Col) -> Column:
 
 
 def first_non_null(*cols: Col) -> Column:
+    """The first non-null value among the given columns."""
     return F.coalesce(*[col(c) for c in cols])

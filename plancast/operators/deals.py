@@ -71,6 +71,7 @@ def deals_current(deals: DataFrame) -> DataFrame:
 
 
 def won_deals(current: DataFrame) -> DataFrame:
+    """Current deals whose normalized stage is closed won."""
     return current.filter(F.col("is_won"))
 
 

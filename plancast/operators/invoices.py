@@ -68,6 +68,7 @@ FEATURE_COLUMNS = [
 
 
 def series_window() -> Window:
+    """Rows of one weekly series (unit and region) in week order."""
     return Window.partitionBy(*SERIES).orderBy("week_start")
 
 
@@ -156,6 +157,7 @@ def week_grid(weeks: DataFrame) -> DataFrame:
 
 
 def invoice_week_grid(invoices: DataFrame) -> DataFrame:
+    """Every Monday of each series from its first to last week, marking weeks that never arrived."""
     return week_grid(by_series(distinct_weeks(invoices))).select(*SERIES, "week_start", "present", *MEASURES)
 
 
@@ -201,6 +203,7 @@ def fill_gaps(grid: DataFrame) -> DataFrame:
 
 
 def interpolate_invoice_gaps(invoices: DataFrame) -> DataFrame:
+    """Revenue and invoice counts of the weekly grid with gaps filled by position."""
     grid = week_grid(by_series(distinct_weeks(invoices)))
     return fill_gaps(grid).select(
         *SERIES, "week_start", "invoice_count", "gross_revenue", "count_filled", "revenue_filled"

@@ -43,6 +43,7 @@ def profile(source: str, df: DataFrame, period: str) -> DataFrame:
 
 
 def source_profile(sources: dict[str, DataFrame]) -> DataFrame:
+    """Profiles of several sources, one row per source and column."""
     parts = [profile(name, df, PERIOD_COLUMN[name]) for name, df in sources.items()]
     return reduce(DataFrame.unionByName, parts)
 
@@ -96,6 +97,7 @@ def _one_row_join(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def quality_scorecard(sources: dict[str, DataFrame]) -> DataFrame:
+    """The five audits for each named source, one row per source."""
     return reduce(DataFrame.unionByName, [scorecard(name, df) for name, df in sources.items()])
 
 
@@ -117,6 +119,7 @@ def late_rows(source: str, df: DataFrame) -> DataFrame:
 
 
 def late_arrivals(sources: dict[str, DataFrame], threshold_days: int = 30) -> DataFrame:
+    """Rows, late rows and the largest load lag per source and period month."""
     rows = reduce(DataFrame.unionByName, [late_rows(name, df) for name, df in sources.items()])
     return rows.groupBy("source", "month").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -75,6 +75,7 @@ def impact_tier(abs_variance: Column, edges=TIER_EDGES, tiers=TIERS) -> Column:
 
 
 def tier_rank(tier: Column, tiers=TIERS) -> Column:
+    """Position of an impact tier in the order Low, Medium, High, Critical (1 to 4)."""
     expr = F.when(F.lit(False), F.lit(None).cast("int"))
     for i, name in enumerate(tiers, start=1):
         expr = expr.when(tier == name, F.lit(i))
@@ -113,10 +114,12 @@ def classify(current: DataFrame, z: float = Z_THRESHOLD, k: float = FENCE_K) ->
 
 
 def signals(classified: DataFrame) -> DataFrame:
+    """The classified lines flagged as signals."""
     return classified.filter(F.col("is_signal"))
 
 
 def noise(classified: DataFrame) -> DataFrame:
+    """The classified lines that are not signals."""
     return classified.filter(~F.col("is_signal"))
 
 

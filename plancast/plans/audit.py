@@ -30,6 +30,7 @@ def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late rows reach each source, per period month: rows, late rows and the largest lag."""
     return Q.late_arrivals(raw_sources(spark, data_dir))
 
 

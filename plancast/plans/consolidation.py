@@ -14,6 +14,7 @@ from plancast.sources.storage import dataset_path
 
 
 def current_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current version of every deal from the raw extracts."""
     return D.deals_current(read_source(spark, data_dir, "deal_records"))
 
 
@@ -23,14 +24,17 @@ def deals_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Won-deal revenue, budgeted revenue and deal count by unit, close month and region."""
     return D.monthly_revenue(current_deals(spark, data_dir))
 
 
 def monthly_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget, actual and variance totals of current ledger lines by unit and month."""
     return C.monthly_costs(L.ledger_current(read_source(spark, data_dir, "ledger_lines")))
 
 
 def revenue_ops_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue next to operational metrics by unit, month and region, unmatched rows kept."""
     return C.revenue_ops_join(monthly_revenue(spark, data_dir), read_source(spark, data_dir, "region_ops"))
 
 
@@ -44,26 +48,32 @@ def unified_monthly_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_budget_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budgeted against actual monthly revenue in millions, marking favourable months."""
     return C.budget_vs_actual(unified_monthly_view(spark, data_dir))
 
 
 def monthly_tolerance_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each month's revenue and cost variance percents stay within plus or minus five."""
     return C.tolerance_flags(unified_monthly_view(spark, data_dir))
 
 
 def kpi_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of the ten monthly planning metrics, per unit."""
     return R.correlation_matrix(unified_monthly_view(spark, data_dir))
 
 
 def top_kpi_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five strongest correlations between different planning metrics, per unit."""
     return R.top_correlations(kpi_correlations(spark, data_dir))
 
 
 def correlation_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation cells below the diagonal, in the fixed metric order."""
     return R.correlation_triangle(kpi_correlations(spark, data_dir))
 
 
 def deal_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals extracted more than once, with first and latest stage and value and what changed."""
     return D.version_changes(read_source(spark, data_dir, "deal_records"))
 
 
@@ -92,10 +102,12 @@ def valid_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_reps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate count of distinct sales reps with a won deal per unit and month."""
     return D.active_reps(current_deals(spark, data_dir))
 
 
 def approx_deal_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of current deal value per unit and month."""
     return D.deal_value_quantiles(current_deals(spark, data_dir))
 
 

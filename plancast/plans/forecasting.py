@@ -19,10 +19,12 @@ SERIES = I.SERIES
 
 
 def invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly invoice source, NaN as null."""
     return read_source(spark, data_dir, "invoice_weeks")
 
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned weekly series with the model features; complete rows only."""
     return I.features(invoices(spark, data_dir))
 
 
@@ -72,26 +74,32 @@ class Modelling:
 
 
 def modelling(spark: SparkSession, data_dir: str) -> Modelling:
+    """Features, scaler statistics, train/test split and fitted models of every series."""
     return Modelling(feature_rows(spark, data_dir))
 
 
 def invoice_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct weekly rows with total cost and gross margin filled where the source left them empty."""
     return I.invoice_measures(invoices(spark, data_dir))
 
 
 def invoice_cost_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks whose supplied total cost or gross margin disagrees with its inputs."""
     return I.cost_reconciliation(invoices(spark, data_dir))
 
 
 def invoice_week_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free weekly grid of every series, marking weeks that never arrived."""
     return I.invoice_week_grid(invoices(spark, data_dir))
 
 
 def interpolate_invoice_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly revenue and counts with gaps filled by linear interpolation over position."""
     return I.interpolate_invoice_gaps(invoices(spark, data_dir))
 
 
 def week_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar, seasonal and label features of every week start in the data."""
     return I.week_calendar(invoices(spark, data_dir))
 
 
@@ -101,27 +109,33 @@ def invoice_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def margin_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirteen-row rolling mean and sample deviation of gross margin, with a band per week."""
     return I.margin_band(feature_rows(spark, data_dir))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marks each series' four latest feature weeks as the test set."""
     return I.holdout_split(feature_rows(spark, data_dir)).select(*SERIES, "week_start", "is_test")
 
 
 def series_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last observed state of each series, where the projection starts."""
     return I.series_tail(feature_rows(spark, data_dir))
 
 
 def quarterly_cost_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean weekly COGS, opex and gross margin per series and quarter, in thousands."""
     return I.quarterly_cost_means(feature_rows(spark, data_dir))
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length and completeness of every series and whether it can be modelled."""
     raw = invoices(spark, data_dir)
     return I.series_coverage(raw, I.features(raw))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-series mean and population scale of each model feature."""
     return M.scaler_long(M.scaler_stats(feature_rows(spark, data_dir)))
 
 
@@ -131,46 +145,57 @@ def fit_revenue_cost_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE, RMSE, R squared and MAPE of each series' models on its holdout weeks."""
     return modelling(spark, data_dir).metrics()
 
 
 def residual_sigma(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample deviation of each model's training residuals, the width of the bands."""
     return modelling(spark, data_dir).sigma()
 
 
 def future_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows for the next four Mondays of each series."""
     return modelling(spark, data_dir).future()
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-week revenue and cost forecasts with 95 percent bands and the margin."""
     return modelling(spark, data_dir).forecast()
 
 
 def forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-month totals per series: summed forecasts, bounds, cost, margin and margin percent."""
     return FC.forecast_totals(forecast_intervals(spark, data_dir))
 
 
 def entity_forecast_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts summed over each unit's series, step by step."""
     return FC.entity_rollup(forecast_intervals(spark, data_dir))
 
 
 def actual_vs_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual, fitted and residual weekly revenue in thousands with a shared axis range."""
     return modelling(spark, data_dir).fitted()
 
 
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue residuals counted in 22 equal-width bins per series."""
     return FC.residual_histogram(actual_vs_fitted(spark, data_dir))
 
 
 def residual_normal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normal curve of each series' revenue residuals at 100 even points."""
     return FC.residual_normal_fit(actual_vs_fitted(spark, data_dir))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absolute standardized revenue coefficients per series, ranked, marking those above the median."""
     return M.importance(modelling(spark, data_dir).models)
 
 
 def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One weekly timeline per series: actuals, 13-week mean, holdout fit and forecast bands."""
     m = modelling(spark, data_dir)
     return FC.timeline(m.scored("gross_revenue"), m.forecast())
 

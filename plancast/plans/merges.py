@@ -64,10 +64,12 @@ def apply_ledger_slice(spark: SparkSession, raw: DataFrame, path: str) -> None:
 
 
 def deal_table_path(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the persistent current-deals table for this input."""
     return dataset_path(spark, data_dir, "current", "deal_table")
 
 
 def ledger_table_path(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the persistent current-ledger table for this input."""
     return dataset_path(spark, data_dir, "current", "ledger_table")
 
 

@@ -17,6 +17,7 @@ from plancast.sources.storage import shared_path
 
 
 def current_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current version of every ledger line from the raw loads."""
     return L.ledger_current(read_source(spark, data_dir, "ledger_lines"))
 
 
@@ -31,6 +32,7 @@ def shared_current_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classified_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current line classified as signal or noise, with its impact tier."""
     return V.classify(shared_current_ledger(spark, data_dir))
 
 
@@ -60,18 +62,22 @@ def classify_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signal and noise counts and percentages per unit."""
     return V.signal_summary(classified_ledger(spark, data_dir))
 
 
 def signal_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signal lines per unit and impact tier, empty tiers as zero."""
     return V.tier_counts(classified_ledger(spark, data_dir))
 
 
 def department_signal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signal lines per unit and department, marking the departments tied for the most."""
     return V.department_signal_counts(classified_ledger(spark, data_dir))
 
 
 def department_signal_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net signed variance of signal lines per unit and department, in thousands."""
     return V.department_signal_variance(classified_ledger(spark, data_dir))
 
 
@@ -81,14 +87,17 @@ def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display text of the top-anomaly report."""
     return V.anomaly_report_rows(top_anomalies(spark, data_dir))
 
 
 def variance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signal and noise counts in 49 shared bins of variance percent per unit."""
     return V.variance_histogram(classified_ledger(spark, data_dir))
 
 
 def sigma_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plus and minus 1.96 sample deviations of variance percent per unit, centred on zero."""
     return V.sigma_thresholds(classified_ledger(spark, data_dir))
 
 
@@ -104,14 +113,17 @@ def signal_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_variance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines whose supplied variance or percent disagrees with budget and actual."""
     return L.variance_reconciliation(read_source(spark, data_dir, "ledger_lines"))
 
 
 def ledger_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines loaded more than once, with the first and latest actual and the change."""
     return L.restatements(read_source(spark, data_dir, "ledger_lines"))
 
 
 def derive_account_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stable account code per department and cost type, next to the codes the ledger carries."""
     return L.account_codes(read_source(spark, data_dir, "ledger_lines"))
 
 

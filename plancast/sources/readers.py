@@ -18,6 +18,7 @@ class SchemaMismatch(ValueError):
 
 
 def source_path(data_dir: str, name: str) -> str:
+    """Location of a source table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -48,6 +48,7 @@ def stream_source(spark: SparkSession, data_dir: str, name: str, max_files_per_t
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is an existing folder."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
