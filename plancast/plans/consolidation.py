@@ -314,3 +314,30 @@ SELECT c.entity_id, CAST(pa.i AS INTEGER) AS row_index, CAST(pb.i AS INTEGER) AS
 FROM c JOIN pos pa ON pa.metric = c.metric_a JOIN pos pb ON pb.metric = c.metric_b
 WHERE pa.i > pb.i
 """
+
+# Deal extracts failing validation, with the failed checks in order.
+QUARANTINE_DEAL_ROWS_SQL = """
+WITH r AS (
+  SELECT DISTINCT deal_id, extracted_at,
+         list_filter([
+           CASE WHEN close_date IS NULL THEN 'missing_close_date' END,
+           CASE WHEN coalesce(lower(trim(stage)) NOT IN ('closed won', 'closed lost'), true) THEN 'unknown_stage' END,
+           CASE WHEN region IS NULL OR trim(region) = '' THEN 'missing_region' END,
+           CASE WHEN deal_value IS NULL OR isnan(deal_value) OR deal_value < 0 THEN 'bad_value' END,
+           CASE WHEN budget_target IS NULL OR isnan(budget_target) THEN 'missing_target' END],
+           lambda x: x IS NOT NULL) AS reasons
+  FROM deal_records
+)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
+
+# Ledger rows whose amounts are present and not negative, unchanged apart from NaN as null.
+VALID_LEDGER_ROWS_SQL = """
+SELECT entity_id, month, department, cost_type, gl_account, budget, actual,
+       CASE WHEN isnan(variance) THEN NULL ELSE variance END AS variance,
+       CASE WHEN isnan(variance_pct) THEN NULL ELSE variance_pct END AS variance_pct,
+       loaded_at
+FROM ledger_lines
+WHERE budget IS NOT NULL AND NOT isnan(budget) AND actual IS NOT NULL AND NOT isnan(actual)
+  AND budget >= 0 AND actual >= 0
+"""

@@ -488,3 +488,26 @@ SELECT entity_id, region, step, week_start, week_trend, invoice_count, invoice_m
        CAST(quarter(week_start) AS INTEGER) AS quarter
 FROM f
 """
+
+# Weeks whose supplied total cost or gross margin disagrees with its inputs.
+INVOICE_COST_RECONCILIATION_SQL = """
+WITH d AS (
+  SELECT DISTINCT entity_id, region, week_start,
+         CASE WHEN isnan(gross_revenue) THEN NULL ELSE gross_revenue END AS gross_revenue,
+         CASE WHEN isnan(cogs) THEN NULL ELSE cogs END AS cogs,
+         CASE WHEN isnan(opex) THEN NULL ELSE opex END AS opex,
+         CASE WHEN isnan(total_cost) THEN NULL ELSE total_cost END AS total_cost,
+         CASE WHEN isnan(gross_margin) THEN NULL ELSE gross_margin END AS gross_margin
+  FROM invoice_weeks
+), e AS (
+  SELECT *, round(cogs + opex, 2) AS expected_total_cost, round(gross_revenue - cogs, 2) AS expected_gross_margin
+  FROM d
+), f AS (
+  SELECT *, NOT coalesce(abs(total_cost - expected_total_cost) > 0.005, false) AS total_cost_ok,
+         NOT coalesce(abs(gross_margin - expected_gross_margin) > 0.005, false) AS gross_margin_ok
+  FROM e
+)
+SELECT entity_id, region, week_start, total_cost, expected_total_cost, total_cost_ok, gross_margin,
+       expected_gross_margin, gross_margin_ok
+FROM f WHERE NOT total_cost_ok OR NOT gross_margin_ok
+"""

@@ -387,3 +387,29 @@ SELECT entity_id, rank, strftime(month, '%Y-%m') AS month_label, department, cos
        impact_tier
 FROM t
 """
+
+# Current lines whose supplied variance or percent disagrees with their budget and actual.
+LEDGER_VARIANCE_RECONCILIATION_SQL = """
+WITH src AS (
+  SELECT entity_id, month, department AS raw_department, cost_type AS raw_cost_type,
+         lower(trim(department)) AS department, lower(trim(cost_type)) AS cost_type,
+         CASE WHEN isnan(budget) THEN NULL ELSE budget END AS budget,
+         CASE WHEN isnan(actual) THEN NULL ELSE actual END AS actual,
+         CASE WHEN isnan(variance) THEN NULL ELSE variance END AS variance,
+         CASE WHEN isnan(variance_pct) THEN NULL ELSE variance_pct END AS variance_pct,
+         loaded_at
+  FROM ledger_lines
+), cur AS (
+  SELECT *, round(actual - budget, 2) AS derived_variance,
+         CASE WHEN budget <> 0 THEN round(100 * (actual - budget) / budget, 2) END AS derived_variance_pct
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY entity_id, month, department, cost_type
+                                 ORDER BY loaded_at DESC, raw_department, raw_cost_type) AS rn
+    FROM src) WHERE rn = 1
+)
+SELECT entity_id, month, department, cost_type, variance, derived_variance,
+       variance - derived_variance AS diff_variance, variance_pct, derived_variance_pct,
+       variance_pct - derived_variance_pct AS diff_variance_pct
+FROM cur
+WHERE abs(variance - derived_variance) > 0.005 OR abs(variance_pct - derived_variance_pct) > 0.005
+"""

@@ -11,6 +11,8 @@ import pandas as pd
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and hasattr(v, "ndim") and v.ndim > 0):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if isinstance(v, float) and math.isnan(v):
         return None
     if v is pd.NaT or v is pd.NA:

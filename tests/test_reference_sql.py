@@ -51,6 +51,10 @@ CASES = {
     "future_features": (forecasting.future_features, forecasting.FUTURE_FEATURES_SQL, ["entity_id", "region", "step"]),
     "signal_hotspots": (variance.signal_hotspots, variance.SIGNAL_HOTSPOTS_REFERENCE_SQL, ["entity_id", "rank"]),
     "anomaly_report_rows": (variance.anomaly_report_rows, variance.ANOMALY_REPORT_ROWS_SQL, ["entity_id", "rank"]),
+    "quarantine_deal_rows": (consolidation.quarantine_deal_rows, consolidation.QUARANTINE_DEAL_ROWS_SQL, ["deal_id", "extracted_at"]),
+    "valid_ledger_rows": (consolidation.valid_ledger_rows, consolidation.VALID_LEDGER_ROWS_SQL, ["entity_id", "month", "department", "cost_type", "loaded_at"]),
+    "ledger_variance_reconciliation": (variance.ledger_variance_reconciliation, variance.LEDGER_VARIANCE_RECONCILIATION_SQL, ["entity_id", "month", "department", "cost_type"]),
+    "invoice_cost_reconciliation": (forecasting.invoice_cost_reconciliation, forecasting.INVOICE_COST_RECONCILIATION_SQL, ["entity_id", "region", "week_start"]),
 }
 
 
