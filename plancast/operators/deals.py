@@ -110,7 +110,7 @@ def quarantine(deals: DataFrame) -> DataFrame:
 def valid_rows(deals: DataFrame) -> DataFrame:
     """The extracts that pass every check of :func:`quarantine`, unchanged."""
     bad = quarantine(deals).select("deal_id", "extracted_at")
-    return deals.join(bad, ["deal_id", "extracted_at"], "left_anti")
+    return deals.join(bad, ["deal_id", "extracted_at"], "left_anti").select(*deals.columns)
 
 
 def version_changes(deals: DataFrame) -> DataFrame:

@@ -146,3 +146,20 @@ QUALITY_SCORECARD_SQL = _scorecard_sql()
 
 # Row and column counts, null-or-NaN count per column and the period range of every source.
 SOURCE_PROFILE_SQL = _profile_sql()
+
+
+def _ingest_sql() -> str:
+    parts = []
+    for source, schema in SOURCES.items():
+        fields = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+        nan = " + ".join(f"count(*) FILTER (WHERE isnan({n}))" for n, t in fields if t == "double") or "0"
+        null = " + ".join(f"count(*) FILTER (WHERE {_missing_sql(n, t)})" for n, t in fields)
+        parts.append(
+            f"SELECT '{source}' AS source, count(*) AS rows_read, count(*) AS rows_written, "
+            f"CAST({nan} AS BIGINT) AS nan_cells, CAST({null} AS BIGINT) AS null_cells FROM {source}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Rows read and written, NaN cells and null cells after conversion, per source.
+INGEST_SOURCES_SQL = _ingest_sql()

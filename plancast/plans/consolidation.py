@@ -341,3 +341,18 @@ FROM ledger_lines
 WHERE budget IS NOT NULL AND NOT isnan(budget) AND actual IS NOT NULL AND NOT isnan(actual)
   AND budget >= 0 AND actual >= 0
 """
+
+# Deal extracts passing every validation check, unchanged apart from NaN as null.
+VALID_DEAL_ROWS_SQL = """
+SELECT deal_id, entity_id, close_date, region, category, stage,
+       CASE WHEN isnan(deal_value) THEN NULL ELSE deal_value END AS deal_value, sales_rep_id,
+       CASE WHEN isnan(budget_target) THEN NULL ELSE budget_target END AS budget_target,
+       CASE WHEN isnan(actual_revenue) THEN NULL ELSE actual_revenue END AS actual_revenue,
+       extracted_at, notes
+FROM deal_records
+WHERE close_date IS NOT NULL
+  AND lower(trim(stage)) IN ('closed won', 'closed lost')
+  AND region IS NOT NULL AND trim(region) <> ''
+  AND deal_value IS NOT NULL AND NOT isnan(deal_value) AND deal_value >= 0
+  AND budget_target IS NOT NULL AND NOT isnan(budget_target)
+"""

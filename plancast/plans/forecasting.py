@@ -511,3 +511,15 @@ SELECT entity_id, region, week_start, total_cost, expected_total_cost, total_cos
        expected_gross_margin, gross_margin_ok
 FROM f WHERE NOT total_cost_ok OR NOT gross_margin_ok
 """
+
+# One row per distinct series week of the invoice source, NaN as null.
+INVOICE_WEEKS_STREAM_SQL = """
+SELECT DISTINCT entity_id, region, week_start, invoice_count,
+       CASE WHEN isnan(gross_revenue) THEN NULL ELSE gross_revenue END AS gross_revenue,
+       CASE WHEN isnan(cogs) THEN NULL ELSE cogs END AS cogs,
+       CASE WHEN isnan(opex) THEN NULL ELSE opex END AS opex,
+       CASE WHEN isnan(total_cost) THEN NULL ELSE total_cost END AS total_cost,
+       CASE WHEN isnan(gross_margin) THEN NULL ELSE gross_margin END AS gross_margin,
+       loaded_at
+FROM invoice_weeks
+"""

@@ -92,3 +92,20 @@ def export_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
         n = export_csv(df, f"{out}/{name}")
         rows.append((name, n, len(df.columns)))
     return spark.createDataFrame(rows, "name string, row_count long, column_count int")
+
+
+def _publish_counts_sql() -> str:
+    from plancast.plans.consolidation import UNIFIED_MONTHLY_VIEW_SQL
+    from plancast.plans.variance import CLASSIFY_LEDGER_SQL, LEDGER_CURRENT_SQL
+
+    return f"""
+SELECT 'gl_actuals' AS table_name, count(*) AS row_count FROM ({LEDGER_CURRENT_SQL})
+UNION ALL
+SELECT 'fpa_unified', count(*) FROM ({UNIFIED_MONTHLY_VIEW_SQL})
+UNION ALL
+SELECT 'variance_signals', count(*) FROM ({CLASSIFY_LEDGER_SQL}) WHERE is_signal
+"""
+
+
+# Rows held by each published table after a publish.
+PUBLISH_VARIANCE_TABLES_SQL = _publish_counts_sql()

@@ -5,7 +5,8 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from plancast.plans import audit, consolidation, forecasting, variance
+from plancast.plans import audit, consolidation, forecasting, merges, reports, variance
+from plancast.streaming import upserts
 from tests.compare import assert_same_rows
 
 TABLES = ("deal_records", "ledger_lines", "invoice_weeks", "region_ops")
@@ -55,6 +56,16 @@ CASES = {
     "valid_ledger_rows": (consolidation.valid_ledger_rows, consolidation.VALID_LEDGER_ROWS_SQL, ["entity_id", "month", "department", "cost_type", "loaded_at"]),
     "ledger_variance_reconciliation": (variance.ledger_variance_reconciliation, variance.LEDGER_VARIANCE_RECONCILIATION_SQL, ["entity_id", "month", "department", "cost_type"]),
     "invoice_cost_reconciliation": (forecasting.invoice_cost_reconciliation, forecasting.INVOICE_COST_RECONCILIATION_SQL, ["entity_id", "region", "week_start"]),
+    "valid_deal_rows": (consolidation.valid_deal_rows, consolidation.VALID_DEAL_ROWS_SQL, ["deal_id", "extracted_at"]),
+    "ingest_sources": (audit.ingest_sources, audit.INGEST_SOURCES_SQL, ["source"]),
+    "publish_variance_tables": (reports.publish_variance_tables, reports.PUBLISH_VARIANCE_TABLES_SQL, ["table_name"]),
+    "variance_attribution_run": (reports.variance_attribution_run, variance.TOP_ANOMALIES_SQL, ["entity_id", "rank"]),
+    "deal_upsert": (merges.deal_upsert, consolidation.DEALS_CURRENT_SQL, ["deal_id"]),
+    "ledger_upsert": (merges.ledger_upsert, variance.LEDGER_CURRENT_SQL, ["entity_id", "month", "department", "cost_type"]),
+    "deal_upsert_stream": (upserts.deal_upsert_stream, consolidation.DEALS_CURRENT_SQL, ["deal_id"]),
+    "ledger_upsert_stream": (upserts.ledger_upsert_stream, variance.LEDGER_CURRENT_SQL, ["entity_id", "month", "department", "cost_type"]),
+    "monthly_revenue_stream": (upserts.monthly_revenue_stream, consolidation.MONTHLY_REVENUE_SQL, ["entity_id", "month", "region"]),
+    "invoice_weeks_stream": (upserts.invoice_weeks_stream, forecasting.INVOICE_WEEKS_STREAM_SQL, ["entity_id", "region", "week_start"]),
 }
 
 
