@@ -523,3 +523,22 @@ SELECT DISTINCT entity_id, region, week_start, invoice_count,
        loaded_at
 FROM invoice_weeks
 """
+
+# Per-series mean and population scale (1 when 0) of each model feature over all feature rows.
+STANDARDIZE_FEATURES_SQL = f"""
+WITH f AS ({INVOICE_FEATURES_SQL}),
+u AS (
+  UNPIVOT (
+    SELECT entity_id, region,
+           CAST(week_trend AS DOUBLE) AS week_trend, CAST(invoice_count AS DOUBLE) AS invoice_count,
+           invoice_ma4, revenue_lag1, revenue_lag4, revenue_ma4, revenue_ma13, sin_week, cos_week,
+           CAST(is_q4 AS DOUBLE) AS is_q4, CAST(is_q1 AS DOUBLE) AS is_q1, CAST(quarter AS DOUBLE) AS quarter
+    FROM f)
+  ON week_trend, invoice_count, invoice_ma4, revenue_lag1, revenue_lag4, revenue_ma4, revenue_ma13,
+     sin_week, cos_week, is_q4, is_q1, quarter
+  INTO NAME feature VALUE v
+)
+SELECT entity_id, region, feature, avg(v) AS feature_mean,
+       CASE WHEN stddev_pop(v) = 0 THEN 1.0 ELSE stddev_pop(v) END AS feature_scale
+FROM u GROUP BY entity_id, region, feature
+"""

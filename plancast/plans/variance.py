@@ -413,3 +413,31 @@ SELECT entity_id, month, department, cost_type, variance, derived_variance,
 FROM cur
 WHERE abs(variance - derived_variance) > 0.005 OR abs(variance_pct - derived_variance_pct) > 0.005
 """
+
+# Signal and noise counts in 49 equal-width bins between each unit's 1st and 99th percentiles.
+VARIANCE_HISTOGRAM_SQL = f"""
+WITH cls AS ({CLASSIFY_LEDGER_SQL}),
+p AS (SELECT * FROM cls WHERE variance_pct IS NOT NULL),
+b AS (
+  SELECT entity_id, quantile_cont(variance_pct, 0.01) AS lo, quantile_cont(variance_pct, 0.99) AS hi
+  FROM p GROUP BY entity_id
+),
+edges AS (
+  SELECT entity_id, bin, lo + (bin - 1) * (hi - lo) / 49 AS bin_low,
+         CASE WHEN bin = 49 THEN hi ELSE lo + bin * (hi - lo) / 49 END AS bin_high
+  FROM (SELECT entity_id, lo, hi, unnest(range(1, 50)) AS bin FROM b)
+),
+tagged AS (
+  SELECT p.entity_id, p.is_signal,
+         CASE WHEN b.hi = b.lo THEN 1
+              ELSE least(greatest(CAST(floor((p.variance_pct - b.lo) / ((b.hi - b.lo) / 49)) AS INTEGER) + 1, 1), 49)
+         END AS bin
+  FROM p JOIN b USING (entity_id)
+  WHERE p.variance_pct >= b.lo AND p.variance_pct <= b.hi
+)
+SELECT e.entity_id, CAST(e.bin AS INTEGER) AS bin, e.bin_low, e.bin_high,
+       count(t.bin) FILTER (WHERE t.is_signal) AS signal_count,
+       count(t.bin) FILTER (WHERE NOT t.is_signal) AS noise_count
+FROM edges e LEFT JOIN tagged t ON t.entity_id = e.entity_id AND t.bin = e.bin
+GROUP BY e.entity_id, e.bin, e.bin_low, e.bin_high
+"""

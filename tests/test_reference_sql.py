@@ -66,6 +66,8 @@ CASES = {
     "ledger_upsert_stream": (upserts.ledger_upsert_stream, variance.LEDGER_CURRENT_SQL, ["entity_id", "month", "department", "cost_type"]),
     "monthly_revenue_stream": (upserts.monthly_revenue_stream, consolidation.MONTHLY_REVENUE_SQL, ["entity_id", "month", "region"]),
     "invoice_weeks_stream": (upserts.invoice_weeks_stream, forecasting.INVOICE_WEEKS_STREAM_SQL, ["entity_id", "region", "week_start"]),
+    "standardize_features": (forecasting.standardize_features, forecasting.STANDARDIZE_FEATURES_SQL, ["entity_id", "region", "feature"]),
+    "variance_histogram": (variance.variance_histogram, variance.VARIANCE_HISTOGRAM_SQL, ["entity_id", "bin"]),
 }
 
 
