@@ -109,3 +109,25 @@ SELECT 'variance_signals', count(*) FROM ({CLASSIFY_LEDGER_SQL}) WHERE is_signal
 
 # Rows held by each published table after a publish.
 PUBLISH_VARIANCE_TABLES_SQL = _publish_counts_sql()
+
+
+def _export_counts_sql() -> str:
+    from plancast.plans.consolidation import UNIFIED_MONTHLY_VIEW_SQL
+    from plancast.plans.forecasting import INVOICE_FEATURES_SQL, SERIES_TAIL_SQL
+    from plancast.plans.variance import CLASSIFY_LEDGER_SQL, TOP_ANOMALIES_SQL
+
+    return f"""
+SELECT 'features' AS name, count(*) AS row_count, CAST(25 AS INTEGER) AS column_count FROM ({INVOICE_FEATURES_SQL})
+UNION ALL
+SELECT 'forecast', 4 * count(*), CAST(8 AS INTEGER) FROM ({SERIES_TAIL_SQL})
+UNION ALL
+SELECT 'top_anomalies', count(*), CAST(11 AS INTEGER) FROM ({TOP_ANOMALIES_SQL})
+UNION ALL
+SELECT 'classified_ledger', count(*), CAST(16 AS INTEGER) FROM ({CLASSIFY_LEDGER_SQL})
+UNION ALL
+SELECT 'unified_view', count(*), CAST(16 AS INTEGER) FROM ({UNIFIED_MONTHLY_VIEW_SQL})
+"""
+
+
+# Data rows and columns of each delimited export.
+EXPORT_REPORT_FILES_SQL = _export_counts_sql()

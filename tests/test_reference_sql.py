@@ -68,6 +68,7 @@ CASES = {
     "invoice_weeks_stream": (upserts.invoice_weeks_stream, forecasting.INVOICE_WEEKS_STREAM_SQL, ["entity_id", "region", "week_start"]),
     "standardize_features": (forecasting.standardize_features, forecasting.STANDARDIZE_FEATURES_SQL, ["entity_id", "region", "feature"]),
     "variance_histogram": (variance.variance_histogram, variance.VARIANCE_HISTOGRAM_SQL, ["entity_id", "bin"]),
+    "export_report_files": (reports.export_report_files, reports.EXPORT_REPORT_FILES_SQL, ["name"]),
 }
 
 
