@@ -31,32 +31,38 @@ GROUP = ["entity_id", "department", "cost_type"]
 LINE = ["entity_id", "month", "department", "cost_type"]
 
 
-def unit_moments(current: DataFrame, value: str = "variance_pct") -> DataFrame:
+UNIT = ("entity_id",)
+
+
+def unit_moments(current: DataFrame, value: str = "variance_pct", unit=UNIT) -> DataFrame:
     """Per unit: mean and population deviation of the value, nulls taken as 0."""
     v = F.coalesce(F.col(value), F.lit(0.0))
-    return current.groupBy("entity_id").agg(F.avg(v).alias("_mean"), F.stddev_pop(v).alias("_sd"))
+    return current.groupBy(*unit).agg(F.avg(v).alias("_mean"), F.stddev_pop(v).alias("_sd"))
 
 
-def zscores(current: DataFrame, value: str = "variance_pct") -> DataFrame:
-    """Add ``z_score``: |v - mean| / population deviation per unit; null for zero deviation."""
+def zscores(current: DataFrame, value: str = "variance_pct", unit=UNIT) -> DataFrame:
+    """Add ``z_score``: |v - mean| / population deviation per ``unit``; null for zero deviation."""
     v = F.coalesce(F.col(value), F.lit(0.0))
     return (
-        current.join(unit_moments(current, value), "entity_id", "left")
+        current.join(unit_moments(current, value, unit), list(unit), "left")
         .withColumn("z_score", safe_div(F.abs(v - F.col("_mean")), F.col("_sd")))
         .drop("_mean", "_sd")
     )
 
 
-def iqr_fences(current: DataFrame, value: str = "variance_pct", k: float = FENCE_K) -> DataFrame:
-    """Exact quartiles (linear interpolation), IQR and outer fences per unit, department and cost type."""
-    q = current.groupBy(*GROUP).agg(
+def iqr_fences(current: DataFrame, value: str = "variance_pct", k: float = FENCE_K, by=tuple(GROUP)) -> DataFrame:
+    """Exact quartiles (linear interpolation), IQR and outer fences per group ``by``.
+
+    The default group is unit, department and cost type.
+    """
+    q = current.groupBy(*by).agg(
         F.count(value).alias("n_values"),
         F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.75))).alias("_q"),
     )
     q1 = F.col("_q")[0]
     q3 = F.col("_q")[1]
     return q.select(
-        *GROUP,
+        *by,
         "n_values",
         q1.alias("q1"),
         q3.alias("q3"),
@@ -82,10 +88,15 @@ def tier_rank(tier: Column, tiers=TIERS) -> Column:
     return expr
 
 
-def classify(current: DataFrame, z: float = Z_THRESHOLD, k: float = FENCE_K) -> DataFrame:
-    """Every current line with z-score, both flags, signal/noise and impact tier."""
-    fences = iqr_fences(current, k=k).select(*GROUP, "lower_fence", "upper_fence")
-    scored = zscores(current).join(fences, GROUP, "left")
+def classify(
+    current: DataFrame, z: float = Z_THRESHOLD, k: float = FENCE_K, unit=UNIT, by=tuple(GROUP)
+) -> DataFrame:
+    """Every current line with z-score, both flags, signal/noise and impact tier.
+
+    ``unit`` scopes the z-score and ``by`` the outer fences.
+    """
+    fences = iqr_fences(current, k=k, by=by).select(*by, "lower_fence", "upper_fence")
+    scored = zscores(current, unit=unit).join(fences, list(by), "left")
     v = F.col("variance_pct")
     iqr_flag = F.coalesce(v.isNotNull() & ((v < F.col("lower_fence")) | (v > F.col("upper_fence"))), F.lit(False))
     z_flag = F.coalesce(F.col("z_score") > z, F.lit(False))
@@ -191,13 +202,13 @@ TOP_ANOMALY_COLUMNS = [
 ]
 
 
-def top_anomalies(classified: DataFrame, k: int = 10) -> DataFrame:
+def top_anomalies(classified: DataFrame, k: int = 10, unit=UNIT) -> DataFrame:
     """The ``k`` signals with the largest absolute variance per unit (ties by month and names).
 
     ``row_number() <= k`` becomes a per-partition group limit ahead of the
     shuffle, so each map task ships at most ``k`` rows per unit.
     """
-    w = Window.partitionBy("entity_id").orderBy(
+    w = Window.partitionBy(*unit).orderBy(
         F.col("abs_variance").desc_nulls_last(), F.col("month"), F.col("department"), F.col("cost_type")
     )
     return (

@@ -337,3 +337,15 @@ def test_calendar_spine_per_key(spark):
     assert months == [dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1)]
     rows = spark.createDataFrame([(1, dt.date(2024, 1, 1)), (1, dt.date(2024, 1, 22))], "k long, week_start date")
     assert spine_of(rows, ["k"], "week_start").count() == 4
+
+
+def test_classification_grain_is_a_parameter(spark):
+    rows = [(1, MON + dt.timedelta(days=31 * i), d, "rent", "GL-1", 100.0, 100.0 + v, v, v, TS)
+            for d in ("ops", "sales") for i, v in enumerate([0.0, 0.0, 0.0, 0.0, 10.0] if d == "ops" else [50.0] * 5)]
+    df = spark.createDataFrame(rows, LEDGER_LINES)
+    by_unit = {(r.department, r.month): r.z_score for r in V.classify(df).collect()}
+    by_dept = {(r.department, r.month): r.z_score for r in V.classify(df, unit=("entity_id", "department")).collect()}
+    assert by_unit != by_dept
+    assert all(by_dept[("sales", m)] is None for (d, m) in by_dept if d == "sales")
+    top = V.top_anomalies(V.classify(df, unit=("entity_id", "department")), k=1, unit=("entity_id", "department"))
+    assert top.count() <= 2
