@@ -134,13 +134,13 @@ def noise(classified: DataFrame) -> DataFrame:
     return classified.filter(~F.col("is_signal"))
 
 
-def signal_summary(classified: DataFrame) -> DataFrame:
+def signal_summary(classified: DataFrame, unit=UNIT) -> DataFrame:
     """Per unit: total lines, signal and noise counts and their percentages."""
-    agg = classified.groupBy("entity_id").agg(
+    agg = classified.groupBy(*unit).agg(
         F.count(F.lit(1)).alias("total_lines"), F.count_if(F.col("is_signal")).alias("signal_count")
     )
     return agg.select(
-        "entity_id",
+        *unit,
         "total_lines",
         "signal_count",
         (F.col("total_lines") - F.col("signal_count")).alias("noise_count"),
@@ -149,38 +149,38 @@ def signal_summary(classified: DataFrame) -> DataFrame:
     )
 
 
-def tier_counts(classified: DataFrame) -> DataFrame:
+def tier_counts(classified: DataFrame, unit=UNIT) -> DataFrame:
     """Signals per unit and tier, every tier listed (0 when empty); null tiers count nowhere."""
     counts = (
         signals(classified)
         .filter(F.col("impact_tier").isNotNull())
-        .groupBy("entity_id", "impact_tier")
+        .groupBy(*unit, "impact_tier")
         .agg(F.count(F.lit(1)).alias("signal_count"))
     )
     tier_rows = F.array(*[F.struct(F.lit(t).alias("impact_tier"), F.lit(i).alias("tier_rank")) for i, t in enumerate(TIERS, 1)])
     # Each unit expands into its four tier rows: a generator over a fixed list, linear in units.
-    grid = classified.select("entity_id").distinct().select("entity_id", F.inline(tier_rows))
-    return grid.join(counts, ["entity_id", "impact_tier"], "left").select(
-        "entity_id", "impact_tier", "tier_rank", F.coalesce(F.col("signal_count"), F.lit(0)).alias("signal_count")
+    grid = classified.select(*unit).distinct().select(*unit, F.inline(tier_rows))
+    return grid.join(counts, [*unit, "impact_tier"], "left").select(
+        *unit, "impact_tier", "tier_rank", F.coalesce(F.col("signal_count"), F.lit(0)).alias("signal_count")
     )
 
 
-def department_signal_counts(classified: DataFrame) -> DataFrame:
+def department_signal_counts(classified: DataFrame, unit=UNIT) -> DataFrame:
     """Signal lines per unit and department; ``is_top`` marks every department tied for the most."""
-    counts = signals(classified).groupBy("entity_id", "department").agg(F.count(F.lit(1)).alias("signal_count"))
-    top = counts.groupBy("entity_id").agg(F.max("signal_count").alias("_top"))
-    return counts.join(top, "entity_id").select(
-        "entity_id", "department", "signal_count", (F.col("signal_count") == F.col("_top")).alias("is_top")
+    counts = signals(classified).groupBy(*unit, "department").agg(F.count(F.lit(1)).alias("signal_count"))
+    top = counts.groupBy(*unit).agg(F.max("signal_count").alias("_top"))
+    return counts.join(top, list(unit)).select(
+        *unit, "department", "signal_count", (F.col("signal_count") == F.col("_top")).alias("is_top")
     )
 
 
-def department_signal_variance(classified: DataFrame) -> DataFrame:
+def department_signal_variance(classified: DataFrame, unit=UNIT) -> DataFrame:
     """Net signed variance of signal lines per unit and department, in thousands."""
-    agg = signals(classified).groupBy("entity_id", "department").agg(
+    agg = signals(classified).groupBy(*unit, "department").agg(
         F.coalesce(F.sum("variance"), F.lit(0.0)).alias("_v")
     )
     return agg.select(
-        "entity_id",
+        *unit,
         "department",
         (F.col("_v") / F.lit(1000.0)).alias("variance_k"),
         (F.col("_v") / F.lit(1000.0) > 0).alias("over_budget"),
@@ -239,31 +239,31 @@ def anomaly_report_rows(top: DataFrame) -> DataFrame:
     )
 
 
-def variance_histogram(classified: DataFrame, bins: int = 49, trim=(0.01, 0.99)) -> DataFrame:
+def variance_histogram(classified: DataFrame, bins: int = 49, trim=(0.01, 0.99), unit=UNIT) -> DataFrame:
     """Signal and noise counts in shared equal-width bins between the unit's trim percentiles."""
     present = classified.filter(F.col("variance_pct").isNotNull())
-    bounds = present.groupBy("entity_id").agg(
+    bounds = present.groupBy(*unit).agg(
         F.percentile(F.col("variance_pct"), F.array(F.lit(trim[0]), F.lit(trim[1]))).alias("_p")
     )
-    bounds = bounds.select("entity_id", F.col("_p")[0].alias("lo"), F.col("_p")[1].alias("hi"))
+    bounds = bounds.select(*unit, F.col("_p")[0].alias("lo"), F.col("_p")[1].alias("hi"))
     return binned_counts(
         present,
         bounds,
-        key=["entity_id"],
+        key=list(unit),
         value="variance_pct",
         bins=bins,
         counts={"signal_count": F.col("is_signal"), "noise_count": ~F.col("is_signal")},
     )
 
 
-def sigma_thresholds(classified: DataFrame, z: float = Z_THRESHOLD) -> DataFrame:
+def sigma_thresholds(classified: DataFrame, z: float = Z_THRESHOLD, unit=UNIT) -> DataFrame:
     """±z sample deviations of variance_pct per unit, centred on zero."""
-    agg = classified.groupBy("entity_id").agg(
+    agg = classified.groupBy(*unit).agg(
         F.count("variance_pct").alias("n_values"), F.stddev_samp("variance_pct").alias("_s")
     )
     sigma = F.when(F.col("n_values") >= 2, F.col("_s"))
     return agg.select(
-        "entity_id",
+        *unit,
         "n_values",
         sigma.alias("sigma"),
         (F.lit(-z) * sigma).alias("lower_threshold"),
