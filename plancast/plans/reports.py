@@ -20,7 +20,7 @@ from plancast.operators import variance as V
 from plancast.plans import audit, forecasting
 from plancast.plans import consolidation as PC
 from plancast.plans import variance as PV
-from plancast.sources.sinks import export_csv, publish_table, write_table
+from plancast.sources.sinks import export_csv, publish_table, publish_tables, write_table
 from plancast.sources.storage import dataset_path, shared_path
 
 
@@ -32,8 +32,7 @@ def publish_variance_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "fpa_unified": PC.unified_monthly_view(spark, data_dir),
         "variance_signals": V.signals(V.classify(current)),
     }
-    for name, df in tables.items():
-        publish_table(df, name, shared_path(spark, "tables", name))
+    publish_tables(tables, shared_path(spark, "tables"))
     counts = [
         spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name in tables

@@ -51,3 +51,9 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
 def publish_table(df: DataFrame, name: str, path: str) -> None:
     """Replace the catalog table ``name`` with ``df``, stored at ``path``."""
     df.write.mode("overwrite").option("path", path).saveAsTable(name)
+
+
+def publish_tables(tables: dict[str, DataFrame], root: str) -> None:
+    """Replace each catalog table ``name`` with its DataFrame, stored at ``root/name``."""
+    for name, df in tables.items():
+        publish_table(df, name, f"{root.rstrip('/')}/{name}")
