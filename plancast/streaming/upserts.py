@@ -102,6 +102,50 @@ def invoice_weeks_stream(spark: SparkSession, data_dir: str, trigger: dict | Non
     return spark.read.schema(INVOICE_WEEKS).parquet(f"{base}/table")
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` finished (its success marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def affected_groups(session: SparkSession, batch: DataFrame, deals_table: str, log_dir: str, batch_id: int) -> DataFrame:
+    """(unit, month, region) groups a batch changes: those of its new versions and of the versions they replace.
+
+    The set is recorded under ``log_dir`` before the batch is merged. A replay
+    of the batch after its merge committed can no longer see the replaced
+    versions in the table, so it reuses the record.
+    """
+    incoming = deal_rows(batch)
+    groups = incoming.select(*GROUP)
+    if table_exists(session, deals_table):
+        stored = session.read.parquet(deals_table).filter(~F.col(EMPTY))
+        keys = incoming.select("deal_id").distinct()
+        groups = groups.unionByName(stored.join(keys, "deal_id", "left_semi").select(*GROUP))
+    groups = groups.filter(F.col("month").isNotNull() & F.col("region").isNotNull()).distinct()
+    record = f"{log_dir}/batch={batch_id}"
+    if not committed(session, record):
+        groups.write.mode("overwrite").parquet(record)
+    recorded = session.read.parquet(record)
+    return recorded.unionByName(groups).distinct().withColumn(PART, month_part("month")).checkpoint(eager=True)
+
+
+def apply_revenue_batch(session: SparkSession, batch: DataFrame, batch_id: int, base: str) -> None:
+    """Merge a batch of extracts and recompute the monthly totals of the groups it changes."""
+    deals_table = f"{base}/deals"
+    totals_table = f"{base}/totals"
+    affected = affected_groups(session, batch, deals_table, f"{base}/affected", batch_id)
+    apply_deal_slice(session, batch, deals_table)
+    # The deals table is partitioned by close month: joining on the partition
+    # column lets Spark read only the affected months.
+    current = session.read.parquet(deals_table).filter(~F.col(EMPTY)).join(affected, [*GROUP, PART], "left_semi")
+    fresh = D.monthly_revenue(current)
+    if table_exists(session, totals_table):
+        kept = session.read.parquet(totals_table).join(affected.drop(PART), GROUP, "left_anti")
+        fresh = kept.unionByName(fresh)
+    fresh.checkpoint(eager=True).write.mode("overwrite").parquet(totals_table)
+
+
 def monthly_revenue_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
     """Keep monthly won-deal revenue by unit, month and region current from a stream of extracts.
 
@@ -109,34 +153,15 @@ def monthly_revenue_stream(spark: SparkSession, data_dir: str, trigger: dict | N
     partitioned by close month, then recomputes only the (unit, month, region)
     groups that a replaced or new version belongs to, reading only those
     months, so a re-extracted deal leaves its old group and enters its new
-    one. Recomputing from the current deals makes a replayed batch harmless.
+    one. The changed groups are recorded before the merge and totals are
+    recomputed from the current deals, so a replayed batch gives the same
+    totals.
     """
     base = dataset_path(spark, data_dir, "streams", "revenue_totals")
-    deals_table = f"{base}/deals"
-    totals_table = f"{base}/totals"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        session = batch.sparkSession
-        incoming = deal_rows(batch)
-        keys = incoming.select("deal_id").distinct()
-        affected = incoming.select(*GROUP)
-        if table_exists(session, deals_table):
-            stored = session.read.parquet(deals_table).filter(~F.col(EMPTY))
-            previous = stored.join(keys, "deal_id", "left_semi").select(*GROUP)
-            affected = affected.unionByName(previous)
-        affected = affected.filter(F.col("month").isNotNull() & F.col("region").isNotNull()).distinct()
-        affected = affected.withColumn(PART, month_part("month")).checkpoint(eager=True)
-        apply_deal_slice(session, batch, deals_table)
-        # The deals table is partitioned by close month: joining on the partition
-        # column lets Spark read only the affected months.
-        current = session.read.parquet(deals_table).filter(~F.col(EMPTY)).join(affected, [*GROUP, PART], "left_semi")
-        fresh = D.monthly_revenue(current)
-        if table_exists(session, totals_table):
-            kept = session.read.parquet(totals_table).join(affected.drop(PART), GROUP, "left_anti")
-            fresh = kept.unionByName(fresh)
-        fresh.checkpoint(eager=True).write.mode("overwrite").parquet(totals_table)
+        if not batch.isEmpty():
+            apply_revenue_batch(batch.sparkSession, batch, batch_id, base)
 
     _run(stream_source(spark, data_dir, "deal_records").writeStream.foreachBatch(apply), f"{base}/_checkpoint", trigger)
-    return spark.read.parquet(totals_table)
+    return spark.read.parquet(f"{base}/totals")
