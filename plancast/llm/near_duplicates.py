@@ -10,8 +10,9 @@ reaches a threshold; a group is everything reachable over links.
    every member is first compared with one pivot only (a different one in each
    band), which joins the members of a large group without forming its pairs.
 3. Members of a bucket that are still in different components are then compared
-   with each other, block against block inside a task, so no link is missed
-   and only pairs that survive the comparison become rows.
+   with each other, block against block inside a task, so no link is missed.
+   Small buckets return the pairs that survive; large ones carry their texts
+   and return confirmed links only, one for each member and component.
 4. Signatures are compared a batch at a time. A pair is dropped as soon as the
    posterior probability that it reaches the threshold falls below the chosen
    miss probability; survivors are confirmed on their full shingle sets.
@@ -35,6 +36,8 @@ BANDS, ROWS = 25, 5
 # Hash values compared before each pruning decision.
 BATCH = 25
 BLOCK = 256
+# Buckets with more members compare texts where they meet, not pair by pair.
+LARGE = 48
 _SEEDS = np.random.default_rng(71).integers(0, 2**31, (2, BANDS * ROWS), dtype=np.uint32)
 
 
@@ -121,6 +124,42 @@ def _prune(threshold: float, miss: float):
     return run
 
 
+def _common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of every left set with every right set."""
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    out = np.zeros((len(left), len(right)), dtype=np.float32)
+    for at in range(0, len(shared), 8192):
+        part = shared[at : at + 8192]
+        held = [np.stack([np.isin(part, s, assume_unique=True) for s in side]).astype(np.float32) for side in (left, right)]
+        out += held[0] @ held[1].T
+    return out.astype(np.int64)
+
+
+def _link_blocks(shingle: int, percent: int, miss: float):
+    """Rows of two blocks with texts -> confirmed links, one per left member and right component."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                x, y = batch.column(0)[row].values, batch.column(1)[row].values
+                a, b = x.field("id").to_numpy(), y.field("id").to_numpy()
+                group = y.field("component").to_numpy()
+                i, j = np.nonzero(x.field("component").to_numpy()[:, None] != group)
+                keep = surviving(_marks(x.field("mark"))[i], _marks(y.field("mark"))[j], percent / 100, miss)
+                if not len(keep):
+                    continue
+                i, j = i[keep], j[keep]
+                left, right = _sets(x.field("text"), shingle), _sets(y.field("text"), shingle)
+                common = _common_counts(left, right)[i, j]
+                union = np.array(list(map(len, left)))[i] + np.array(list(map(len, right)))[j] - common
+                linked = 100 * common >= percent * union
+                i, j = i[linked], j[linked]
+                _, one = np.unique(np.stack([i, group[j]]), axis=1, return_index=True)
+                yield pa.RecordBatch.from_arrays([pa.array(a[i[one]]), pa.array(b[j[one]])], names=["a", "b"])
+
+    return run
+
+
 def _compare_blocks(threshold: float, miss: float):
     """Rows of two blocks -> surviving pairs between members of different components."""
 
@@ -206,23 +245,25 @@ def near_duplicates(
     placed = shared.filter("n > 2").join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     sizes = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("parts")).filter("parts > 1")
-    blocks = (
-        placed.join(mixed, "key")
-        .join(marks, "id")
-        .withColumn("rest", (F.col("component") != F.col("main.component")).cast("int"))
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK)))
-        .groupBy("key", "rest", "block")
-        .agg(F.collect_list(F.struct("id", "component", "mark")).alias("members"))
-    )
-    left = blocks.filter("rest = 1").select("key", F.col("block").alias("at"), F.col("members").alias("left"))
-    # The largest component needs no comparison with itself; the others meet it and each other.
-    crossed = left.join(blocks, "key").filter("rest = 0 or block >= at").select("left", F.col("members").alias("right"))
-    rest = (
-        crossed.mapInArrow(_compare_blocks(percent / 100, miss), "a long, b long")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    more = confirm(rest).checkpoint()
+    mixed = placed.join(mixed, "key").checkpoint()
+
+    def met(members: DataFrame, *payload: str) -> DataFrame:
+        """Pairs of blocks whose members share a bucket but not all a component."""
+        blocks = (
+            members.withColumn("rest", (F.col("component") != F.col("main.component")).cast("int"))
+            .withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK)))
+            .groupBy("key", "rest", "block")
+            .agg(F.collect_list(F.struct("id", "component", *payload)).alias("members"))
+        )
+        left = blocks.filter("rest = 1").select("key", F.col("block").alias("at"), F.col("members").alias("left"))
+        # The largest component needs no comparison with itself; the others meet it and each other.
+        return left.join(blocks, "key").filter("rest = 0 or block >= at").select("left", F.col("members").alias("right"))
+
+    small = met(mixed.filter(F.col("n") <= LARGE).join(marks, "id"), "mark")
+    pairs = small.mapInArrow(_compare_blocks(percent / 100, miss), "a long, b long")
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    large = met(mixed.filter(F.col("n") > LARGE).join(marks, "id").join(texts, "id"), "mark", "text")
+    more = confirm(pairs).unionByName(large.mapInArrow(_link_blocks(shingle, percent, miss), "a long, b long")).checkpoint()
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     return (

@@ -92,6 +92,13 @@ def test_near_duplicate_groups_match_all_pairs(table):
     assert got == plain.near_duplicate_groups(texts_of(table))
 
 
+def test_large_buckets_give_the_same_groups(docs, monkeypatch):
+    want = near_duplicates.near_duplicates(docs).collect()
+    monkeypatch.setattr(near_duplicates, "LARGE", 2)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    assert sorted(near_duplicates.near_duplicates(docs).collect()) == sorted(want)
+
+
 def test_members_without_a_link_to_the_pivot_are_compared(spark):
     """Blocks of different components are compared inside a task; equal components are not."""
     import numpy as np
