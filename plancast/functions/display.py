@@ -15,7 +15,8 @@ ARROW_DOWN = "↓"
 
 def whole_amount(c: Col) -> Column:
     """Amount rounded half away from zero to a whole number, with ',' every three digits."""
-    return F.format_number(F.round(col(c), 0), 0)
+    # Adding zero turns a rounded -0 into 0.
+    return F.format_number(F.round(col(c), 0) + F.lit(0.0), 0)
 
 
 def rupee_text(c: Col) -> Column:

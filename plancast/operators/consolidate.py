@@ -7,7 +7,7 @@ raw deals or ledger lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plancast.functions.calendar import month_label
@@ -129,3 +129,34 @@ def tolerance_flags(unified: DataFrame, pct: float = 5.0) -> DataFrame:
         (F.abs(F.col("rev_var_pct")) <= pct).alias("rev_within"),
         (F.abs(F.col("cost_var_pct")) <= pct).alias("cost_within"),
     )
+
+
+def year_to_date(unified: DataFrame) -> DataFrame:
+    """Revenue, cost and profit of each unit from January to each month, against budget and the year before."""
+    measures = {"actual_revenue": "ytd_revenue", "budget_revenue": "ytd_budget_revenue", "total_actual": "ytd_cost", "total_budget": "ytd_budget_cost"}
+    rows = unified.select("entity_id", "month", F.year("month").alias("_y"), F.month("month").alias("_m"), *measures)
+    w = Window.partitionBy("entity_id", "_y").orderBy("_m").rangeBetween(Window.unboundedPreceding, 0)
+    ytd = rows.select(
+        "entity_id", "month", "_y", "_m", F.count(F.lit(1)).over(w).alias("months"), *[F.sum(c).over(w).alias(n) for c, n in measures.items()]
+    )
+    # At most twelve months of the year before meet each month.
+    before = rows.select(F.col("entity_id").alias("_e"), (F.col("_y") + 1).alias("_py"), F.col("_m").alias("_pm"), F.col("actual_revenue").alias("_r"))
+    prior = (
+        ytd.select("entity_id", "month", "_y", "_m")
+        .join(before, (F.col("entity_id") == F.col("_e")) & (F.col("_y") == F.col("_py")) & (F.col("_pm") <= F.col("_m")))
+        .groupBy("entity_id", "month")
+        .agg(F.count(F.lit(1)).alias("prior_months"), F.sum("_r").alias("prior_ytd_revenue"))
+    )
+    change = lambda now, then: safe_div(100.0 * (F.col(now) - F.col(then)), F.col(then))
+    return ytd.join(prior, ["entity_id", "month"], "left").select(
+        "entity_id",
+        "month",
+        "months",
+        *measures.values(),
+        (F.col("ytd_revenue") - F.col("ytd_cost")).alias("ytd_profit"),
+        change("ytd_revenue", "ytd_budget_revenue").alias("rev_var_pct"),
+        change("ytd_cost", "ytd_budget_cost").alias("cost_var_pct"),
+        F.coalesce("prior_months", F.lit(0).cast("long")).alias("prior_months"),
+        "prior_ytd_revenue",
+        change("ytd_revenue", "prior_ytd_revenue").alias("growth_pct"),
+    )

@@ -27,24 +27,31 @@ METRICS = (
     "invoice_count",
 )
 
+# How reports name the metrics.
+DISPLAY_NAMES = {
+    "actual_revenue": "Actual Rev",
+    "budget_revenue": "Budget Rev",
+    "total_actual": "Actual Cost",
+    "total_budget": "Budget Cost",
+    "gross_profit": "Gross Profit",
+    "revenue_variance": "Rev Var",
+    "cost_variance": "Cost Var",
+    "avg_days_to_pay": "Days to Pay",
+    "churn_rate_pct": "Churn %",
+    "invoice_count": "Invoice Ct",
+}
+
 
 def correlation_matrix(unified: DataFrame, metrics=METRICS, key=("entity_id",)) -> DataFrame:
     """Long-form matrix: one row per key and ordered metric pair, diagonal included.
 
     ``corr`` is null with fewer than two shared months or a constant metric.
     """
-    pairs = [
-        F.struct(
-            F.lit(a).alias("metric_a"),
-            F.lit(b).alias("metric_b"),
-            F.col(a).cast("double").alias("x"),
-            F.col(b).cast("double").alias("y"),
-        )
-        for a in metrics
-        for b in metrics
-    ]
-    long = unified.select(*key, F.inline(F.array(*pairs)))
-    agg = long.groupBy(*key, "metric_a", "metric_b").agg(
+    # Each unordered pair is aggregated once, as two places in one array of values.
+    pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in range(len(metrics)) for j in range(i, len(metrics))])
+    values = unified.select(*key, F.array(*[F.col(m).cast("double") for m in metrics]).alias("_v"))
+    long = values.select(*key, "_v", F.inline(pairs)).select(*key, "i", "j", F.get("_v", F.col("i")).alias("x"), F.get("_v", F.col("j")).alias("y"))
+    agg = long.groupBy(*key, "i", "j").agg(
         F.regr_count("y", "x").alias("_n"),
         F.regr_sxx("y", "x").alias("_sxx"),
         F.regr_syy("y", "x").alias("_syy"),
@@ -54,7 +61,12 @@ def correlation_matrix(unified: DataFrame, metrics=METRICS, key=("entity_id",))
         (F.col("_n") >= 2) & (F.col("_sxx") > 0) & (F.col("_syy") > 0),
         safe_div(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy"))),
     )
-    return agg.select(*key, "metric_a", "metric_b", corr.alias("corr"))
+    name = lambda place: F.get(F.array(*[F.lit(m) for m in metrics]), place)
+    both = F.when(F.col("i") == F.col("j"), F.array(F.struct("i", "j"))).otherwise(
+        F.array(F.struct("i", "j"), F.struct(F.col("j").alias("i"), F.col("i").alias("j")))
+    )
+    cells = agg.select(*key, corr.alias("corr"), F.explode(both).alias("_c"))
+    return cells.select(*key, name(F.col("_c.i")).alias("metric_a"), name(F.col("_c.j")).alias("metric_b"), "corr")
 
 
 def top_correlations(matrix: DataFrame, k: int = 5, key=("entity_id",)) -> DataFrame:
@@ -83,3 +95,16 @@ def correlation_triangle(matrix: DataFrame, metrics=METRICS, key=("entity_id",))
         "corr",
     )
     return cells.filter(F.col("row_index") > F.col("col_index"))
+
+
+def correlation_report_rows(triangle: DataFrame) -> DataFrame:
+    """The triangle with display names and correlations as text with two decimals."""
+    names = F.create_map(*[F.lit(x) for pair in DISPLAY_NAMES.items() for x in pair])
+    return triangle.select(
+        "entity_id",
+        "row_index",
+        "col_index",
+        names[F.col("row_metric")].alias("row_label"),
+        names[F.col("col_metric")].alias("col_label"),
+        F.round("corr", 2).cast("decimal(38,2)").cast("string").alias("corr_text"),
+    )

@@ -8,7 +8,7 @@ are compared trimmed and lower-cased.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plancast.functions.columns import month_start, norm_text
@@ -90,8 +90,8 @@ def monthly_revenue(current: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(deals: DataFrame) -> DataFrame:
-    """Extracts failing basic validation, with the failed checks in a fixed order."""
+def failed_checks() -> Column:
+    """Names of the validation checks an extract fails, in a fixed order."""
     stage = norm_text("stage")
     region = norm_text("region")
     checks = [
@@ -101,16 +101,36 @@ def quarantine(deals: DataFrame) -> DataFrame:
         ("bad_value", F.col("deal_value").isNull() | (F.col("deal_value") < 0)),
         ("missing_target", F.col("budget_target").isNull()),
     ]
-    reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
-    failing = deals.select("deal_id", "extracted_at", reasons.alias("reasons")).filter(F.size("reasons") > 0)
+    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
+
+
+def quarantine(deals: DataFrame) -> DataFrame:
+    """Extracts failing basic validation, with the failed checks in a fixed order."""
+    failing = deals.select("deal_id", "extracted_at", failed_checks().alias("reasons")).filter(F.size("reasons") > 0)
     # Extracts equal in deal_id and extracted_at are copies; report each once.
     return failing.dropDuplicates(["deal_id", "extracted_at"])
 
 
 def valid_rows(deals: DataFrame) -> DataFrame:
     """The extracts that pass every check of :func:`quarantine`, unchanged."""
-    bad = quarantine(deals).select("deal_id", "extracted_at")
-    return deals.join(bad, ["deal_id", "extracted_at"], "left_anti").select(*deals.columns)
+    return deals.filter(F.size(failed_checks()) == 0)
+
+
+def stage_funnel(current: DataFrame) -> DataFrame:
+    """Won and lost deals and their values per unit, close month and category, with the win rate.
+
+    Deals without a month or region are left out, as in :func:`monthly_revenue`,
+    so the won counts of both reports agree.
+    """
+    placed = current.filter(F.col("month").isNotNull() & F.col("region").isNotNull() & (F.col("region") != ""))
+    won, lost = F.col("stage") == WON_STAGE, F.col("stage") == LOST_STAGE
+    counts = placed.filter(won | lost).groupBy("entity_id", "month", "category").agg(
+        F.count_if(won).alias("won_count"),
+        F.count_if(lost).alias("lost_count"),
+        F.coalesce(F.sum(F.when(won, F.col("deal_value"))), F.lit(0.0)).alias("won_value"),
+        F.coalesce(F.sum(F.when(lost, F.col("deal_value"))), F.lit(0.0)).alias("lost_value"),
+    )
+    return counts.withColumn("win_rate_pct", 100.0 * F.col("won_count") / (F.col("won_count") + F.col("lost_count")))
 
 
 def version_changes(deals: DataFrame) -> DataFrame:

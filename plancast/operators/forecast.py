@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from plancast.functions.calendar import calendar_columns, cyclical_columns
 from plancast.functions.columns import safe_div
+from plancast.functions.display import rupee_text
 from plancast.functions.stats import binned_counts, normal_pdf
 from plancast.operators import regression as M
 from plancast.operators.invoices import SERIES
@@ -201,3 +202,30 @@ def timeline(split_scored: DataFrame, forecast: DataFrame) -> DataFrame:
         F.lit(False).alias("is_boundary"),
     )
     return history.unionByName(future)
+
+
+def forecast_report_rows(forecast: DataFrame) -> DataFrame:
+    """Display text of the forecast per series: one line for each week, then the total of the horizon."""
+    span = lambda low, high: F.concat(rupee_text(low), F.lit(" \u2013 "), rupee_text(high))
+    weeks = forecast.select(
+        *SERIES,
+        F.col("step").cast("int").alias("line"),
+        F.date_format("week_start", "yyyy-MM-dd").alias("label"),
+        rupee_text("rev_forecast").alias("revenue_text"),
+        F.concat(F.lit("["), span("rev_lower", "rev_upper"), F.lit("]")).alias("range_text"),
+        rupee_text("cost_forecast").alias("cost_text"),
+        rupee_text("margin_forecast").alias("margin_text"),
+        F.lit(None).cast("string").alias("margin_pct_text"),
+    )
+    percent = F.round("margin_pct", 1).cast("decimal(38,1)").cast("string")
+    totals = forecast_totals(forecast).select(
+        *SERIES,
+        F.lit(5).alias("line"),
+        F.lit("Monthly Total Forecast").alias("label"),
+        rupee_text("rev_total").alias("revenue_text"),
+        F.concat(F.lit("(range: "), span("rev_lower_total", "rev_upper_total"), F.lit(")")).alias("range_text"),
+        rupee_text("cost_total").alias("cost_text"),
+        rupee_text("margin_total").alias("margin_text"),
+        F.concat(F.lit("("), percent, F.lit("% margin)")).alias("margin_pct_text"),
+    )
+    return weeks.unionByName(totals)

@@ -303,3 +303,20 @@ WHERE rank <= {limit}
 def signal_hotspots(spark, table: str = "variance_signals", limit: int = 8) -> DataFrame:
     """Run the hotspot SQL against a published signal table."""
     return spark.sql(SIGNAL_HOTSPOTS_SQL.format(table=table, limit=int(limit)))
+
+
+def variance_trend(classified: DataFrame) -> DataFrame:
+    """Net variance, lines and signals of each line's group over its month and the two before."""
+    month_number = F.year("month") * 12 + F.month("month")
+    w = Window.partitionBy("entity_id", "department", "cost_type").orderBy(month_number).rangeBetween(-2, 0)
+    return classified.select(
+        "entity_id",
+        "department",
+        "cost_type",
+        "month",
+        "variance",
+        "is_signal",
+        F.sum("variance").over(w).alias("net_variance_3m"),
+        F.count(F.lit(1)).over(w).alias("lines_3m"),
+        F.count_if("is_signal").over(w).alias("signals_3m"),
+    )

@@ -72,6 +72,21 @@ def correlation_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.correlation_triangle(kpi_correlations(spark, data_dir))
 
 
+def correlation_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each metric pair with display names and its correlation as text."""
+    return R.correlation_report_rows(correlation_triangle(spark, data_dir))
+
+
+def year_to_date_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-to-date revenue, cost and profit against budget and the year before."""
+    return C.year_to_date(unified_monthly_view(spark, data_dir))
+
+
+def deal_stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Won and lost deal counts and values per unit, month and category."""
+    return D.stage_funnel(current_deals(spark, data_dir))
+
+
 def deal_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deals extracted more than once, with first and latest stage and value and what changed."""
     return D.version_changes(read_source(spark, data_dir, "deal_records"))

@@ -155,8 +155,8 @@ def residual_sigma(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def future_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature rows for the next four Mondays of each series."""
-    return modelling(spark, data_dir).future()
+    """Feature rows for the next four Mondays of each series; no model is fitted for them."""
+    return FC.future_features(I.series_tail(feature_rows(spark, data_dir)))
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,6 +169,11 @@ def forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.forecast_totals(forecast_intervals(spark, data_dir))
 
 
+def forecast_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display text of the four-week forecast report per series."""
+    return FC.forecast_report_rows(forecast_intervals(spark, data_dir).checkpoint())
+
+
 def entity_forecast_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts summed over each unit's series, step by step."""
     return FC.entity_rollup(forecast_intervals(spark, data_dir))

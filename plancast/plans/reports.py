@@ -9,7 +9,6 @@ lost executor a durable point to restart from.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plancast.operators import consolidate as C
 from plancast.operators import correlation as R
@@ -17,11 +16,12 @@ from plancast.operators import deals as D
 from plancast.operators import ledger as L
 from plancast.operators import quality as Q
 from plancast.operators import variance as V
-from plancast.plans import audit, forecasting
+from plancast.plans import forecasting
 from plancast.plans import consolidation as PC
 from plancast.plans import variance as PV
+from plancast.sources.readers import read_source
 from plancast.sources.sinks import export_csv, publish_table, publish_tables, write_table
-from plancast.sources.storage import dataset_path, shared_path
+from plancast.sources.storage import dataset_path
 
 
 def publish_variance_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,26 +32,20 @@ def publish_variance_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "fpa_unified": PC.unified_monthly_view(spark, data_dir),
         "variance_signals": V.signals(V.classify(current)),
     }
-    publish_tables(tables, shared_path(spark, "tables"))
-    counts = [
-        spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        for name in tables
-    ]
-    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+    counts = publish_tables(tables, dataset_path(spark, data_dir, "tables"))
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count long")
 
 
 def variance_attribution_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole variance job for every unit; returns the top-anomaly report rows.
 
-    Steps: snapshot the three sources (NaN as null) so every output comes
-    from the same input; audit them; build the current ledger, classify it
+    Steps: audit the three sources; build the current ledger, classify it
     and rank anomalies; build the monthly view and correlate its metrics;
     write each output and publish the signal table for SQL.
     """
     out = dataset_path(spark, data_dir, "variance_run")
     names = ("deal_records", "ledger_lines", "region_ops")
-    audit.ingest(spark, data_dir, f"{out}/sources", names)
-    src = audit.ingested_sources(spark, f"{out}/sources", names)
+    src = {name: read_source(spark, data_dir, name) for name in names}
 
     write_table(Q.quality_scorecard(src), f"{out}/quality_scorecard")
 
@@ -60,7 +54,7 @@ def variance_attribution_run(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(V.classify(current), f"{out}/classified_ledger")
     classified = spark.read.parquet(f"{out}/classified_ledger")
     write_table(V.top_anomalies(classified), f"{out}/top_anomalies")
-    publish_table(V.signals(classified), "variance_signals", shared_path(spark, "tables", "variance_signals"))
+    publish_table(V.signals(classified), "variance_signals", dataset_path(spark, data_dir, "tables", "variance_signals"))
 
     revenue = D.monthly_revenue(D.deals_current(src["deal_records"]))
     unified = C.unified_view(revenue, src["region_ops"], C.monthly_costs(current))

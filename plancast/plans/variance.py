@@ -13,7 +13,7 @@ from plancast.operators import ledger as L
 from plancast.operators import variance as V
 from plancast.sources.readers import read_source
 from plancast.sources.sinks import publish_table
-from plancast.sources.storage import shared_path
+from plancast.sources.storage import dataset_path
 
 
 def current_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,15 +101,17 @@ def sigma_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.sigma_thresholds(classified_ledger(spark, data_dir))
 
 
-def publish_signals(spark: SparkSession, classified: DataFrame, table: str = "variance_signals") -> None:
-    """Replace the published signal table with the signal lines of ``classified``."""
-    publish_table(V.signals(classified), table, shared_path(spark, "tables", table))
+def ledger_variance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling three-month net variance, lines and signals per unit, department and cost type."""
+    return V.variance_trend(classified_ledger(spark, data_dir))
 
 
 def signal_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the signal lines, then rank department/cost-type hotspots with SQL over them."""
-    publish_signals(spark, classified_ledger(spark, data_dir))
-    return V.signal_hotspots(spark, "variance_signals")
+    table = "variance_signals"
+    publish_table(V.signals(classified_ledger(spark, data_dir)), table, dataset_path(spark, data_dir, "tables", table))
+    # A few rows per unit, kept apart from the table that the next publish replaces.
+    return V.signal_hotspots(spark, table).checkpoint()
 
 
 def ledger_variance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,8 @@ grouping exists. A merge:
    lookup reads only the key and partition columns;
 3. reads only the touched partitions (the semi-join on ``_part`` prunes the
    others), keeps the latest version per key across stored and incoming rows,
-   checkpoints the result into the session's shared checkpoint folder (so the
-   write no longer depends on the files it replaces), and overwrites exactly
-   the touched partitions (dynamic partition overwrite). Dynamic overwrite
+   writes the result to a pending folder beside the table, and overwrites
+   exactly the touched partitions from there (dynamic partition overwrite). Dynamic overwrite
    replaces only partitions that appear in the output, so a touched partition
    left without rows (its last key moved to another month) gets one
    placeholder row marked ``_empty``; readers skip those rows.
@@ -22,6 +21,10 @@ grouping exists. A merge:
 "Keep the latest version" is commutative and idempotent, so slices may arrive
 in any order, a slice may be applied twice, and a stopped run can be started
 again.
+
+An overwrite deletes old files before new ones are in place. If a run stops in
+between, the complete pending folder still holds the new rows, and the next
+merge or read repeats the overwrite first.
 """
 
 from __future__ import annotations
@@ -30,15 +33,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PART = "_part"
+# Beside each table: the rows of its last replacement, and the mark that they are in place.
+PENDING = "-pending"
+APPLIED = "_APPLIED"
 # Marks a placeholder row that keeps a touched partition present in the output.
 EMPTY = "_empty"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True once ``path`` holds committed data: a data file or a partition folder."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file(spark, path)
     if not fs.exists(hpath):
         return False
     for status in fs.listStatus(hpath):
@@ -48,9 +52,38 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def bucket_of(key: list[str], buckets: int = 64) -> Column:
-    """A stable hash bucket of the key, for tables with no natural partition."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+def _file(spark: SparkSession, path: str):
+    """Hadoop file system and path object of ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def finish_pending(spark: SparkSession, path: str) -> None:
+    """Put the pending rows of the table at ``path`` in place, unless that is done.
+
+    Without a complete pending folder the table is as its last merge left it.
+    """
+    pending = f"{path}{PENDING}"
+    fs, complete = _file(spark, f"{pending}/_SUCCESS")
+    _, applied = _file(spark, f"{pending}/{APPLIED}")
+    if not fs.exists(complete) or fs.exists(applied):
+        return
+    writer = spark.read.parquet(pending).write.mode("overwrite")
+    if PART in spark.read.parquet(pending).columns:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(PART)
+    writer.parquet(path)
+    fs.create(applied).close()
+
+
+def replace_rows(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Replace the table at ``path``, or the partitions that ``rows`` names, so that a stop loses nothing.
+
+    ``rows`` may read the table itself: they are complete in the pending folder
+    before the table changes.
+    """
+    rows.write.mode("overwrite").parquet(f"{path}{PENDING}")
+    finish_pending(spark, path)
 
 
 def month_part(month: str) -> Column:
@@ -79,6 +112,7 @@ def merge_latest(
     ``partition_follows_key`` when it depends only on the key columns, so no
     stored version of a key can sit in another partition.
     """
+    finish_pending(spark, path)
     incoming = keep_latest(updates, key, order).withColumn(PART, partition).withColumn(EMPTY, F.lit(False))
     if table_exists(spark, path):
         stored = spark.read.parquet(path)
@@ -102,17 +136,10 @@ def merge_latest(
         merged = merged.unionByName(placeholders)
     else:
         merged = incoming
-    # Materialize in the shared checkpoint folder: the overwrite below must not
-    # read the files it replaces, and a lost executor recomputes from here.
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PART)
-        .parquet(path)
-    )
+    replace_rows(spark, merged, path)
 
 
 def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """The merged table without placeholders, partition and helper columns."""
+    finish_pending(spark, path)
     return spark.read.parquet(path).filter(~F.col(EMPTY)).select(*columns)

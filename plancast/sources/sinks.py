@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 # Timestamps keep microseconds in text exports so they read back unchanged.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Outer spaces stay, and quotes are doubled, so backslashes mean themselves.
+CSV_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+_EMPTY_TEXT = "\u0001"
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> int:
     """Write a Parquet table at ``path`` (replacing it by default); return the number of rows written."""
@@ -31,29 +35,29 @@ def export_csv(df: DataFrame, path: str, columns: list[str] | None = None, mode:
     (
         out.observe(obs, F.count(F.lit(1)).alias("rows"))
         .write.mode(mode)
-        .option("header", True)
-        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+        .options(header=True, timestampFormat=CSV_TIMESTAMP_FORMAT, **CSV_TEXT)
         .csv(path)
     )
     return int(obs.get["rows"])
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a folder written by :func:`export_csv` back under ``schema``."""
-    return (
-        spark.read.option("header", True)
-        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-        .schema(schema)
-        .csv(path)
+    """Read a folder written by :func:`export_csv` back under ``schema``, text unchanged."""
+    # The reader would turn an empty text into null; it gets a stand-in instead.
+    options = {"header": True, "timestampFormat": CSV_TIMESTAMP_FORMAT, "multiLine": True, "emptyValue": _EMPTY_TEXT, **CSV_TEXT}
+    rows = spark.read.options(**options).schema(schema).csv(path)
+    return rows.select(
+        *[F.when(F.col(f.name) != _EMPTY_TEXT, F.col(f.name)).when(F.col(f.name).isNotNull(), "").alias(f.name) if f.dataType.typeName() == "string" else F.col(f.name) for f in rows.schema]
     )
 
 
-def publish_table(df: DataFrame, name: str, path: str) -> None:
-    """Replace the catalog table ``name`` with ``df``, stored at ``path``."""
-    df.write.mode("overwrite").option("path", path).saveAsTable(name)
+def publish_table(df: DataFrame, name: str, path: str) -> int:
+    """Replace the catalog table ``name`` with ``df``, stored at ``path``; return its number of rows."""
+    obs = Observation()
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("path", path).saveAsTable(name)
+    return int(obs.get["rows"])
 
 
-def publish_tables(tables: dict[str, DataFrame], root: str) -> None:
-    """Replace each catalog table ``name`` with its DataFrame, stored at ``root/name``."""
-    for name, df in tables.items():
-        publish_table(df, name, f"{root.rstrip('/')}/{name}")
+def publish_tables(tables: dict[str, DataFrame], root: str) -> dict[str, int]:
+    """Replace each catalog table ``name`` with its DataFrame, stored at ``root/name``; return their row counts."""
+    return {name: publish_table(df, name, f"{root.rstrip('/')}/{name}") for name, df in tables.items()}

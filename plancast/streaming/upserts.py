@@ -21,7 +21,7 @@ from plancast.functions.columns import nan_safe
 from plancast.operators import deals as D
 from plancast.operators import ledger as L
 from plancast.plans.merges import apply_deal_slice, apply_ledger_slice, deal_rows
-from plancast.sources.merge import EMPTY, PART, month_part, read_table, table_exists
+from plancast.sources.merge import EMPTY, PART, finish_pending, month_part, read_table, replace_rows, table_exists
 from plancast.sources.readers import source_path
 from plancast.sources.schemas import INVOICE_WEEKS, SOURCES
 from plancast.sources.storage import dataset_path
@@ -134,6 +134,8 @@ def apply_revenue_batch(session: SparkSession, batch: DataFrame, batch_id: int,
     """Merge a batch of extracts and recompute the monthly totals of the groups it changes."""
     deals_table = f"{base}/deals"
     totals_table = f"{base}/totals"
+    finish_pending(session, deals_table)
+    finish_pending(session, totals_table)
     affected = affected_groups(session, batch, deals_table, f"{base}/affected", batch_id)
     apply_deal_slice(session, batch, deals_table)
     # The deals table is partitioned by close month: joining on the partition
@@ -143,7 +145,7 @@ def apply_revenue_batch(session: SparkSession, batch: DataFrame, batch_id: int,
     if table_exists(session, totals_table):
         kept = session.read.parquet(totals_table).join(affected.drop(PART), GROUP, "left_anti")
         fresh = kept.unionByName(fresh)
-    fresh.checkpoint(eager=True).write.mode("overwrite").parquet(totals_table)
+    replace_rows(session, fresh, totals_table)
 
 
 def monthly_revenue_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
@@ -164,4 +166,5 @@ def monthly_revenue_stream(spark: SparkSession, data_dir: str, trigger: dict | N
             apply_revenue_batch(batch.sparkSession, batch, batch_id, base)
 
     _run(stream_source(spark, data_dir, "deal_records").writeStream.foreachBatch(apply), f"{base}/_checkpoint", trigger)
+    finish_pending(spark, f"{base}/totals")
     return spark.read.parquet(f"{base}/totals")
