@@ -1,9 +1,8 @@
 """Delete blocks of lines that a document shares with an earlier one.
 
-Line hashes that few documents share tell which documents overlap. Each later
-document is aligned with the earliest holders of its shared lines by patience
-diff, and the aligned common blocks are deleted from the later document. A
-document meets the first holder of a line, never every holder, so a line that
+Hashes of long lines tell which documents overlap. Each later document is
+aligned with the earliest holders of its shared lines by patience diff, and the
+aligned common blocks are deleted from the later document. A document meets the first holder of a line, never every holder, so a line that
 a third of the corpus repeats gives one pair per document.
 """
 
@@ -19,8 +18,6 @@ from pyspark.sql import functions as F
 
 # Lines and blocks with fewer characters are no evidence of copying.
 MIN_CHARS = 40
-# A line in at most this many documents is rare.
-RARE = 50
 
 
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -110,11 +107,9 @@ def shared_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     evidence = hashed.select("id", F.explode(F.arrays_zip("codes", "sizes")).alias("line")).filter(F.col("line.sizes") >= MIN_CHARS)
     evidence = evidence.select("id", F.col("line.codes").alias("code"))
     # Counts and minima combine before the shuffle, so no line is a hot key here.
-    holders = evidence.groupBy("code").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n")).filter("first < last")
-    met = evidence.join(holders.select("code", "first", "n"), "code").filter("id > first")
-    # A pair found through rare lines covers the common lines of the same two documents;
-    # common lines that no rare one covers keep the pair with their own first holder.
-    pairs = met.groupBy("id", "first").agg((F.min("n") <= RARE).alias("rare"))
+    holders = evidence.groupBy("code").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+    # Frequent lines count like rare ones: each adds at most one pair per document.
+    pairs = evidence.join(holders.select("code", "first"), "code").filter("id > first").select("id", "first").distinct()
     earlier = hashed.dropDuplicates(["id"]).select(F.col("id").alias("first"), F.col("codes").alias("earlier"))
     aligned = (
         pairs.join(earlier, "first")
