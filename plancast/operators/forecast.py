@@ -64,33 +64,26 @@ def future_features(tail: DataFrame, horizon: int = HORIZON, growth: float = GRO
     return rows.select(*FUTURE_COLUMNS)
 
 
-def forecast_intervals(
-    future: DataFrame, stats: DataFrame, models: DataFrame, sigma: DataFrame, z: float = Z_BAND
-) -> DataFrame:
+def forecast_intervals(future: DataFrame, stats: DataFrame, models: DataFrame, z: float = Z_BAND) -> DataFrame:
     """Revenue and cost forecasts with ±``z`` sigma bands and the forecast margin.
 
-    ``sigma`` holds one row per series and target. Models are not refitted on
-    the holdout.
+    Models are not refitted on the holdout.
     """
-    std = M.standardize(future, stats)
-    rev = M.predict(std, models, "gross_revenue").select(*SERIES, "step", "week_start", F.col("prediction").alias("rev_forecast"))
-    cost = M.predict(std, models, "total_cost").select(*SERIES, "step", F.col("prediction").alias("cost_forecast"))
-    sig = sigma.groupBy(*SERIES).agg(
-        F.max(F.when(F.col("target") == "gross_revenue", F.col("sigma"))).alias("_rs"),
-        F.max(F.when(F.col("target") == "total_cost", F.col("sigma"))).alias("_cs"),
-    )
-    out = rev.join(cost, [*SERIES, "step"]).join(sig, SERIES, "left")
-    return out.select(
+    revenue, cost = M.TARGETS
+    spread = models.select(*SERIES, *[(z * F.col(M.sigma(t))).alias(M.sigma(t)) for t in M.TARGETS])
+    scored = M.predict(M.standardize(future, stats), models).join(spread, SERIES)
+    r, c, rs, cs = map(F.col, (M.fitted(revenue), M.fitted(cost), M.sigma(revenue), M.sigma(cost)))
+    return scored.select(
         *SERIES,
         "step",
         "week_start",
-        "rev_forecast",
-        (F.col("rev_forecast") - F.lit(z) * F.col("_rs")).alias("rev_lower"),
-        (F.col("rev_forecast") + F.lit(z) * F.col("_rs")).alias("rev_upper"),
-        "cost_forecast",
-        (F.col("cost_forecast") - F.lit(z) * F.col("_cs")).alias("cost_lower"),
-        (F.col("cost_forecast") + F.lit(z) * F.col("_cs")).alias("cost_upper"),
-        (F.col("rev_forecast") - F.col("cost_forecast")).alias("margin_forecast"),
+        r.alias("rev_forecast"),
+        (r - rs).alias("rev_lower"),
+        (r + rs).alias("rev_upper"),
+        c.alias("cost_forecast"),
+        (c - cs).alias("cost_lower"),
+        (c + cs).alias("cost_upper"),
+        (r - c).alias("margin_forecast"),
     )
 
 
@@ -124,14 +117,14 @@ def actual_vs_fitted(scored_revenue: DataFrame) -> DataFrame:
     """Actual, fitted and residual revenue in thousands with the series' shared axis range.
 
     ``scored_revenue`` holds every feature row of modelled series with the
-    revenue model's ``prediction``.
+    revenue model's fitted values.
     """
     w = Window.partitionBy(*SERIES)
     rows = scored_revenue.select(
         *SERIES,
         "week_start",
         (F.col("gross_revenue") / 1000.0).alias("actual_k"),
-        (F.col("prediction") / 1000.0).alias("fitted_k"),
+        (F.col(M.fitted("gross_revenue")) / 1000.0).alias("fitted_k"),
     ).withColumn("residual_k", F.col("actual_k") - F.col("fitted_k"))
     return rows.withColumns(
         {
@@ -171,7 +164,7 @@ def timeline(split_scored: DataFrame, forecast: DataFrame) -> DataFrame:
     """Weekly timeline per modelled series: actuals, 13-week mean, holdout fit and forecast bands (thousands).
 
     ``split_scored`` holds the feature rows of modelled series with
-    ``is_test`` and the revenue ``prediction``.
+    ``is_test`` and the fitted revenue.
     """
     w = Window.partitionBy(*SERIES).orderBy("week_start")
     first_test = F.col("is_test") & F.coalesce(~F.lag("is_test").over(w), F.lit(True))
@@ -180,7 +173,7 @@ def timeline(split_scored: DataFrame, forecast: DataFrame) -> DataFrame:
         "week_start",
         (F.col("gross_revenue") / 1000.0).alias("actual_k"),
         (F.col("revenue_ma13") / 1000.0).alias("ma13_k"),
-        F.when(F.col("is_test"), F.col("prediction") / 1000.0).alias("test_fitted_k"),
+        F.when(F.col("is_test"), F.col(M.fitted("gross_revenue")) / 1000.0).alias("test_fitted_k"),
         F.lit(None).cast("double").alias("forecast_k"),
         F.lit(None).cast("double").alias("lower_k"),
         F.lit(None).cast("double").alias("upper_k"),

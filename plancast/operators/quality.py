@@ -1,9 +1,7 @@
 """Source audits: profiles, the five quality checks and load latency.
 
 Audits only report; nothing here filters or stops a run. Each audit is one
-grouped aggregate per source (partial aggregation on the map side), and the
-duplicate check hashes rows first so that only rows whose hashes collide are
-compared in full.
+grouped aggregate per source (partial aggregation on the map side).
 """
 
 from __future__ import annotations
@@ -48,40 +46,30 @@ def source_profile(sources: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _non_negative_ok(df: DataFrame, column: str) -> Column:
-    """Every value present and >= 0; a table without the column passes."""
-    if column not in df.columns:
-        return F.lit(True)
-    bad = _missing(df, column) | (F.col(column) < 0)
-    return F.count_if(bad) == 0
-
-
-def duplicate_rows(df: DataFrame) -> DataFrame:
-    """Rows that occur more than once (all columns equal, nulls equal, NaN as null).
+def scorecard(source: str, df: DataFrame) -> DataFrame:
+    """The five audit results for one source, how many passed and OK/REVIEW.
 
-    Rows are first reduced to two independent 64-bit hashes; only rows whose
-    hash pair repeats are compared in full, so the full-width shuffle covers
-    candidate duplicates only.
+    Rows are equal when all columns are (nulls equal, NaN as null); 128 hashed
+    bits stand for a row, so one scan and one shuffle of digests answer every
+    check, and copies combine before the shuffle.
     """
     clean = nan_safe(df)
-    cols = clean.columns
-    hashed = clean.withColumns({"_h1": F.xxhash64(*cols), "_h2": F.hash(*cols)})
-    repeated = hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-    candidates = hashed.join(repeated.select("_h1", "_h2"), ["_h1", "_h2"], "left_semi")
-    return candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
-
-
-def scorecard(source: str, df: DataFrame) -> DataFrame:
-    """The five audit results for one source, how many passed and OK/REVIEW."""
-    any_missing = reduce(lambda a, b: a | b, [_missing(df, c) for c in df.columns])
-    checks = df.agg(
-        (F.count_if(any_missing) == 0).alias("null_completeness"),
-        _non_negative_ok(df, "budget").alias("no_negatives_budget"),
-        _non_negative_ok(df, "actual").alias("no_negatives_actual"),
+    # The hash function skips nulls, so their places are hashed as well.
+    gaps = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in clean.columns])
+    digest = [F.xxhash64(F.lit(seed), gaps, *clean.columns).alias(f"_h{seed}") for seed in (1, 2)]
+    negative = {c: F.col(c).isNull() | (F.col(c) < 0) if c in clean.columns else F.lit(False) for c in ("budget", "actual")}
+    distinct = (
+        clean.select(*digest, gaps.contains("1").alias("gap"), *[bad.alias(c) for c, bad in negative.items()])
+        .groupBy("_h1", "_h2", "gap", "budget", "actual")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    row = distinct.agg(
+        (F.count_if("gap") == 0).alias("null_completeness"),
+        (F.count_if("budget") == 0).alias("no_negatives_budget"),
+        (F.count_if("actual") == 0).alias("no_negatives_actual"),
+        (F.count_if(F.col("copies") > 1) == 0).alias("no_duplicate_keys"),
         (F.count(F.lit(1)) > 0).alias("schema_conformance"),
     )
-    dups = duplicate_rows(df).agg((F.count(F.lit(1)) == 0).alias("no_duplicate_keys"))
-    row = _one_row_join(checks, dups)
     passed = reduce(lambda a, b: a + b, [F.col(c).cast("int") for c in CHECKS])
     return row.select(
         F.lit(source).alias("source"),
@@ -91,11 +79,6 @@ def scorecard(source: str, df: DataFrame) -> DataFrame:
     )
 
 
-def _one_row_join(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Join two single-row aggregates side by side on a constant key."""
-    return a.withColumn("_k", F.lit(1)).join(b.withColumn("_k", F.lit(1)), "_k").drop("_k")
-
-
 def quality_scorecard(sources: dict[str, DataFrame]) -> DataFrame:
     """The five audits for each named source, one row per source."""
     return reduce(DataFrame.unionByName, [scorecard(name, df) for name, df in sources.items()])

@@ -5,11 +5,11 @@
   scale 1 for a constant feature. Plain grouped aggregates.
 * Fit: minimum-norm least squares on training-centred standardized features,
   singular values below 1e-10 of the largest treated as zero, intercept
-  recovered from the training means. The SVD runs in ``applyInPandas``, one
-  call per series (or per series and backtest fold). A series is bounded by
+  recovered from the training means. One call of ``applyInPandas`` per series
+  solves both targets (and, in a backtest, all folds). A series is bounded by
   the fixed calendar span (at most a few hundred weeks x 12 features), so a
   group is always small; Spark shuffles and spreads the series.
-* Prediction, residuals and accuracy measures are Spark column expressions.
+* Prediction and accuracy measures are Spark column expressions.
 
 The features include the current week's revenue means and invoice count, so
 holdout accuracy is *not* an out-of-sample error.
@@ -17,9 +17,11 @@ holdout accuracy is *not* an out-of-sample error.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plancast.functions.columns import safe_div
@@ -35,8 +37,19 @@ def _z(feature: str) -> str:
     return f"z_{feature}"
 
 
-def _c(feature: str) -> str:
-    return f"c_{feature}"
+def fitted(target: str) -> str:
+    """Column that holds a target's fitted values."""
+    return f"{target}_fit"
+
+
+def terms(target: str) -> str:
+    """Column of a model row that holds a target's intercept and coefficients."""
+    return f"{target}_terms"
+
+
+def sigma(target: str) -> str:
+    """Column of a model row that holds the sample deviation of a target's training residuals."""
+    return f"{target}_sigma"
 
 
 def scaler_stats(feats: DataFrame, features=FEATURES) -> DataFrame:
@@ -82,106 +95,88 @@ def standardize(rows: DataFrame, stats: DataFrame, features=FEATURES) -> DataFra
     return joined.withColumns(z).drop(*drop)
 
 
-def _solve_group(features, targets, rcond):
-    """Build the per-group solver. It captures only column names and numbers, so it
-    pickles by value and executors need nothing beyond NumPy and pandas."""
-    zcols = [_z(f) for f in features]
-    ccols = [_c(f) for f in features]
-    targets = list(targets)
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        keys = [c for c in pdf.columns if c not in zcols and c not in targets and c != "is_train"]
-        train = pdf[pdf["is_train"]]
-        n = len(train)
-        if n == 0:
-            return pd.DataFrame(columns=[*keys, "target", "n_train", "intercept", *ccols])
-        z = train[zcols].to_numpy(dtype=float)
-        zbar = z.mean(axis=0)
-        zc = z - zbar
-        out = []
-        for target in targets:
-            y = train[target].to_numpy(dtype=float)
-            ybar = y.mean()
-            b = np.linalg.lstsq(zc, y - ybar, rcond=rcond)[0]
-            row = {c: pdf[c].iloc[0] for c in keys}
-            row.update(target=target, n_train=n, intercept=float(ybar - b @ zbar))
-            row.update({c: float(v) for c, v in zip(ccols, b)})
-            out.append(row)
-        return pd.DataFrame(out)
+def _least_squares(rcond: float):
+    """A solver that pickles by value, so executors need nothing beyond NumPy and pandas."""
 
-    return solve
-
-
-def fit(
-    standardized: DataFrame,
-    group: list[str] | None = None,
-    features=FEATURES,
-    targets=TARGETS,
-    rcond: float = RCOND,
-) -> DataFrame:
-    """Fit one model per group and target on the rows with ``is_train``.
-
-    Returns one wide row per group and target: ``intercept``, ``c_<feature>``
-    coefficients (on standardized features) and ``n_train``.
-    """
-    group = group or SERIES
-    cols = [*group, "is_train", *[_z(f) for f in features], *targets]
-    schema = ", ".join(
-        [
-            *[f"{f.name} {f.dataType.simpleString()}" for f in standardized.select(*group).schema.fields],
-            "target string",
-            "n_train long",
-            "intercept double",
-            *[f"{_c(f)} double" for f in features],
-        ]
-    )
-    return standardized.select(*cols).groupBy(*group).applyInPandas(_solve_group(features, targets, rcond), schema)
+    def solve(z: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Intercepts (first row) and coefficients of every column of ``y``."""
+        b = np.linalg.lstsq(z - z.mean(axis=0), y - y.mean(axis=0), rcond=rcond)[0]
+        return np.vstack([y.mean(axis=0) - z.mean(axis=0) @ b, b])
 
+    return solve
 
-def model_terms(models: DataFrame, features=FEATURES, group: list[str] | None = None) -> DataFrame:
-    """Long form: one row per group, target and term ('intercept' or a feature) with its coefficient."""
-    group = group or SERIES
-    terms = F.array(
-        F.struct(F.lit("intercept").alias("term"), F.col("intercept").alias("coefficient")),
-        *[F.struct(F.lit(f).alias("term"), F.col(_c(f)).alias("coefficient")) for f in features],
-    )
-    return models.select(*group, "target", F.inline(terms), "n_train")
 
+def _key_fields(df: DataFrame) -> list[str]:
+    return [f"{f.name} {f.dataType.simpleString()}" for f in df.select(*SERIES).schema.fields]
 
-def prediction(features=FEATURES) -> Column:
-    """Intercept plus coefficients times standardized features (needs model and z columns)."""
-    expr = F.col("intercept")
-    for f in features:
-        expr = expr + F.col(_c(f)) * F.col(_z(f))
-    return expr
-
-
-def predict(standardized: DataFrame, models: DataFrame, target: str, group=None, features=FEATURES) -> DataFrame:
-    """Add ``prediction`` of the ``target`` model (rows of groups without a model are dropped)."""
-    group = group or SERIES
-    m = models.filter(F.col("target") == target).drop("target", "n_train")
-    joined = standardized.join(m, group, "inner")
-    return joined.withColumn("prediction", prediction(features)).drop("intercept", *[_c(f) for f in features])
-
-
-def accuracy(scored: DataFrame, actual: str, group: list[str]) -> DataFrame:
-    """MAE, RMSE, R^2 (about the rows' own mean) and MAPE (skipping zero actuals) per group."""
-    e = F.col(actual) - F.col("prediction")
-    agg = scored.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.avg(F.abs(e)).alias("mae"),
-        F.sqrt(F.avg(e * e)).alias("rmse"),
-        F.sum(e * e).alias("_sse"),
-        (F.var_pop(F.col(actual)) * F.count(F.col(actual))).alias("_sst"),
-        (F.lit(100.0) * F.avg(F.abs(safe_div(e, F.col(actual))))).alias("mape"),
-    )
-    r2 = F.when(F.col("_sst") > 0, F.lit(1.0) - F.col("_sse") / F.col("_sst"))
-    return agg.withColumn("r2", r2).drop("_sse", "_sst")
 
+def fit(standardized: DataFrame, features=FEATURES, targets=TARGETS, rcond: float = RCOND) -> DataFrame:
+    """Fit every target of each series on its rows with ``is_train``.
 
-def residual_sigma(scored_train: DataFrame, actual: str, group: list[str]) -> DataFrame:
-    """Sample deviation of training residuals per group; null below two rows."""
-    return scored_train.groupBy(*group).agg(F.stddev_samp(F.col(actual) - F.col("prediction")).alias("sigma"))
+    Returns one row per series: ``n_train`` and, for each target, the array
+    ``<target>_terms`` (intercept, then coefficients of the standardized
+    features) and ``<target>_sigma``, the sample deviation of the training
+    residuals (null below two rows). Series without training rows get no model.
+    """
+    zcols, targets, solve = [_z(f) for f in features], list(targets), _least_squares(rcond)
+    fields = [*_key_fields(standardized), "n_train long"]
+    for t in targets:
+        fields += [f"{terms(t)} array<double>", f"{sigma(t)} double"]
+    names = [f.split(" ")[0] for f in fields]
+
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        z, y = rows[zcols].to_numpy(dtype=float), rows[targets].to_numpy(dtype=float)
+        b = solve(z, y)
+        spread = (y - b[0] - z @ b[1:]).std(axis=0, ddof=1) if len(y) > 1 else [None] * len(targets)
+        return pd.DataFrame([[*key, len(y), *(v for k in range(len(targets)) for v in (b[:, k], spread[k]))]], columns=names)
+
+    train = standardized.filter("is_train").select(*SERIES, *zcols, *targets)
+    return train.groupBy(*SERIES).applyInPandas(run, ", ".join(fields))
+
+
+def model_terms(models: DataFrame, features=FEATURES, targets=TARGETS) -> DataFrame:
+    """Long form: one row per series, target and term ('intercept' or a feature) with its coefficient."""
+    cells = [
+        F.struct(F.lit(t).alias("target"), F.lit(name).alias("term"), F.col(terms(t))[k].alias("coefficient"))
+        for t in targets
+        for k, name in enumerate(["intercept", *features])
+    ]
+    return models.select(*SERIES, F.inline(F.array(*cells)), "n_train")
+
+
+def residual_sigma(models: DataFrame, targets=TARGETS) -> DataFrame:
+    """Sample deviation of the training residuals, one row per series and target."""
+    cells = [F.struct(F.lit(t).alias("target"), F.col(sigma(t)).alias("sigma")) for t in targets]
+    return models.select(*SERIES, F.inline(F.array(*cells)))
+
+
+def predict(standardized: DataFrame, models: DataFrame, features=FEATURES, targets=TARGETS) -> DataFrame:
+    """Add ``<target>_fit`` for every target; rows of series without a model are dropped."""
+    joined = standardized.join(models.select(*SERIES, *[terms(t) for t in targets]), SERIES)
+    out = {}
+    for t in targets:
+        b = F.col(terms(t))
+        out[fitted(t)] = reduce(lambda total, k: total + b[k + 1] * F.col(_z(features[k])), range(len(features)), b[0])
+    return joined.withColumns(out).drop(*[terms(t) for t in targets])
+
+
+def accuracy(scored: DataFrame, group: list[str], targets=TARGETS) -> DataFrame:
+    """MAE, RMSE, R^2 (about the rows' own mean) and MAPE (skipping zero actuals) per group and target."""
+    cells = []
+    for t in targets:
+        e = F.col(t) - F.col(fitted(t))
+        spread = F.var_pop(t) * F.count(t)
+        cells.append(
+            F.struct(
+                F.lit(t).alias("target"),
+                F.count(F.lit(1)).alias("n_test"),
+                F.avg(F.abs(e)).alias("mae"),
+                F.sqrt(F.avg(e * e)).alias("rmse"),
+                F.when(spread > 0, 1.0 - F.sum(e * e) / spread).alias("r2"),
+                (100.0 * F.avg(F.abs(safe_div(e, F.col(t))))).alias("mape"),
+            )
+        )
+    return scored.groupBy(*group).agg(F.array(*cells).alias("_cells")).select(*group, F.inline("_cells"))
 
 
 def with_split(feats: DataFrame, holdout: int = HOLDOUT, min_rows: int = MIN_FEATURE_ROWS) -> DataFrame:
@@ -193,29 +188,38 @@ def with_split(feats: DataFrame, holdout: int = HOLDOUT, min_rows: int = MIN_FEA
     return out.filter(F.col("n_rows") >= min_rows)
 
 
-def backtest_folds(feats: DataFrame, folds: int = 5, min_rows: int = MIN_FEATURE_ROWS) -> DataFrame:
-    """Expanding-window folds: each row is repeated for the folds it trains or tests in.
+def backtest(
+    standardized: DataFrame, folds: int = 5, min_rows: int = MIN_FEATURE_ROWS, features=FEATURES, targets=TARGETS, rcond: float = RCOND
+) -> DataFrame:
+    """Fitted values of expanding-window folds: every tested row with its ``fold`` and ``n_train``.
 
     With n rows and t = n // (folds + 1), fold k tests rows [s, s + t) with
-    s = n - (folds + 1 - k) * t and trains on every row before s.
+    s = n - (folds + 1 - k) * t and trains on every row before s. Each series
+    is read once, whatever the number of folds; series with fewer than
+    ``min_rows`` rows, or with t = 0, have none.
     """
-    w = Window.partitionBy(*SERIES).orderBy("week_start")
-    w_all = Window.partitionBy(*SERIES)
-    ranked = feats.withColumns({"_r": F.row_number().over(w) - 1, "_n": F.count(F.lit(1)).over(w_all)})
-    ranked = ranked.filter((F.col("_n") >= min_rows) & (F.floor(F.col("_n") / (folds + 1)) > 0))
-    t = F.floor(F.col("_n") / (folds + 1)).cast("int")
-    fold_ids = F.sequence(F.lit(1), F.lit(folds))
-    expanded = ranked.withColumn("fold", F.explode(fold_ids))
-    start = F.col("_n") - (F.lit(folds + 1) - F.col("fold")) * t
-    tagged = expanded.withColumns(
-        {"is_train": F.col("_r") < start, "is_test": (F.col("_r") >= start) & (F.col("_r") < start + t)}
-    )
-    return tagged.filter(F.col("is_train") | F.col("is_test")).drop("_r", "_n")
+    zcols, targets, solve = [_z(f) for f in features], list(targets), _least_squares(rcond)
+    fields = [*_key_fields(standardized), "fold int", "n_train long", *[f"{t} double" for t in targets], *[f"{fitted(t)} double" for t in targets]]
+    names = [f.split(" ")[0] for f in fields]
+
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("week_start")
+        z, y = rows[zcols].to_numpy(dtype=float), rows[targets].to_numpy(dtype=float)
+        size = len(y) // (folds + 1) if len(y) >= min_rows else 0
+        out = []
+        for fold in range(1, folds + 1) if size else ():
+            start = len(y) - (folds + 1 - fold) * size
+            b = solve(z[:start], y[:start])
+            test = slice(start, start + size)
+            out += [[*key, fold, start, *actual, *fit] for actual, fit in zip(y[test], b[0] + z[test] @ b[1:])]
+        return pd.DataFrame(out, columns=names)
+
+    return standardized.select(*SERIES, "week_start", *zcols, *targets).groupBy(*SERIES).applyInPandas(run, ", ".join(fields))
 
 
 def importance(models: DataFrame, target: str = "gross_revenue", features=FEATURES) -> DataFrame:
     """Absolute standardized coefficients per series, ranked ascending, flagged above the median."""
-    long = model_terms(models.filter(F.col("target") == target), features).filter(F.col("term") != "intercept")
+    long = model_terms(models, features, [target]).filter(F.col("term") != "intercept")
     long = long.select(*SERIES, F.col("term").alias("feature"), F.abs("coefficient").alias("importance"))
     w_rank = Window.partitionBy(*SERIES).orderBy(F.col("importance"), F.col("feature"))
     w_all = Window.partitionBy(*SERIES)

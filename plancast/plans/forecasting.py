@@ -42,35 +42,27 @@ class Modelling:
         if not self.durable:
             self.feats = self.feats.checkpoint(eager=True)
         self.stats = M.scaler_stats(self.feats)
-        self.split = M.with_split(self.feats)
-        self.standardized = M.standardize(self.split, self.stats)
+        self.standardized = M.standardize(M.with_split(self.feats), self.stats)
         self.models = M.fit(self.standardized).checkpoint(eager=True)
 
-    def scored(self, target: str) -> DataFrame:
-        return M.predict(self.standardized, self.models, target)
+    def scored(self) -> DataFrame:
+        """Feature rows of modelled series with the fitted values of both targets."""
+        return M.predict(self.standardized, self.models)
 
     def sigma(self) -> DataFrame:
-        parts = [
-            M.residual_sigma(self.scored(t).filter(F.col("is_train")), t, SERIES).withColumn("target", F.lit(t))
-            for t in M.TARGETS
-        ]
-        return parts[0].unionByName(parts[1]).select(*SERIES, "target", "sigma")
+        return M.residual_sigma(self.models)
 
     def metrics(self) -> DataFrame:
-        parts = [
-            M.accuracy(self.scored(t).filter(F.col("is_test")), t, SERIES).withColumn("target", F.lit(t))
-            for t in M.TARGETS
-        ]
-        return parts[0].unionByName(parts[1]).select(*SERIES, "target", "n_test", "mae", "rmse", "r2", "mape")
+        return M.accuracy(self.scored().filter(F.col("is_test")), SERIES)
 
     def future(self) -> DataFrame:
         return FC.future_features(I.series_tail(self.feats))
 
     def forecast(self) -> DataFrame:
-        return FC.forecast_intervals(self.future(), self.stats, self.models, self.sigma())
+        return FC.forecast_intervals(self.future(), self.stats, self.models)
 
     def fitted(self) -> DataFrame:
-        return FC.actual_vs_fitted(self.scored("gross_revenue"))
+        return FC.actual_vs_fitted(self.scored())
 
 
 def modelling(spark: SparkSession, data_dir: str) -> Modelling:
@@ -202,24 +194,16 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """One weekly timeline per series: actuals, 13-week mean, holdout fit and forecast bands."""
     m = modelling(spark, data_dir)
-    return FC.timeline(m.scored("gross_revenue"), m.forecast())
+    return FC.timeline(m.scored(), m.forecast())
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Expanding-window backtest: per series, target and fold, errors on the fold's test rows."""
     feats = feature_rows(spark, data_dir).checkpoint(eager=True)
-    stats = M.scaler_stats(feats)
-    tagged = M.standardize(M.backtest_folds(feats, folds), stats)
-    group = [*SERIES, "fold"]
-    models = M.fit(tagged, group=group).checkpoint(eager=True)
-    parts = []
-    for t in M.TARGETS:
-        scored = M.predict(tagged.filter(F.col("is_test")), models, t, group=group)
-        acc = M.accuracy(scored, t, group).withColumn("target", F.lit(t))
-        n_train = models.filter(F.col("target") == t).select(*group, "n_train")
-        parts.append(acc.join(n_train, group))
-    out = parts[0].unionByName(parts[1])
-    return out.select(*SERIES, "target", F.col("fold").cast("int"), "n_train", "n_test", "mae", "rmse", "mape")
+    tested = M.backtest(M.standardize(feats, M.scaler_stats(feats)), folds)
+    return M.accuracy(tested, [*SERIES, "fold", "n_train"]).select(
+        *SERIES, "target", "fold", "n_train", "n_test", "mae", "rmse", "mape"
+    )
 
 
 FORECAST_EXPORT_COLUMNS = [

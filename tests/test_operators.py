@@ -186,8 +186,8 @@ def test_tier_counts_list_empty_tiers(spark):
 
 
 def test_accuracy_measures(spark):
-    df = spark.createDataFrame([(1, y, p) for y, p in [(10.0, 12.0), (20.0, 18.0), (30.0, 33.0), (40.0, 39.0)]], "g int, y double, prediction double")
-    r = M.accuracy(df, "y", ["g"]).collect()[0]
+    df = spark.createDataFrame([(1, y, p) for y, p in [(10.0, 12.0), (20.0, 18.0), (30.0, 33.0), (40.0, 39.0)]], "g int, y double, y_fit double")
+    r = M.accuracy(df, ["g"], ["y"]).collect()[0]
     assert r.mae == pytest.approx(2.0)
     assert r.rmse == pytest.approx(2.12132, abs=1e-5)
     assert r.r2 == pytest.approx(0.964)
@@ -200,8 +200,8 @@ def test_least_squares_recovers_an_exact_linear_target(spark):
     stats = M.scaler_stats(feats)
     std = M.standardize(M.with_split(feats), stats)
     models = M.fit(std)
-    scored = M.predict(std, models, "gross_revenue").collect()
-    assert scored and all(math.isclose(r.prediction, r.gross_revenue, rel_tol=1e-8) for r in scored)
+    scored = M.predict(std, models).collect()
+    assert scored and all(math.isclose(r.gross_revenue_fit, r.gross_revenue, rel_tol=1e-8) for r in scored)
 
 
 def test_future_features_follow_fixed_rules(spark):
