@@ -93,9 +93,11 @@ def deal_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_deal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write failing deal extracts with their reasons to the quarantine table and return it."""
+    """Split deal extracts into a quarantine table (failing rows with their reasons, returned) and a valid table."""
     path = dataset_path(spark, data_dir, "quarantine", "deal_records")
-    write_table(D.quarantine(read_source(spark, data_dir, "deal_records")), path)
+    deals = read_source(spark, data_dir, "deal_records")
+    write_table(D.valid_rows(deals), dataset_path(spark, data_dir, "valid", "deal_records"))
+    write_table(D.quarantine(deals), path)
     return spark.read.parquet(path)
 
 
@@ -105,9 +107,11 @@ def valid_deal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write ledger rows with missing or negative amounts to the quarantine table and return it."""
+    """Split ledger rows into a quarantine table (missing or negative amounts, returned) and a valid table."""
     path = dataset_path(spark, data_dir, "quarantine", "ledger_lines")
-    write_table(L.quarantine(read_source(spark, data_dir, "ledger_lines")), path)
+    ledger = read_source(spark, data_dir, "ledger_lines")
+    write_table(L.valid_rows(ledger), dataset_path(spark, data_dir, "valid", "ledger_lines"))
+    write_table(L.quarantine(ledger), path)
     return spark.read.parquet(path)
 
 

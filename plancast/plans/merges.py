@@ -14,10 +14,17 @@ from pyspark.sql import functions as F
 
 from plancast.operators import deals as D
 from plancast.operators import ledger as L
-from plancast.sources.merge import merge_latest, month_part, read_table
+from plancast.sources.merge import bucket_part, merge_latest, month_part, read_table
 from plancast.sources.readers import read_source
 from plancast.sources.storage import dataset_path
 
+# Session setting: hash buckets of each close month in current-deals tables. It must not change once a table exists.
+DEAL_BUCKETS = "spark.plancast.dealBuckets"
+
+
+def deal_buckets(spark: SparkSession) -> int:
+    """Hash buckets of each close month; 8 unless the session says otherwise."""
+    return int(spark.conf.get(DEAL_BUCKETS, "8"))
 
 
 def deal_order() -> list:
@@ -38,13 +45,12 @@ def deal_rows(raw: DataFrame) -> DataFrame:
 def apply_deal_slice(spark: SparkSession, raw: DataFrame, path: str) -> None:
     """Merge a slice of raw deal extracts into the current-deals table at ``path``.
 
-    The table is partitioned by close month, so a slice rewrites only the
-    months its deals close in (a re-extract that moves a deal to another month
-    also rewrites the month it leaves).
+    The table is partitioned by close month and a hash bucket of the deal id,
+    so a late deal rewrites one bucket of its month (and, if its new version
+    closes in another month, one bucket of the month it leaves).
     """
-    merge_latest(
-        spark, deal_rows(raw), path, ["deal_id"], deal_order(), month_part("month"), partition_follows_key=False
-    )
+    part = bucket_part("month", "deal_id", deal_buckets(spark))
+    merge_latest(spark, deal_rows(raw), path, ["deal_id"], deal_order(), part, partition_follows_key=False)
 
 
 def ledger_rows(raw: DataFrame) -> DataFrame:

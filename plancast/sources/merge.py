@@ -1,11 +1,11 @@
 """Keep-latest merge of updates into a persistent Parquet table keyed by business key.
 
 The table is partitioned by a column ``_part`` that the caller chooses: the
-month a row belongs to for planning tables (so a daily load rewrites only the
-few months it touches), or a stable hash bucket of the key when no better
-grouping exists. A merge:
+month a row belongs to (so a daily load rewrites only the few months it
+touches), split further by hash buckets of the key where months are large, so
+a late row rewrites one bucket of its month. A merge:
 
-1. keeps the latest update per key;
+1. keeps the latest update per key and checkpoints it, so a slice is read once;
 2. finds the partitions it touches: those of the incoming rows and, when a
    key's partition can change between versions (a deal whose close month
    moved), the partitions where the stored versions of those keys live. The
@@ -82,6 +82,9 @@ def replace_rows(spark: SparkSession, rows: DataFrame, path: str) -> None:
     ``rows`` may read the table itself: they are complete in the pending folder
     before the table changes.
     """
+    if PART in rows.columns:
+        # Few files for each partition; adaptive execution splits a large one.
+        rows = rows.hint("rebalance", PART)
     rows.write.mode("overwrite").parquet(f"{path}{PENDING}")
     finish_pending(spark, path)
 
@@ -91,6 +94,17 @@ def month_part(month: str) -> Column:
     return F.coalesce((F.year(month) * 100 + F.month(month)).cast("int"), F.lit(0))
 
 
+def bucket_parts(month: str, buckets: int) -> Column:
+    """All partition values that :func:`bucket_part` gives to rows of a month."""
+    first = month_part(month) * buckets
+    return F.sequence(first, first + (buckets - 1))
+
+
+def bucket_part(month: str, key: str, buckets: int) -> Column:
+    """Partition value of a row by its month and a hash bucket of its key."""
+    return month_part(month) * buckets + F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
 def keep_latest(rows: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
     """One row per key: the first by ``order`` (put the winning direction in the columns)."""
     w = Window.partitionBy(*key).orderBy(*order)
@@ -113,7 +127,7 @@ def merge_latest(
     stored version of a key can sit in another partition.
     """
     finish_pending(spark, path)
-    incoming = keep_latest(updates, key, order).withColumn(PART, partition).withColumn(EMPTY, F.lit(False))
+    incoming = keep_latest(updates, key, order).withColumn(PART, partition).withColumn(EMPTY, F.lit(False)).checkpoint()
     if table_exists(spark, path):
         stored = spark.read.parquet(path)
         touched = incoming.select(PART)

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from plancast.functions.columns import nan_safe
 from plancast.operators import deals as D
 from plancast.operators import ledger as L
-from plancast.plans.merges import apply_deal_slice, apply_ledger_slice, deal_rows
-from plancast.sources.merge import EMPTY, PART, finish_pending, month_part, read_table, replace_rows, table_exists
+from plancast.plans.merges import apply_deal_slice, apply_ledger_slice, deal_buckets, deal_rows
+from plancast.sources.merge import EMPTY, PART, bucket_parts, finish_pending, read_table, replace_rows, table_exists
 from plancast.sources.readers import source_path
 from plancast.sources.schemas import INVOICE_WEEKS, SOURCES
 from plancast.sources.storage import dataset_path
@@ -127,7 +127,7 @@ def affected_groups(session: SparkSession, batch: DataFrame, deals_table: str, l
     if not committed(session, record):
         groups.write.mode("overwrite").parquet(record)
     recorded = session.read.parquet(record)
-    return recorded.unionByName(groups).distinct().withColumn(PART, month_part("month")).checkpoint(eager=True)
+    return recorded.unionByName(groups).distinct().checkpoint(eager=True)
 
 
 def apply_revenue_batch(session: SparkSession, batch: DataFrame, batch_id: int, base: str) -> None:
@@ -138,12 +138,12 @@ def apply_revenue_batch(session: SparkSession, batch: DataFrame, batch_id: int,
     finish_pending(session, totals_table)
     affected = affected_groups(session, batch, deals_table, f"{base}/affected", batch_id)
     apply_deal_slice(session, batch, deals_table)
-    # The deals table is partitioned by close month: joining on the partition
-    # column lets Spark read only the affected months.
-    current = session.read.parquet(deals_table).filter(~F.col(EMPTY)).join(affected, [*GROUP, PART], "left_semi")
+    # Joining on the partition column lets Spark read only the affected months.
+    parts = affected.withColumn(PART, F.explode(bucket_parts("month", deal_buckets(session))))
+    current = session.read.parquet(deals_table).filter(~F.col(EMPTY)).join(parts, [*GROUP, PART], "left_semi")
     fresh = D.monthly_revenue(current)
     if table_exists(session, totals_table):
-        kept = session.read.parquet(totals_table).join(affected.drop(PART), GROUP, "left_anti")
+        kept = session.read.parquet(totals_table).join(affected, GROUP, "left_anti")
         fresh = kept.unionByName(fresh)
     replace_rows(session, fresh, totals_table)
 

@@ -23,6 +23,7 @@ def spark():
         master="local[4]",
         conf={
             "spark.sql.shuffle.partitions": "4",
+            "spark.plancast.dealBuckets": "2",
             "spark.checkpoint.dir": f"{scratch}/shared",
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
             "spark.ui.showConsoleProgress": "false",
