@@ -10,6 +10,7 @@ never suppressed.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -59,12 +60,20 @@ def detect(joined: bytes, rules: list[Rule]) -> list[tuple[str, int, int, int, b
         if present[rule.keyword]:
             found += [(rule, m.start(), m.end()) for m in rule.pattern.finditer(joined)]
     kept: list[tuple[Rule, int, int]] = []
+    # Widest spans so far, none inside another, so their starts and ends both rise.
+    starts: list[int] = []
+    ends: list[int] = []
     for rule, start, end in sorted(found, key=lambda f: (-f[0].priority, f[1] - f[2], f[1], f[0].label)):
-        if rule.phrase or not any(s <= start and end <= e and not r.phrase for r, s, e in kept):
-            kept.append((rule, start, end))
-    out = []
+        if not rule.phrase:
+            at = bisect_right(starts, start)
+            if at and ends[at - 1] >= end:
+                continue
+            inside = slice(bisect_left(starts, start), bisect_right(ends, end))
+            starts[inside], ends[inside] = [start], [end]
+        kept.append((rule, start, end))
+    out, first, at = [], 0, 0
     for rule, start, end in sorted(kept, key=lambda k: (k[1], k[2], k[0].label)):
-        first = joined.count(b" ", 0, start)
+        first, at = first + joined.count(b" ", at, start), start
         out.append((rule.label, first, first + 1 + joined.count(b" ", start, end), rule.priority, rule.phrase))
     return out
 

@@ -131,3 +131,14 @@ def test_repeated_rows_are_copies(docs):
     twice = near_duplicates.near_duplicates(docs.unionByName(docs))
     once = near_duplicates.near_duplicates(docs)
     assert sorted(twice.collect()) == sorted(once.collect() * 2)
+
+
+def test_spans_inside_equal_or_higher_rules_are_suppressed():
+    rule = lambda priority, label, pattern: license_scan.Rule(priority, label, pattern.split()[0].encode(), license_scan._whole_words(pattern), False)
+    rules = [rule(1, "low", "b c"), rule(2, "wide", "a b c d"), rule(3, "high", "c d"), rule(1, "edge", "d e")]
+    found = license_scan.detect(b"a b c d e b c", rules)
+    assert [(label, start, end) for label, start, end, _, _ in found] == [("wide", 0, 4), ("high", 2, 4), ("edge", 3, 5), ("low", 5, 7)]
+    # Many detections in one text, as in a list of bundled licenses.
+    many = license_scan.detect(b" ".join([b"a b c d e"] * 20_000), rules)
+    assert [d[:3] for d in many[-3:]] == [("wide", 99_995, 99_999), ("high", 99_997, 99_999), ("edge", 99_998, 100_000)]
+    assert len(many) == 60_000
