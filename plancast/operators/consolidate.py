@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plancast.functions.calendar import month_label
-from plancast.functions.columns import norm_text, safe_div
+from plancast.functions.columns import month_start, norm_text, safe_div
 
 OPS_MEASURES = [
     "invoice_count",
@@ -160,3 +160,49 @@ def year_to_date(unified: DataFrame) -> DataFrame:
         "prior_ytd_revenue",
         change("ytd_revenue", "prior_ytd_revenue").alias("growth_pct"),
     )
+
+
+def source_reconciliation(revenue: DataFrame, invoices: DataFrame, ops: DataFrame) -> DataFrame:
+    """Won revenue against invoiced revenue, and reported against counted invoices, by unit, month and region.
+
+    A week counts whole in the month it starts in. A side that reports nothing
+    is null, and so are the gaps to it; ``billed_weeks`` shows how many weeks
+    of revenue the billed side rests on.
+    """
+    key = ["entity_id", "month", "region"]
+    weeks = invoices.dropDuplicates(["entity_id", "region", "week_start"])
+    sides = (
+        revenue.select(*key, F.col("actual_revenue").alias("crm_revenue"))
+        .unionByName(
+            weeks.select(
+                "entity_id",
+                month_start("week_start").alias("month"),
+                norm_text("region").alias("region"),
+                F.col("gross_revenue").alias("billed_revenue"),
+                F.col("invoice_count").alias("billed_invoices"),
+            ),
+            allowMissingColumns=True,
+        )
+        .unionByName(
+            ops.dropDuplicates(key).select(
+                "entity_id", month_start("month").alias("month"), norm_text("region").alias("region"), F.col("invoice_count").alias("ops_invoices")
+            ),
+            allowMissingColumns=True,
+        )
+    )
+    sums = sides.groupBy(*key).agg(
+        *[F.sum(c).alias(c) for c in ("crm_revenue", "billed_revenue", "ops_invoices", "billed_invoices")],
+        F.count("billed_revenue").alias("billed_weeks"),
+    )
+    gap = F.col("crm_revenue") - F.col("billed_revenue")
+    return sums.select(
+        *key,
+        "crm_revenue",
+        "billed_revenue",
+        "billed_weeks",
+        gap.alias("revenue_gap"),
+        safe_div(100.0 * gap, F.col("billed_revenue")).alias("revenue_gap_pct"),
+        "ops_invoices",
+        "billed_invoices",
+        (F.col("ops_invoices") - F.col("billed_invoices")).alias("invoice_gap"),
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plancast.functions.columns import month_start, norm_text
+from plancast.functions.columns import month_start, norm_text, round_half_up
 
 WON_STAGE = "closed won"
 LOST_STAGE = "closed lost"
@@ -75,21 +75,61 @@ def won_deals(current: DataFrame) -> DataFrame:
     return current.filter(F.col("is_won"))
 
 
+def revenue_deals(current: DataFrame) -> DataFrame:
+    """Won deals that count as monthly revenue: those with a month and a region."""
+    return won_deals(current).filter(
+        F.col("month").isNotNull() & F.col("region").isNotNull() & (F.col("region") != "")
+    )
+
+
 def monthly_revenue(current: DataFrame) -> DataFrame:
     """Won-deal revenue, budgeted revenue and deal count by unit, close month and region.
 
     Budget counts won deals only; deals with no month or a blank region are left out.
     """
-    won = won_deals(current).filter(
-        F.col("month").isNotNull() & F.col("region").isNotNull() & (F.col("region") != "")
-    )
-    return won.groupBy("entity_id", "month", "region").agg(
+    return revenue_deals(current).groupBy("entity_id", "month", "region").agg(
         F.coalesce(F.sum("actual_revenue"), F.lit(0.0)).alias("actual_revenue"),
         F.coalesce(F.sum("budget_target"), F.lit(0.0)).alias("budget_revenue"),
         F.count(F.lit(1)).alias("deal_count"),
     )
 
 
+def revenue_bridge(current: DataFrame) -> DataFrame:
+    """Change of each month's won revenue against the year before, split into volume, mix and price.
+
+    Volume is the change in deal count at the earlier mean price; mix is what
+    the later categories would bring at earlier prices beyond that; price is
+    the rest. A category without earlier deals is priced at the earlier mean.
+    Months without deals a year earlier are left out.
+    """
+    known = revenue_deals(current).filter(F.col("actual_revenue").isNotNull())
+    sums = known.groupBy("entity_id", "month", "category").agg(F.count(F.lit(1)).alias("n"), F.sum("actual_revenue").alias("v"))
+    # Every month's sums count once as the later and once as the earlier side.
+    none, nothing = F.lit(0).cast("long"), F.lit(0.0)
+    side = lambda *values: F.struct(*[v.alias(c) for v, c in zip(values, ("month", "n0", "v0", "n1", "v1"))])
+    n, v = F.col("n"), F.col("v")
+    sides = F.array(side(F.col("month"), none, nothing, n, v), side(F.add_months("month", 12), n, v, none, nothing))
+    pairs = sums.select("entity_id", "category", F.inline(sides)).groupBy("entity_id", "month", "category")
+    pairs = pairs.agg(*[F.sum(c).alias(c) for c in ("n0", "v0", "n1", "v1")])
+    priced = F.when(F.col("n0") > 0, F.col("n1") * F.col("v0") / F.col("n0"))
+    total = pairs.groupBy("entity_id", "month").agg(
+        *[F.sum(c).alias(c) for c in ("n0", "v0", "n1", "v1")],
+        F.coalesce(F.sum(priced), F.lit(0.0)).alias("priced"),
+        F.sum(F.when(F.col("n0") == 0, F.col("n1")).otherwise(0)).alias("new"),
+    )
+    mean = F.col("v0") / F.col("n0")
+    at_earlier_prices = F.col("priced") + F.col("new") * mean
+    return total.filter("n0 > 0 and n1 > 0").select(
+        "entity_id",
+        "month",
+        round_half_up("v0").alias("prior_revenue"),
+        round_half_up("v1").alias("revenue"),
+        round_half_up((F.col("n1") - F.col("n0")) * mean).alias("volume_effect"),
+        round_half_up(at_earlier_prices - F.col("n1") * mean).alias("mix_effect"),
+        round_half_up(F.col("v1") - at_earlier_prices).alias("price_effect"),
+    )
+
+
 def failed_checks() -> Column:
     """Names of the validation checks an extract fails, in a fixed order."""
     stage = norm_text("stage")

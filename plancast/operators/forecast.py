@@ -222,3 +222,41 @@ def forecast_report_rows(forecast: DataFrame) -> DataFrame:
         F.concat(F.lit("("), percent, F.lit("% margin)")).alias("margin_pct_text"),
     )
     return weeks.unionByName(totals)
+
+
+def as_of_origins(weeks: DataFrame, origins: int = 13, spacing: int = 4) -> DataFrame:
+    """Copies of every series as it stood at past dates, each a series of its own.
+
+    Origin k lies ``spacing`` * k weeks before a series' last week. ``region``
+    becomes a label of region and origin (see :func:`split_origin`), so the
+    forecasting operators treat each copy as one more short series.
+    """
+    last = weeks.groupBy(*SERIES).agg(F.max("week_start").alias("_last"))
+    days = F.explode(F.sequence(F.lit(7 * spacing), F.lit(7 * spacing * origins), F.lit(7 * spacing)))
+    copies = weeks.join(last, SERIES).withColumn("_days", days).withColumn("_origin", F.date_sub("_last", F.col("_days")))
+    seen = copies.filter(F.col("week_start") <= F.col("_origin"))
+    return seen.withColumn("region", F.concat(F.col("_origin").cast("string"), F.lit(" "), F.col("region"))).drop("_last", "_days", "_origin")
+
+
+def split_origin(rows: DataFrame) -> DataFrame:
+    """Turn the labels of :func:`as_of_origins` back into ``region`` and ``origin_week``."""
+    return rows.withColumns({"origin_week": F.substring_index("region", " ", 1).cast("date"), "region": F.expr("substr(region, instr(region, ' ') + 1)")})
+
+
+def replay_errors(forecast: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Revenue forecasts of past origins beside the revenue that came in."""
+    actual = weeks.select(*SERIES, "week_start", F.col("gross_revenue").alias("actual"))
+    joined = split_origin(forecast).join(actual, [*SERIES, "week_start"], "left")
+    known = F.col("actual").isNotNull() & F.col("rev_lower").isNotNull() & F.col("rev_upper").isNotNull()
+    return joined.select(
+        *SERIES,
+        "origin_week",
+        "step",
+        "week_start",
+        "rev_forecast",
+        "rev_lower",
+        "rev_upper",
+        "actual",
+        (F.col("rev_forecast") - F.col("actual")).alias("error"),
+        F.when(known, F.col("actual").between(F.col("rev_lower"), F.col("rev_upper"))).alias("in_band"),
+    )

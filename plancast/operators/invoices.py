@@ -243,7 +243,12 @@ def features(invoices: DataFrame) -> DataFrame:
     Rows with a null in any output column (warm-up weeks, gaps that cannot be
     filled) are dropped at the end.
     """
-    grid = week_grid(fill_measures(by_series(distinct_weeks(invoices))))
+    return week_features(distinct_weeks(invoices))
+
+
+def week_features(weeks: DataFrame) -> DataFrame:
+    """:func:`features` of series whose weeks are distinct already."""
+    grid = week_grid(fill_measures(by_series(weeks)))
     filled = fill_gaps(grid)
     cal = filled.withColumns(calendar_columns(F.col("week_start")))
     cal = cal.withColumns(cyclical_columns(F.col("week_num")))

@@ -97,6 +97,20 @@ def latest_load(ledger: DataFrame) -> DataFrame:
     )
 
 
+def first_and_latest(ledger: DataFrame) -> DataFrame:
+    """Each line's earliest and latest load, as the structs ``first`` and ``latest``.
+
+    Both are found in one pass; of loads at the same time, the raw names that
+    sort first win, as in :func:`latest_load`.
+    """
+    names = [F.col("raw_department"), F.col("raw_cost_type")]
+    load = F.struct("gl_account", "budget", "actual", "variance", "variance_pct", "loaded_at")
+    return normalize_names(ledger).groupBy(*LINE_KEY).agg(
+        F.min_by(load, F.struct("loaded_at", *names)).alias("first"),
+        F.min_by(load, F.struct(-F.unix_micros("loaded_at"), *names)).alias("latest"),
+    )
+
+
 def ledger_current(ledger: DataFrame) -> DataFrame:
     """Current version of each ledger line with normalized names and filled variances."""
     return fill_variances(latest_load(ledger)).select(*CURRENT_COLUMNS)

@@ -320,3 +320,54 @@ def variance_trend(classified: DataFrame) -> DataFrame:
         F.count(F.lit(1)).over(w).alias("lines_3m"),
         F.count_if("is_signal").over(w).alias("signals_3m"),
     )
+
+
+def signal_revisions(first: DataFrame, latest: DataFrame) -> DataFrame:
+    """Lines that are a signal in either of two classifications of the same lines, with what became of them.
+
+    ``status`` is 'confirmed' for a signal in both, 'cleared' for one only in
+    ``first`` and 'raised' for one only in ``latest``.
+    """
+    shown = ["variance", "variance_pct", "impact_tier", "is_signal"]
+    before = first.select(*LINE, F.struct(*shown).alias("then"))
+    both = latest.select(*LINE, F.struct(*shown).alias("now")).join(before, LINE)
+    was, now = F.col("then.is_signal"), F.col("now.is_signal")
+    return both.filter(was | now).select(
+        *LINE,
+        F.col("then.variance").alias("first_variance"),
+        F.col("then.variance_pct").alias("first_variance_pct"),
+        F.col("then.impact_tier").alias("first_tier"),
+        "now.variance",
+        "now.variance_pct",
+        "now.impact_tier",
+        F.when(was & now, "confirmed").when(was, "cleared").otherwise("raised").alias("status"),
+    )
+
+
+def regression_signals(classified: DataFrame, z: float = Z_THRESHOLD, min_lines: int = 3, cent: float = 0.005) -> DataFrame:
+    """Flag lines whose actual departs from the least-squares line of actual on budget in their group.
+
+    A group is a unit, department and cost type, which has one line per month,
+    so its windows are small and share one shuffle. Lines without an actual or
+    with a null or zero budget are not fitted; groups with fewer than
+    ``min_lines`` others have no fit. Equal budgets give a slope of 0.
+    """
+    group = Window.partitionBy(*GROUP)
+    usable = F.col("actual").isNotNull() & (F.col("budget") != 0)
+    x, y = F.when(usable, F.col("budget")), F.when(usable, F.col("actual"))
+    slope = F.when(F.min(x).over(group) < F.max(x).over(group), F.covar_pop(x, y).over(group) / F.var_pop(x).over(group)).otherwise(0.0)
+    fitted = classified.withColumns({"_n": F.count(x).over(group), "_slope": slope, "_x": F.avg(x).over(group), "_y": F.avg(y).over(group)})
+    expected = F.when(usable & (F.col("_n") >= min_lines), F.col("_y") + F.col("_slope") * (F.col("budget") - F.col("_x")))
+    fitted = fitted.withColumn("expected_actual", expected).withColumn("residual", F.col("actual") - F.col("expected_actual"))
+    spread = F.when(F.col("_n") >= min_lines, F.sqrt(F.sum(F.col("residual") ** 2).over(group) / (F.col("_n") - 2)))
+    size = F.abs("residual")
+    return fitted.withColumn("residual_sigma", spread).select(
+        *LINE,
+        "budget",
+        "actual",
+        "expected_actual",
+        "residual",
+        "residual_sigma",
+        F.coalesce((size > z * F.col("residual_sigma")) & (size > cent), F.lit(False)).alias("regression_flag"),
+        "is_signal",
+    )

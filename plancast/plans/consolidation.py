@@ -82,6 +82,18 @@ def year_to_date_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.year_to_date(unified_monthly_view(spark, data_dir))
 
 
+def revenue_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps between won and invoiced revenue, and between reported and counted invoices."""
+    return C.source_reconciliation(
+        monthly_revenue(spark, data_dir), read_source(spark, data_dir, "invoice_weeks"), read_source(spark, data_dir, "region_ops")
+    )
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's won revenue against the year before, explained by deal volume, category mix and price."""
+    return D.revenue_bridge(current_deals(spark, data_dir))
+
+
 def deal_stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Won and lost deal counts and values per unit, month and category."""
     return D.stage_funnel(current_deals(spark, data_dir))
@@ -167,6 +179,38 @@ WHERE is_won AND month IS NOT NULL AND region IS NOT NULL AND region <> ''
 GROUP BY entity_id, month, region
 """
 
+# Won revenue beside invoiced revenue and invoice counts, by unit, month and region.
+REVENUE_SOURCE_RECONCILIATION_SQL = f"""
+WITH rev AS ({MONTHLY_REVENUE_SQL}),
+weeks AS (
+  SELECT DISTINCT ON (entity_id, region, week_start) entity_id, region, week_start, invoice_count,
+         CASE WHEN isnan(gross_revenue) THEN NULL ELSE gross_revenue END AS gross_revenue
+  FROM invoice_weeks
+),
+billed AS (
+  SELECT entity_id, CAST(date_trunc('month', week_start) AS DATE) AS month, lower(trim(region)) AS region,
+         sum(gross_revenue) AS billed_revenue, count(gross_revenue) AS billed_weeks,
+         CAST(sum(invoice_count) AS BIGINT) AS billed_invoices
+  FROM weeks GROUP BY ALL
+),
+ops AS (
+  SELECT entity_id, month, lower(trim(region)) AS region, CAST(sum(invoice_count) AS BIGINT) AS ops_invoices
+  FROM (SELECT DISTINCT ON (entity_id, month, region) * FROM region_ops) GROUP BY ALL
+),
+keys AS (
+  SELECT entity_id, month, region FROM rev UNION SELECT entity_id, month, region FROM billed
+  UNION SELECT entity_id, month, region FROM ops
+)
+SELECT entity_id, month, region, actual_revenue AS crm_revenue, billed_revenue,
+       coalesce(billed_weeks, 0) AS billed_weeks, actual_revenue - billed_revenue AS revenue_gap,
+       CASE WHEN billed_revenue <> 0 THEN 100 * (actual_revenue - billed_revenue) / billed_revenue END AS revenue_gap_pct,
+       ops_invoices, billed_invoices, ops_invoices - billed_invoices AS invoice_gap
+FROM keys
+LEFT JOIN rev USING (entity_id, month, region)
+LEFT JOIN billed USING (entity_id, month, region)
+LEFT JOIN ops USING (entity_id, month, region)
+"""
+
 # Current ledger totals by unit and month.
 MONTHLY_COSTS_SQL = """
 WITH cur AS ({ledger})

@@ -11,6 +11,7 @@ from plancast.functions.calendar import quarter_label
 from plancast.operators import forecast as FC
 from plancast.operators import invoices as I
 from plancast.operators import regression as M
+from plancast.operators import seasonal as S
 from plancast.sources.readers import read_source
 from plancast.sources.sinks import write_table
 from plancast.sources.storage import dataset_path
@@ -206,6 +207,17 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str, folds: int = 5)
     )
 
 
+def forecast_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecasting job rerun at 13 past dates, each on earlier weeks only, beside what came in."""
+    weeks = I.distinct_weeks(invoices(spark, data_dir)).checkpoint()
+    return FC.replay_errors(Modelling(I.week_features(FC.as_of_origins(weeks))).forecast(), weeks)
+
+
+def seasonal_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal autoregressive forecasts of weekly revenue and cost for the next four weeks."""
+    return S.seasonal_forecast(S.weekly_targets(invoices(spark, data_dir)))
+
+
 FORECAST_EXPORT_COLUMNS = [
     "entity_id",
     "region",

@@ -106,6 +106,18 @@ def ledger_variance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.variance_trend(classified_ledger(spark, data_dir))
 
 
+def signal_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which signals were confirmed, cleared or raised since the ledger lines were first loaded."""
+    loads = L.first_and_latest(read_source(spark, data_dir, "ledger_lines")).checkpoint()
+    first, latest = (V.classify(L.fill_variances(loads.select(*L.LINE_KEY, f"{version}.*"))) for version in ("first", "latest"))
+    return V.signal_revisions(first, latest)
+
+
+def regression_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose actual cost departs from what their group's budgets predict, next to the signal flag."""
+    return V.regression_signals(classified_ledger(spark, data_dir))
+
+
 def signal_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the signal lines, then rank department/cost-type hotspots with SQL over them."""
     table = "variance_signals"
@@ -216,6 +228,17 @@ SELECT entity_id, month, department, cost_type, gl_account, budget, actual, vari
 FROM flagged
 """
 
+# The classification of all lines as first loaded, next to the current one.
+SIGNAL_REVISIONS_SQL = f"""
+WITH now AS ({CLASSIFY_LEDGER_SQL}),
+before AS ({CLASSIFY_LEDGER_SQL.replace("loaded_at DESC", "loaded_at")})
+SELECT entity_id, month, department, cost_type, b.variance AS first_variance, b.variance_pct AS first_variance_pct,
+       b.impact_tier AS first_tier, n.variance, n.variance_pct, n.impact_tier,
+       CASE WHEN b.is_signal AND n.is_signal THEN 'confirmed' WHEN b.is_signal THEN 'cleared' ELSE 'raised' END AS status
+FROM now n JOIN before b USING (entity_id, month, department, cost_type)
+WHERE b.is_signal OR n.is_signal
+"""
+
 # The ten largest signal variances per unit.
 TOP_ANOMALIES_SQL = f"""
 WITH cls AS ({CLASSIFY_LEDGER_SQL}),

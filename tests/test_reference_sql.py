@@ -21,6 +21,8 @@ CASES = {
     "sigma_thresholds": (variance.sigma_thresholds, variance.SIGMA_THRESHOLDS_SQL, ["entity_id"]),
     "deals_current": (consolidation.deals_current, consolidation.DEALS_CURRENT_SQL, ["deal_id"]),
     "monthly_revenue": (consolidation.monthly_revenue, consolidation.MONTHLY_REVENUE_SQL, ["entity_id", "month", "region"]),
+    "revenue_source_reconciliation": (consolidation.revenue_source_reconciliation, consolidation.REVENUE_SOURCE_RECONCILIATION_SQL, ["entity_id", "month", "region"]),
+    "signal_revisions": (variance.signal_revisions, variance.SIGNAL_REVISIONS_SQL, ["entity_id", "month", "department", "cost_type"]),
     "monthly_costs": (consolidation.monthly_costs, consolidation.MONTHLY_COSTS_SQL, ["entity_id", "month"]),
     "revenue_ops_join": (consolidation.revenue_ops_join, consolidation.REVENUE_OPS_JOIN_SQL, ["entity_id", "month", "region"]),
     "unified_monthly_view": (consolidation.unified_monthly_view, consolidation.UNIFIED_MONTHLY_VIEW_SQL, ["entity_id", "month"]),
