@@ -24,17 +24,20 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without blocks copied from earlier ones; copies with nothing left go."""
-    cut = line_dedup.dedup_lines(docs.withColumns({"_text": F.col("text")}), text_col="_text")
-    left = F.col("_text").rlike("[^ \\t-\\r]") | (F.col("n_cut") == 0)
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")
+    cut = line_dedup.dedup_lines(docs.select("doc_id", "text", others))
     changed = F.col("n_cut") > 0
-    out = {"text": F.col("_text"), "n_chars": F.when(changed, F.length("_text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)}
-    return cut.filter(F.coalesce(left, F.lit(True))).select(*[out.get(c, F.col(c)).alias(c) for c in docs.columns])
+    kept = cut.filter(~changed | F.col("text").rlike("[^ \\t-\\r]"))
+    n_chars = F.when(changed, F.length("text")).otherwise(F.col("rest.n_chars")).cast(docs.schema["n_chars"].dataType)
+    out = {"text": F.col("text"), "n_chars": n_chars}
+    return kept.select(*[(out[c] if c in out else F.col("rest")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
+    """One document of each group of near duplicates: the one with the smallest id, once if its row repeats."""
     groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.filter("id = component").select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    kept = docs.join(groups.filter("id = component").select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    return kept.dropDuplicates(["doc_id"]).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

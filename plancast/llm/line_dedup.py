@@ -2,8 +2,9 @@
 
 Hashes of long lines tell which documents overlap. Each later document is
 aligned with the earliest holders of its shared lines by patience diff, and the
-aligned common blocks are deleted from the later document. A document meets the first holder of a line, never every holder, so a line that
-a third of the corpus repeats gives one pair per document.
+aligned common blocks are deleted from the later document. A document meets the
+first holder of a line, never every holder, so a line that a third of the corpus
+repeats gives one pair per document.
 """
 
 from __future__ import annotations
@@ -130,14 +131,14 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Every deleted line still stands in the earliest document that has it.
     ``n_lines`` and ``n_cut`` replace columns of those names.
     """
-    blocks = shared_blocks(docs, id_col, text_col).select(F.col("id").alias("_id"), F.col("cut").alias("_cut"))
-    lines = F.split(F.col(text_col), "\n", -1)
-    left = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("_cut", i)), "\n")
-    n_lines = F.coalesce(F.size(lines), F.lit(0)).cast("long")
-    return (
-        docs.join(blocks, docs[id_col] == blocks["_id"], "left")
-        .withColumn("n_lines", F.when(F.col(text_col).isNull(), 0).otherwise(n_lines).cast("long"))
-        .withColumn("n_cut", F.when(F.col("_cut").isNull(), 0).otherwise(F.size("_cut")).cast("long"))
-        .withColumn(text_col, F.when(F.col("_cut").isNull(), F.col(text_col)).otherwise(left))
-        .drop("_id", "_cut")
+    others = [c for c in docs.columns if c not in (text_col, "n_lines", "n_cut")]
+    # Other columns travel in a struct, so no name of theirs can clash.
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.struct(*others).alias("rest"))
+    lines = F.split("text", "\n", -1)
+    left = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("cut", i)), "\n")
+    text = F.when(F.col("cut").isNull(), F.col("text")).otherwise(left)
+    return rows.join(shared_blocks(docs, id_col, text_col), "id", "left").select(
+        *[(text if c == text_col else F.col("rest")[c]).alias(c) for c in docs.columns if c == text_col or c in others],
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
+        F.when(F.col("cut").isNull(), 0).otherwise(F.size("cut")).cast("long").alias("n_cut"),
     )
