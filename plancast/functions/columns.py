@@ -65,8 +65,3 @@ def month_start(c: Col) -> Column:
 def utc_date(ts: Col) -> Column:
     """Calendar date of a timestamp in UTC, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / F.lit(86_400_000_000)).cast("int"))
-
-
-def first_non_null(*cols: Col) -> Column:
-    """The first non-null value among the given columns."""
-    return F.coalesce(*[col(c) for c in cols])

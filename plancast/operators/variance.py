@@ -80,14 +80,6 @@ def impact_tier(abs_variance: Column, edges=TIER_EDGES, tiers=TIERS) -> Column:
     return expr.otherwise(F.lit(tiers[-1]))
 
 
-def tier_rank(tier: Column, tiers=TIERS) -> Column:
-    """Position of an impact tier in the order Low, Medium, High, Critical (1 to 4)."""
-    expr = F.when(F.lit(False), F.lit(None).cast("int"))
-    for i, name in enumerate(tiers, start=1):
-        expr = expr.when(tier == name, F.lit(i))
-    return expr
-
-
 def classify(
     current: DataFrame, z: float = Z_THRESHOLD, k: float = FENCE_K, unit=UNIT, by=tuple(GROUP)
 ) -> DataFrame:
