@@ -34,10 +34,9 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id, once if its row repeats."""
+    """One document of each group of near duplicates: the one with the smallest id, with all rows of that id."""
     groups = near_duplicates.near_duplicates(docs)
-    kept = docs.join(groups.filter("id = component").select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"]).select(*docs.columns)
+    return docs.join(groups.filter("id = component").select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

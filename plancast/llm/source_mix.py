@@ -98,16 +98,15 @@ def apply_mix(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col:
 
     Documents taken for whole epochs repeat unchanged; one that crosses a
     budget is cut after the last word that fits. Documents without words are
-    kept once, since they cost nothing. Rows that repeat an id are one document,
-    taken as often as all of them together.
+    kept once, since they cost nothing. Rows that repeat an id share equally what
+    is taken of them, in whole words.
     """
     others = [c for c in docs.columns if c != text_col]
     # Other columns travel in a struct, so no name of theirs can clash.
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct(*others).alias("rest"))
-    taken = mix.groupBy("id").agg(F.max("size").alias("size"), F.sum("taken").alias("taken"))
+    taken = mix.groupBy("id").agg(F.max("size").alias("size"), F.floor(F.avg("taken")).alias("taken"))
     copies = F.when(F.col("size") == 0, 1).otherwise(F.ceil(F.col("taken") / F.col("size"))).cast("int")
-    # The join leaves equal ids side by side, so dropping repeats needs no further shuffle.
-    out = rows.join(taken, "id").dropDuplicates(["id"]).withColumn("copies", copies).filter("copies > 0")
+    out = rows.join(taken, "id").withColumn("copies", copies).filter("copies > 0")
     out = out.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     rest = F.col("taken") - (F.col("copy") - 1) * F.col("size")
     text = F.when(rest >= F.col("size"), F.col("text")).otherwise(first_words(F.col("text"), rest))
