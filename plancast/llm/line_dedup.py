@@ -1,8 +1,9 @@
 """Delete blocks of lines that a document shares with an earlier one.
 
 Hashes of long lines tell which documents overlap. Each later document is
-aligned with the earliest holders of its shared lines by patience diff, and the
-aligned common blocks are deleted from the later document. A document meets the
+aligned with the earliest holders of its shared lines by patience diff, what
+moved or repeats is looked up exactly, and the common blocks are deleted from
+the later document. A document meets the
 first holder of a line, never every holder, so a line that a third of the corpus
 repeats gives one pair per document.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -64,29 +66,81 @@ def patience_align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(out)
 
 
+def shared_runs(earlier: list[int], later: list[int], sizes: list[int]) -> list[int]:
+    """Places in ``later`` inside any run of lines that ``earlier`` holds too, of at least ``MIN_CHARS`` characters.
+
+    A suffix automaton of ``earlier`` gives the longest such run up to each
+    place, in linear time however often lines repeat on either side.
+    """
+    held = set(later)
+    # One foreign line is enough to keep two stretches of shared lines apart.
+    earlier = [code for k, code in enumerate(earlier) if code in held or (k and earlier[k - 1] in held)]
+    steps: list[dict[int, int]] = [{}]
+    links, lengths, last = [-1], [0], 0
+    for code in earlier:
+        new, state = len(steps), last
+        steps.append({})
+        links.append(0)
+        lengths.append(lengths[last] + 1)
+        while state >= 0 and code not in steps[state]:
+            steps[state][code] = new
+            state = links[state]
+        if state >= 0:
+            target = steps[state][code]
+            if lengths[target] > lengths[state] + 1:
+                copy = len(steps)
+                steps.append(dict(steps[target]))
+                links.append(links[target])
+                lengths.append(lengths[state] + 1)
+                links[target] = copy
+                while state >= 0 and steps[state].get(code) == target:
+                    steps[state][code] = copy
+                    state = links[state]
+                target = copy
+            links[new] = target
+        last = new
+
+    total = [0, *accumulate(sizes)]
+    out: list[int] = []
+    state = run = done = 0
+    for j, code in enumerate(later):
+        while state and code not in steps[state]:
+            state = links[state]
+            run = lengths[state]
+        if code in steps[state]:
+            state, run = steps[state][code], run + 1
+        if total[j + 1] - total[j + 1 - run] >= MIN_CHARS:
+            out += range(max(done, j + 1 - run), j + 1)
+            done = j + 1
+    return out
+
+
 def common_blocks(earlier: list[int], later: list[int], sizes: list[int]) -> list[int]:
-    """Places in ``later`` of aligned common blocks of at least ``MIN_CHARS`` characters.
+    """Places in ``later`` of common blocks of at least ``MIN_CHARS`` characters.
 
-    What is left is aligned again until no such block remains, so blocks that
-    changed their order and repeats inside the later document are found too.
+    Alignment finds the blocks that kept their order. If it leaves lines that
+    ``earlier`` has too, they are looked up in all of it, so blocks that moved
+    or that repeat in either document are found as well. What is left is
+    compared again until no such block remains.
     """
     out: list[int] = []
-    rest = list(range(len(later)))
+    rest, known = list(range(len(later))), set(earlier)
     while True:
-        pairs = patience_align(earlier, [later[j] for j in rest])
+        codes = [later[j] for j in rest]
         blocks: list[list[int]] = []
         last = (-2, -2)
-        for i, j in pairs:
+        for i, j in patience_align(earlier, codes):
             if (i - 1, j - 1) != last:
                 blocks.append([])
-            blocks[-1].append(rest[j])
+            blocks[-1].append(j)
             last = (i, j)
-        found = [j for block in blocks if sum(sizes[j] for j in block) >= MIN_CHARS for j in block]
+        found = {j for block in blocks if sum(sizes[rest[j]] for j in block) >= MIN_CHARS for j in block}
+        if any(code in known and j not in found for j, code in enumerate(codes)):
+            found.update(shared_runs(earlier, codes, [sizes[j] for j in rest]))
         if not found:
             return sorted(out)
-        out += found
-        gone = set(found)
-        rest = [j for j in rest if j not in gone]
+        out += [rest[j] for j in found]
+        rest = [place for j, place in enumerate(rest) if j not in found]
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
