@@ -1,11 +1,11 @@
 """Delete blocks of lines that a document shares with an earlier one.
 
-Hashes of long lines tell which documents overlap. Each later document is
-aligned with the earliest holders of its shared lines by patience diff, what
-moved or repeats is looked up exactly, and the common blocks are deleted from
-the later document. A document meets the
-first holder of a line, never every holder, so a line that a third of the corpus
-repeats gives one pair per document.
+Hashes of short runs of lines, each just long enough to be evidence of copying,
+tell which documents overlap. Each later document is aligned with the earliest
+holders of its shared runs by patience diff, what moved or repeats is looked up
+exactly, and the common blocks are deleted from the later document. A document
+meets the first holder of a run, never every holder, so a line that a third of
+the corpus repeats gives one pair per document.
 """
 
 from __future__ import annotations
@@ -15,11 +15,14 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lines and blocks with fewer characters are no evidence of copying.
+from plancast.llm.text_arrays import SpanHasher
+
+# Blocks with fewer characters are no evidence of copying.
 MIN_CHARS = 40
 
 
@@ -143,6 +146,37 @@ def common_blocks(earlier: list[int], later: list[int], sizes: list[int]) -> lis
         rest = [place for j, place in enumerate(rest) if j not in found]
 
 
+def evidence_runs(sizes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the shortest runs of at least ``MIN_CHARS`` characters from and up to each line.
+
+    ``offsets`` are the first lines of the documents; no run crosses them. Any
+    block of that size is covered by such runs inside it, but for blank lines,
+    so two documents with a common block have all of its runs in common.
+    """
+    total = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    lines = np.flatnonzero(sizes)
+    doc = np.searchsorted(offsets, lines, side="right") - 1
+    ends = np.searchsorted(total, total[lines] + MIN_CHARS)
+    starts = np.searchsorted(total, total[lines + 1] - MIN_CHARS, side="right") - 1
+    on, back = ends <= offsets[doc + 1], starts >= offsets[doc]
+    runs = np.concatenate([lines[on] * len(total) + ends[on], starts[back] * len(total) + lines[back] + 1])
+    return np.divmod(np.unique(runs), len(total))
+
+
+def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (id, codes, sizes) -> (id, code) for each run of lines that is evidence."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1024):
+            part = batch.slice(at, 1024)
+            codes, sizes = part.column(1).flatten().to_numpy(), part.column(2).flatten().to_numpy()
+            offsets = part.column(1).offsets.to_numpy().astype(np.int64)
+            offsets -= offsets[0]
+            starts, ends = evidence_runs(sizes, offsets)
+            hashes = SpanHasher(codes.view(np.uint8))(8 * starts, 8 * ends).view(np.int64)
+            doc = np.searchsorted(offsets, starts, side="right") - 1
+            yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(doc)), pa.array(hashes)], names=["id", "code"])
+
+
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, cuts = [], []
@@ -159,11 +193,10 @@ def shared_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     hashed = docs.select(F.col(id_col).cast("long").alias("id"), lines.alias("lines")).select(
         "id", F.transform("lines", lambda x: F.xxhash64(x)).alias("codes"), F.transform("lines", lambda x: F.length(F.trim(x))).alias("sizes")
     )
-    evidence = hashed.select("id", F.explode(F.arrays_zip("codes", "sizes")).alias("line")).filter(F.col("line.sizes") >= MIN_CHARS)
-    evidence = evidence.select("id", F.col("line.codes").alias("code"))
-    # Counts and minima combine before the shuffle, so no line is a hot key here.
+    evidence = hashed.mapInArrow(_evidence, "id long, code long")
+    # Counts and minima combine before the shuffle, so no run is a hot key here.
     holders = evidence.groupBy("code").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    # Frequent lines count like rare ones: each adds at most one pair per document.
+    # Frequent runs count like rare ones: each adds at most one pair per document.
     pairs = evidence.join(holders.select("code", "first"), "code").filter("id > first").select("id", "first").distinct()
     earlier = hashed.dropDuplicates(["id"]).select(F.col("id").alias("first"), F.col("codes").alias("earlier"))
     aligned = (

@@ -46,3 +46,23 @@ def test_no_common_block_is_left():
         assert shared(later) <= found
         assert not shared([c for j, c in enumerate(later) if j not in found])
         assert all(later[j] in earlier for j in found)
+
+
+def test_blocks_of_short_lines_are_cut(spark):
+    verse = [f"short line {k} of verse" for k in range(4)]
+    texts = {
+        1: ["first", *verse, "end"],
+        2: ["second", verse[1], verse[2], "a long line that only two later documents share"],
+        3: ["third", *verse, "", "tail"],
+        4: ["fourth", verse[2], "a long line that only two later documents share", "rest"],
+        5: ["fifth", verse[3], "alone"],
+    }
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in texts.items()], "doc_id long, text string")
+    got = {r.doc_id: r.text.split("\n") for r in line_dedup.dedup_lines(docs).collect()}
+    assert got == {
+        1: texts[1],
+        2: ["second", "a long line that only two later documents share"],
+        3: ["third", "", "tail"],
+        4: ["fourth", "rest"],
+        5: texts[5],
+    }
