@@ -34,8 +34,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id, with all rows of that id."""
-    groups = near_duplicates.near_duplicates(docs)
+    """One document of each group with a similarity of 0.8 or more: the one with the smallest id, with all rows of that id."""
+    groups = near_duplicates.near_duplicates(docs, percent=80)
     return docs.join(groups.filter("id = component").select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(*docs.columns)
 
 

@@ -47,12 +47,19 @@ def test_stages_pass_empty_tables(spark, wide, folder, name, stage):
 
 
 def test_one_document_of_each_group_stays(spark, wide, folder, corpus):
-    groups = plain.near_duplicate_groups(corpus)
+    groups = plain.near_duplicate_groups(corpus, percent=80)
     want = sorted(i for i, (_, group) in groups.items() if i == group)
     rows = Counter(r.doc_id for r in pipeline.drop_near_duplicates(spark, wide, folder).select("doc_id").collect())
     assert sorted(rows) == want and all(n == 1 + (i % 4 == 0) for i, n in rows.items())
 
 
+def test_similarity_of_four_fifths_is_a_near_duplicate(spark, folder):
+    # Made-up words; 100 shingles of five words are shared, and the longer text adds 22 or 28.
+    texts = [" ".join(f"{name}{k}" for k in range(n)) for name, n in (("near", 104), ("near", 126), ("far", 104), ("far", 132))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in pipeline.drop_near_duplicates(spark, docs, folder).collect()) == [0, 2, 3]
+
+
 def test_unshared_texts_pass_line_dedup_unchanged(spark, wide, folder, corpus):
     out = pipeline.drop_shared_lines(spark, wide, folder).select("doc_id", "text", "n_chars").collect()
     recorded = {r.doc_id: r.n_chars for r in wide.select("doc_id", "n_chars").collect()}
