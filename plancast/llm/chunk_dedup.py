@@ -1,10 +1,11 @@
 """Find passages that later documents repeat, by content-defined chunking.
 
 A gear rolling hash runs over the bytes of every text, and a chunk ends where
-the hash is the largest in its neighbourhood. Cuts depend on nearby bytes only,
-so a passage is cut alike wherever it stands and an insertion moves no other
-cut. Chunks are compared by digest; each digest belongs to the first document
-that holds it, and runs of chunks that belong to others are repeated passages.
+the hash is the largest of any window of fixed width. Every window has a cut,
+and cuts depend on nearby bytes only, so a passage is cut alike wherever it
+stands, but for a bounded part at its ends, and an insertion moves no other cut.
+Chunks are compared by digest; each digest belongs to the first document that
+holds it, and runs of chunks that belong to others are repeated passages.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 
 from plancast.llm.text_arrays import SpanHasher, text_slices
 
-# Bytes the rolling hash covers, and how far a cut must dominate to each side.
+# Bytes the rolling hash covers, and places of which the largest hash is a cut (a power of two).
 HASH_BYTES = 16
-REACH = 32
+WINDOW = 64
 _GEAR = np.random.default_rng(9).integers(0, 2**32, 256, dtype=np.uint32)
 
 
@@ -36,19 +37,24 @@ def _largest(values: np.ndarray, width: int) -> np.ndarray:
 def chunk_ends(buffer: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Ends of all chunks of a slice of texts, in order; the last chunk of a text ends with it."""
     ends = offsets[1:][np.diff(offsets) > 0]
-    if len(buffer) <= HASH_BYTES + 2 * REACH:
+    if len(buffer) < HASH_BYTES + WINDOW:
         return ends
     gear, step = _GEAR[buffer], 1
     while step < HASH_BYTES:
         gear[step:] = gear[step:] + (gear[:-step] << np.uint32(step))
         step *= 2
-    largest = _largest(gear, REACH)
-    at = np.arange(REACH, len(gear) - REACH)
-    at = at[(gear[at] > largest[at - REACH]) & (gear[at] >= largest[at + 1])]
-    # Near the ends of a text the neighbourhood would hold bytes of other texts.
-    doc = np.searchsorted(offsets, at, side="right") - 1
-    inside = (at - offsets[doc] >= HASH_BYTES + REACH) & (offsets[doc + 1] - at > REACH)
-    return np.union1d(at[inside] + 1, ends)
+    # The low half tells where the largest hash stands; of equal ones the last counts.
+    places = np.arange(len(gear))
+    at = _largest(gear.astype(np.uint64) << np.uint64(32) | places.astype(np.uint64), WINDOW) & np.uint64(2**32 - 1)
+    # Near the ends of a text a window or a hash would hold bytes of other texts.
+    sizes = np.diff(offsets)
+    inside = (places - np.repeat(offsets[:-1], sizes) >= HASH_BYTES - 1) & (np.repeat(offsets[1:], sizes) - places >= WINDOW)
+    at = at[inside].astype(np.int64)
+    at = at[np.diff(at, prepend=-1) > 0]
+    # Runs of one character or of up to three in turn would be cut at every turn; they stay whole.
+    tied = (np.diff(at) < 4) & (gear[at[1:]] == gear[at[:-1]])
+    at = at[~(np.append(False, tied) & np.append(tied, False))[: len(at)]]
+    return np.union1d(at + 1, ends)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,17 +63,23 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = chunk_ends(buffer, offsets)
             starts = np.concatenate([[0], ends])[:-1].astype(np.int64)
             doc = np.searchsorted(offsets, starts, side="right") - 1
-            codes = SpanHasher(buffer)(starts, ends).view(np.int64)
+            # With bytes of both neighbours, no chunk is so short that it matches by chance.
+            after = np.minimum(offsets[doc + 1] - ends, HASH_BYTES)
+            codes = SpanHasher(buffer)(np.maximum(starts - HASH_BYTES, offsets[doc]), ends + after).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row + doc)), pa.array((starts - offsets[doc]).astype(np.int32)), pa.array((ends - offsets[doc]).astype(np.int32)), pa.array(codes)],
-                names=["id", "start", "end", "digest"],
+                [batch.column(0).take(pa.array(row + doc)), pa.array((starts - offsets[doc]).astype(np.int32)), pa.array((ends - offsets[doc]).astype(np.int32)), pa.array(after.astype(np.int32)), pa.array(codes)],
+                names=["id", "start", "end", "after", "digest"],
             )
 
 
 def text_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Content-defined chunks of every whole text: rows (id, start, end, digest), in UTF-8 bytes."""
+    """Content-defined chunks of every whole text: rows (id, start, end, after, digest), in UTF-8 bytes.
+
+    A digest also covers ``HASH_BYTES`` before its chunk and ``after`` bytes
+    behind it: as many, or what is left of the text.
+    """
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _chunks, "id long, start int, end int, digest long"
+        _chunks, "id long, start int, end int, after int, digest long"
     )
 
 
@@ -75,9 +87,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Passages that a document shares with documents of smaller id.
 
     Returns (id, start, end, sources): a span in UTF-8 bytes of the text and
-    the first holders of its chunks. A span is made of whole chunks, so up to
-    about a hundred bytes at either end of a repeated passage can lie outside;
-    spans under ``min_bytes`` are not reported, which spares common phrases.
+    the first holders of its chunks. A span is made of whole chunks and the
+    bytes around them, so up to 126 bytes of a repeated passage can lie outside,
+    both ends together (more only if it begins or ends within a run of up to
+    three characters in turn). Spans under ``min_bytes`` are not reported, which
+    spares common phrases; passages of 286 bytes or more always reach the default.
     Null, empty and unique texts give no rows, and repeated rows of one id are
     one document. Digests have 64 bits; a chance match of one short chunk
     cannot make a span on its own.
@@ -85,9 +99,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     chunks = text_chunks(docs, id_col, text_col)
     # Minima combine before the shuffle, so a chunk in a third of all documents is no hot key.
     owners = chunks.groupBy("digest").agg(F.min("id").alias("source"), F.max("id").alias("last")).filter("source < last")
-    repeated = chunks.join(owners.select("digest", "source"), "digest").filter("id > source").dropDuplicates(["id", "start"])
-    by_doc = Window.partitionBy("id").orderBy("start")
-    opens = F.coalesce((F.lag("end").over(by_doc) != F.col("start")).cast("int"), F.lit(1))
+    repeated = chunks.join(owners.select("digest", "source"), "digest").filter("id > source").dropDuplicates(["id", "end"])
+    # Equal digests show that the bytes around the chunk are repeated too.
+    repeated = repeated.select("id", "source", F.greatest(F.col("start") - HASH_BYTES, F.lit(0)).alias("start"), (F.col("end") + F.col("after")).alias("end"))
+    by_doc = Window.partitionBy("id").orderBy("end", "start")
+    opens = F.coalesce((F.lag("end").over(by_doc) < F.col("start")).cast("int"), F.lit(1))
     return (
         repeated.withColumn("opens", opens)
         .withColumn("run", F.sum("opens").over(by_doc))

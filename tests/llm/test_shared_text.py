@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
-from plancast.llm import line_dedup
+from plancast.llm import chunk_dedup, line_dedup
+from tests.llm.conftest import prose
 
 X, Y, P, Q, R, LONG, MORE = range(7)
 WIDTH = {LONG: 50, MORE: 60}
@@ -66,3 +68,22 @@ def test_blocks_of_short_lines_are_cut(spark):
         4: ["fourth", "rest"],
         5: texts[5],
     }
+
+
+def test_passages_of_fifty_words_are_found_at_any_offset(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("etaoinshrdlu") for _ in range(5))
+    passages = [" ".join(word() for _ in range(51)) for _ in range(400)]
+    texts = [f"{prose(rng, 30 + k % 7)} {passage} {prose(rng, 30)}" for _ in range(2) for k, passage in enumerate(passages)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.id: r for r in chunk_dedup.repeated_passages(docs).collect()}
+    assert sorted(found) == list(range(400, 800))
+    for k, passage in enumerate(passages, start=400):
+        at = texts[k].index(passage)
+        # The bytes beside a passage can agree by chance.
+        assert at - 8 <= found[k].start < found[k].end <= at + len(passage) + 8 and found[k].sources == [k - 400]
+
+
+def test_runs_of_one_character_stay_whole():
+    text = np.frombuffer(b"x" * 5000, np.uint8)
+    assert len(chunk_dedup.chunk_ends(text, np.array([0, 5000]))) <= 3
