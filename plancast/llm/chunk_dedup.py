@@ -5,7 +5,8 @@ the hash is the largest of any window of fixed width. Every window has a cut,
 and cuts depend on nearby bytes only, so a passage is cut alike wherever it
 stands, but for a bounded part at its ends, and an insertion moves no other cut.
 Chunks are compared by digest; each digest belongs to the first document that
-holds it, and runs of chunks that belong to others are repeated passages.
+holds it, and runs of chunks that belong to others, or that the same text has at
+an earlier place, are repeated passages.
 """
 
 from __future__ import annotations
@@ -66,25 +67,29 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # With bytes of both neighbours, no chunk is so short that it matches by chance.
             after = np.minimum(offsets[doc + 1] - ends, HASH_BYTES)
             codes = SpanHasher(buffer)(np.maximum(starts - HASH_BYTES, offsets[doc]), ends + after).view(np.int64)
+            order = np.lexsort((codes, doc))
+            again = np.zeros(len(codes), dtype=bool)
+            again[order[1:]] = (np.diff(codes[order]) == 0) & (np.diff(doc[order]) == 0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row + doc)), pa.array((starts - offsets[doc]).astype(np.int32)), pa.array((ends - offsets[doc]).astype(np.int32)), pa.array(after.astype(np.int32)), pa.array(codes)],
-                names=["id", "start", "end", "after", "digest"],
+                [batch.column(0).take(pa.array(row + doc)), pa.array((starts - offsets[doc]).astype(np.int32)), pa.array((ends - offsets[doc]).astype(np.int32)), pa.array(after.astype(np.int32)), pa.array(codes), pa.array(again)],
+                names=["id", "start", "end", "after", "digest", "again"],
             )
 
 
 def text_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Content-defined chunks of every whole text: rows (id, start, end, after, digest), in UTF-8 bytes.
+    """Content-defined chunks of every whole text: rows (id, start, end, after, digest, again), in UTF-8 bytes.
 
     A digest also covers ``HASH_BYTES`` before its chunk and ``after`` bytes
-    behind it: as many, or what is left of the text.
+    behind it: as many, or what is left of the text. ``again``
+    tells that the same text has the digest at an earlier place.
     """
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _chunks, "id long, start int, end int, after int, digest long"
+        _chunks, "id long, start int, end int, after int, digest long, again boolean"
     )
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 160) -> DataFrame:
-    """Passages that a document shares with documents of smaller id.
+    """Passages that stand in a document of smaller id, or at an earlier place of the same document.
 
     Returns (id, start, end, sources): a span in UTF-8 bytes of the text and
     the first holders of its chunks. A span is made of whole chunks and the
@@ -98,8 +103,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     chunks = text_chunks(docs, id_col, text_col)
     # Minima combine before the shuffle, so a chunk in a third of all documents is no hot key.
-    owners = chunks.groupBy("digest").agg(F.min("id").alias("source"), F.max("id").alias("last")).filter("source < last")
-    repeated = chunks.join(owners.select("digest", "source"), "digest").filter("id > source").dropDuplicates(["id", "end"])
+    owners = chunks.groupBy("digest").agg(F.min("id").alias("source"), F.max("id").alias("last"), F.max("again").alias("again")).filter("source < last or again")
+    repeated = chunks.join(owners.select("digest", "source"), "digest").filter("id > source or again").dropDuplicates(["id", "end"])
     # Equal digests show that the bytes around the chunk are repeated too.
     repeated = repeated.select("id", "source", F.greatest(F.col("start") - HASH_BYTES, F.lit(0)).alias("start"), (F.col("end") + F.col("after")).alias("end"))
     by_doc = Window.partitionBy("id").orderBy("end", "start")

@@ -87,3 +87,14 @@ def test_passages_of_fifty_words_are_found_at_any_offset(spark):
 def test_runs_of_one_character_stay_whole():
     text = np.frombuffer(b"x" * 5000, np.uint8)
     assert len(chunk_dedup.chunk_ends(text, np.array([0, 5000]))) <= 3
+
+
+def test_passages_repeated_within_one_document_are_found(spark):
+    rng = random.Random(9)
+    passage = prose(rng, 80)
+    text = f"{prose(rng, 60)} {passage} {prose(rng, 60)} {passage} {prose(rng, 60)}"
+    docs = spark.createDataFrame([(7, text), (7, text), (8, prose(rng, 90))], "doc_id long, text string")
+    (row,) = chunk_dedup.repeated_passages(docs).collect()
+    at = text.rindex(passage)
+    assert row.id == 7 and row.sources == [7]
+    assert at - 8 <= row.start and row.end <= at + len(passage) + 8 and row.end - row.start >= len(passage) - 126
