@@ -2,8 +2,9 @@
 
 Each line reads ``label | keyword | regex``. A regex sees a text as lower-case
 words joined by single spaces ("version 2.0" is "version 2 0") and matches
-whole words only; it is tried only where its keyword occurs. Sections set the
-priority of the rules below them.
+whole words only; it is tried only where its keyword occurs, so the keyword must
+stand in every text that the regex matches. Sections set the priority of the
+rules below them.
 """
 
 SECTIONS = {
@@ -58,7 +59,7 @@ bsd | redistributions | redistributions of source code must retain the above cop
 bsd | redistributions | redistributions in binary form must reproduce the above copyright notice
 bsd-3-clause | endorse | neither the names? of .{1,120}? may be used to endorse or promote products derived from this software without specific prior written permission
 bsd-4-clause | advertising | all advertising materials mentioning features or use of this software must display the following acknowledge?ment
-bsd | contributors | this software is provided by the (?:copyright holders and contributors|regents and contributors|author) as is
+bsd | software is provided | this software is provided by the (?:copyright holders and contributors|regents and contributors|author) as is
 apache-2.0 | apache | licensed under the apache license version 2 0
 apache-2.0 | apache | you may not use this file except in compliance with the license you may obtain a copy of the license at https? www apache org licenses license 2 0
 apache-2.0 | unless required | unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis
@@ -81,14 +82,14 @@ epl-2.0 | eclipse | made available under the terms of the eclipse public license
 epl-1.0 | eclipse | made available under the terms of the eclipse public license v1 0
 cddl | common development | the contents of this file are subject to the terms of the common development and distribution license
 unlicense | public domain | this is free and unencumbered software released into the public domain
-cc0-1.0 | public domain | (?:has|have) waived all copyright and related or neighboring rights
+cc0-1.0 | neighboring rights | (?:has|have) waived all copyright and related or neighboring rights
 public-domain | public domain | (?:released|placed|dedicated) (?:in|into|to) the public domain
 public-domain | public domain | this (?:work|file|code|software) is in the public domain
 wtfpl | what the | you just do what the fuck you want to
 zlib | altered source | altered source versions must be plainly marked as such and must not be misrepresented as being the original software
 zlib | freely | permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely
 bsl-1.0 | permission | permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license
-ncsa | developed by | redistributions of source code must retain .{1,160}? neither the names of .{1,160}? nor the names of its contributors
+ncsa | redistributions | redistributions of source code must retain .{1,160}? neither the names of .{1,160}? nor the names of its contributors
 postgresql | without a written | without fee and without a written agreement is hereby granted
 ofl-1.1 | font software | this font software is licensed under the sil open font license version 1 1
 json | good not evil | the software shall be used for good not evil
@@ -99,12 +100,12 @@ x11 | x consortium | except as contained in this notice the name of the x consor
 vim | vim | there are no restrictions on distributing unmodified copies of vim
 cc-by-sa | sharealike | this work is licensed under (?:a|the) creative commons attribution sharealike
 cc-by-nc | noncommercial | this work is licensed under (?:a|the) creative commons attribution noncommercial
-cc-by-nd | noderivat | this work is licensed under (?:a|the) creative commons attribution noderiv(?:atives|s)
+cc-by-nd | noderiv | this work is licensed under (?:a|the) creative commons attribution noderiv(?:atives|s)
 cc-by | creative commons | this work is licensed under (?:a|the) creative commons attribution(?! (?:sharealike|non|noder))
 busl-1.1 | business source | licensed under the business source license
-elastic-2.0 | elastic | you may not provide the software to third parties as a hosted or managed service
+elastic-2.0 | managed service | you may not provide the software to third parties as a hosted or managed service
 sspl-1.0 | server side | licensed under the server side public license
-commons-clause | commons clause | the license does not grant to you the right to sell the software
+commons-clause | right to sell | the license does not grant to you the right to sell the software
 proprietary | all rights | copyright .{0,80}?all rights reserved
 proprietary | confidential | (?:proprietary and confidential|confidential and proprietary)
 proprietary | unauthorized | unauthorized (?:copying|use|distribution|reproduction) .{0,80}?(?:strictly )?prohibited
