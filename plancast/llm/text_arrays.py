@@ -23,6 +23,16 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 
 
+def row_slices(sizes: np.ndarray, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Cut rows of the given sizes into runs (first row, end row) of about ``most`` in total."""
+    total = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    row = 0
+    while row < len(sizes):
+        end = max(row + 1, int(np.searchsorted(total, total[row] + most, side="right")) - 1)
+        yield row, end
+        row = end
+
+
 def text_slices(column: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of whole documents of about ``max_bytes``.
 
@@ -37,11 +47,8 @@ def text_slices(column: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES
     _, offset_buffer, data = column.buffers()
     offsets = np.frombuffer(offset_buffer, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
     buffer = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
-    row = 0
-    while row < len(column):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + max_bytes, side="right")) - 1)
+    for row, end in row_slices(np.diff(offsets), max_bytes):
         yield row, end, buffer[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
-        row = end
 
 
 def mix64(x: np.ndarray) -> np.ndarray:

@@ -16,12 +16,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Distinct words a task remembers before it starts over.
-REMEMBERED_WORDS = 400_000
+from plancast.llm.text_arrays import row_slices
+
+# Distinct words a task remembers before it starts over; one slice of texts may add to them.
+REMEMBERED_WORDS = 200_000
+# Token ids decoded at once.
+SLICE_IDS = 1 << 18
 
 
 def byte_symbols() -> list[str]:
@@ -167,29 +172,36 @@ class WordBpe:
         return b" ".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
+def _slices(column: pa.Array) -> Iterator[tuple[int, int]]:
+    if pa.types.is_list(column.type):
+        return row_slices(pc.fill_null(pc.list_value_length(column), 0).to_numpy(), SLICE_IDS)
+    return row_slices(pc.fill_null(pc.binary_length(column), 0).to_numpy())
+
+
 def _run(docs: DataFrame, tokenizer_json: str, id_col: str, column: str, schema: str, output) -> DataFrame:
-    """One pass of ``output(tokenizer, texts or id lists)`` -> list of Arrow columns over a table."""
+    """One pass of ``output(tokenizer, texts or id lists)`` -> list of Arrow columns over a table.
+
+    Rows are handed over in slices of about a megabyte, so memory depends on
+    the longest text and not on the rows of a batch.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = None
         for batch in batches:
             tokenizer = tokenizer or WordBpe(shared.value)
-            columns = output(tokenizer, batch.column(1))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", *map(str, range(len(columns)))])
+            for row, end in _slices(batch.column(1)):
+                columns = output(tokenizer, batch.column(1)[row:end])
+                yield pa.RecordBatch.from_arrays([batch.column(0)[row:end], *columns], names=["id", *map(str, range(len(columns)))])
 
     return docs.select(F.col(id_col).alias("id"), F.col(column).alias("value")).mapInArrow(
         run, f"id {docs.schema[id_col].dataType.simpleString()}, {schema}"
     )
 
 
-def _texts(column: pa.Array) -> list[str | None]:
-    return column.to_pylist()
-
-
 def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every whole text: rows (id, ids); null and empty texts get an empty list."""
-    output = lambda t, column: [pa.array(list(t.encode(_texts(column))), pa.list_(pa.int32()))]
+    output = lambda t, column: [pa.array(list(t.encode(column.to_pylist())), pa.list_(pa.int32()))]
     return _run(docs, tokenizer_json, id_col, text_col, "ids array<int>", output)
 
 
@@ -201,7 +213,7 @@ def decode_ids(encoded: DataFrame, tokenizer_json: str, id_col: str = "id", ids_
 
 def _digests(tokenizer: WordBpe, column: pa.Array) -> list[pa.Array]:
     counts, encoded, decoded = [], [], []
-    for ids in tokenizer.encode(_texts(column)):
+    for ids in tokenizer.encode(column.to_pylist()):
         counts.append(len(ids))
         encoded.append(hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest())
         decoded.append(hashlib.sha256(tokenizer.decode(ids)).hexdigest())
