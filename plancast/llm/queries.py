@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plancast.llm import (
+    byte_bpe,
     chunk_dedup,
     license_scan,
     line_dedup,
@@ -20,6 +21,7 @@ from plancast.llm import (
 )
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,6 +73,17 @@ def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_bpe.token_digests(_table(spark, data_dir, "documents"), tokenizer_json()).withColumnRenamed("id", "doc_id")
 
 
+def byte_ranks(path: str | None = None) -> str:
+    """Contents of a rank file; by default the multilingual byte vocabulary in the folder TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], BYTE_RANKS), encoding="utf-8") as file:
+        return file.read()
+
+
+def byte_token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count and checksums of every document's byte-level tokens and decoded bytes."""
+    return byte_bpe.token_digests(_table(spark, data_dir, "documents"), byte_ranks()).withColumnRenamed("id", "doc_id")
+
+
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document; the smallest id of a group is kept."""
     grouped = near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
