@@ -15,6 +15,7 @@ from plancast.llm import (
     near_duplicates,
     quality_model,
     quality_rules,
+    ranked_search,
     source_mix,
     vector_search,
     word_bpe,
@@ -84,6 +85,12 @@ def byte_token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_bpe.token_digests(_table(spark, data_dir, "documents"), byte_ranks()).withColumnRenamed("id", "doc_id")
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    found = ranked_search.ranked_search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.withColumnsRenamed({"query_id": "item_id", "id": "doc_id"})
+
+
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document; the smallest id of a group is kept."""
     grouped = near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
