@@ -18,6 +18,7 @@ from plancast.llm import (
     ranked_search,
     source_mix,
     vector_search,
+    whitening,
     word_bpe,
 )
 
@@ -59,6 +60,18 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 strongest components of every vector, uncorrelated and of unit variance."""
+    vectors = _table(spark, data_dir, "embeddings")
+    model = whitening.fit_whitening(vectors)
+    shares = F.array(*[F.lit(float(v / model.total)) for v in model.variances]).cast("array<double>")
+    rows = whitening.whiten(vectors, model).select("id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+        "whitened", F.get(shares, F.col("place")).alias("explained"), F.lit(whitening.identity_error(vectors, model)).alias("identity_error"),
+    )
+
+
 def lines_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the blocks of lines they share with earlier ones."""
     return line_dedup.dedup_lines(_table(spark, data_dir, "documents"))
