@@ -40,11 +40,13 @@ LATER_LETTERS = (
     "1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479"
 )
 # Pieces and pairs of tokens a task remembers; longer pieces are rare and encoded each time.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 REMEMBERED_LENGTH = 64
 # Token ids decoded at once.
 SLICE_IDS = 1 << 18
 
+# One range, which most texts never reach, is quicker to look for than all of them.
+_LATE = regex.compile(f"[{chr(int(LATER_LETTERS[:4], 16))}-\U0010ffff]")
 _LATER = regex.compile("[" + "".join("-".join(chr(int(c, 16)) for c in part.split("-")) for part in LATER_LETTERS.split()) + "]")
 
 
@@ -57,6 +59,7 @@ class ByteBpe:
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
+        self.sizes = [len(token) for token in self.tokens]
         # When a token comes into being: single bytes are there from the start.
         self.born = [rank if len(token) > 1 else -1 for rank, token in enumerate(self.tokens)]
         self.halves: list[tuple[int, int] | None] = [None] * len(self.tokens)
@@ -72,6 +75,7 @@ class ByteBpe:
         self.automaton.make_automaton()
         self.apart = lru_cache(REMEMBERED)(self._stay_apart)
         self.remembered: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _halves(self, token: bytes, rank: int) -> tuple[int, int] | None:
         """The two tokens whose merge gives this one."""
@@ -104,43 +108,43 @@ class ByteBpe:
         """Token ids of one piece."""
         if piece in self.ranks:
             return [self.ranks[piece]]
+        sizes, shorter, apart = self.sizes, self.shorter, self.apart
         longest = array("i", bytes(4 * len(piece)))
         # Matches come by rising end, so the longest from each place is the last one set.
         for end, token in self.automaton.iter(piece.decode("latin-1")):
-            longest[end + 1 - len(self.tokens[token])] = token
-        out: list[int] = []
-        at, token = 0, longest[0]
-        while True:
-            while token >= 0 and out and not self.apart(out[-1], token):
-                token = self.shorter[token]
-            if token >= 0:
-                out.append(token)
-                at += len(self.tokens[token])
-                if at == len(piece):
-                    return out
-                token = longest[at]
-            else:
-                last = out.pop()
-                at, token = at - len(self.tokens[last]), self.shorter[last]
+            longest[end + 1 - sizes[token]] = token
+        token = longest[0]
+        out, at = [token], sizes[token]
+        while at < len(piece):
+            token = longest[at]
+            while out and not apart(out[-1], token):
+                # Without a shorter token from here, the one before was too long.
+                while shorter[token] < 0:
+                    token = out.pop()
+                    at -= sizes[token]
+                token = shorter[token]
+            out.append(token)
+            at += sizes[token]
+        return out
 
     def pieces(self, text: str) -> list[str]:
         """Cut a text into the pieces that are encoded on their own."""
-        if text.isascii() or not _LATER.search(text):
+        if not _LATE.search(text) or not _LATER.search(text):
             return self.pattern.findall(text)
         return [text[m.start() : m.end()] for m in self.pattern.finditer(_LATER.sub("\N{REPLACEMENT CHARACTER}", text))]
 
     def _ids(self, piece: str) -> bytes:
-        ids = np.array(self.encode_piece(piece.encode()), np.uint32).tobytes()
+        ids = self.older.get(piece) or array("I", self.encode_piece(piece.encode())).tobytes()
         if len(piece) <= REMEMBERED_LENGTH:
-            if len(self.remembered) >= REMEMBERED:
-                self.remembered.clear()
+            if len(self.remembered) >= REMEMBERED // 2:
+                # Pieces that are still in use come back from the older half.
+                self.remembered, self.older = {}, self.remembered
             self.remembered[piece] = ids
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text; a null text has none."""
-        known = self.remembered.get
-        return np.frombuffer(b"".join([known(p) or self._ids(p) for p in self.pieces(text or "")]), np.uint32)
+        return np.frombuffer(b"".join([self.remembered.get(p) or self._ids(p) for p in self.pieces(text or "")]), np.uint32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that token ids stand for."""
