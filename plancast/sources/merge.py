@@ -24,18 +24,22 @@ again.
 
 An overwrite deletes old files before new ones are in place. If a run stops in
 between, the complete pending folder still holds the new rows, and the next
-merge or read repeats the overwrite first.
+merge or read repeats the overwrite first. Every replacement has a pending
+folder of its own, and the mark that it is in place lies outside that folder, so
+a stop while the folder is deleted cannot make its remains look complete.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PART = "_part"
-# Beside each table: the rows of its last replacement, and the mark that they are in place.
+# Beside each table: a folder for each replacement under way, and next to that the mark that its rows are in place.
 PENDING = "-pending"
-APPLIED = "_APPLIED"
+APPLIED = ".applied"
 # Marks a placeholder row that keeps a touched partition present in the output.
 EMPTY = "_empty"
 
@@ -59,20 +63,33 @@ def _file(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def pending_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder with the complete rows of a replacement that is not in place yet, if there is one."""
+    fs, folder = _file(spark, f"{path}{PENDING}")
+    if not fs.exists(folder):
+        return None
+    names = {status.getPath().getName() for status in fs.listStatus(folder)}
+    for name in sorted(names):
+        rows = f"{path}{PENDING}/{name}"
+        if not name.endswith(APPLIED) and name + APPLIED not in names and fs.exists(_file(spark, f"{rows}/_SUCCESS")[1]):
+            return rows
+    return None
+
+
 def finish_pending(spark: SparkSession, path: str) -> None:
     """Put the pending rows of the table at ``path`` in place, unless that is done.
 
     Without a complete pending folder the table is as its last merge left it.
     """
-    pending = f"{path}{PENDING}"
-    fs, complete = _file(spark, f"{pending}/_SUCCESS")
-    _, applied = _file(spark, f"{pending}/{APPLIED}")
-    if not fs.exists(complete) or fs.exists(applied):
+    pending = pending_folder(spark, path)
+    if not pending:
         return
-    writer = spark.read.parquet(pending).write.mode("overwrite")
-    if PART in spark.read.parquet(pending).columns:
+    rows = spark.read.parquet(pending)
+    writer = rows.write.mode("overwrite")
+    if PART in rows.columns:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(PART)
     writer.parquet(path)
+    fs, applied = _file(spark, f"{pending}{APPLIED}")
     fs.create(applied).close()
 
 
@@ -80,13 +97,18 @@ def replace_rows(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Replace the table at ``path``, or the partitions that ``rows`` names, so that a stop loses nothing.
 
     ``rows`` may read the table itself: they are complete in the pending folder
-    before the table changes.
+    before the table changes. The folder goes when they are in place; after a
+    stop it stays, marked as applied by whoever finished it.
     """
     if PART in rows.columns:
         # Few files for each partition; adaptive execution splits a large one.
         rows = rows.hint("rebalance", PART)
-    rows.write.mode("overwrite").parquet(f"{path}{PENDING}")
+    pending = f"{path}{PENDING}/{uuid.uuid4().hex}"
+    rows.write.parquet(pending)
     finish_pending(spark, path)
+    fs, folder = _file(spark, pending)
+    fs.delete(folder, True)
+    fs.delete(_file(spark, f"{pending}{APPLIED}")[1], False)
 
 
 def month_part(month: str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,10 +27,10 @@ def stop_before_replacing(monkeypatch):
         real = merge.finish_pending
 
         def lose(session, table):
-            pending = f"{table}{merge.PENDING}"
-            fs, complete = merge._file(session, f"{pending}/_SUCCESS")
-            if table != path or not fs.exists(complete) or fs.exists(merge._file(session, f"{pending}/{merge.APPLIED}")[1]):
+            pending = merge.pending_folder(session, table)
+            if table != path or not pending:
                 return real(session, table)
+            fs, _ = merge._file(session, table)
             rows = session.read.parquet(pending)
             if merge.PART in rows.columns:
                 for (part,) in rows.select(merge.PART).distinct().collect():
@@ -69,6 +70,43 @@ def test_merge_resumes_after_a_stop(spark, data_root, tmp_path, stop_before_repl
     same_rows(merge.read_table(spark, path, want.columns), want)
 
 
+@pytest.mark.parametrize("kept", ["_SUCCESS", "data", "nothing"])
+def test_remains_of_a_deleted_pending_folder_are_ignored(spark, data_root, tmp_path, monkeypatch, kept):
+    """A run that stops while it deletes the pending rows, which are in place by then."""
+    folder, path = f"{data_root}/sf0.001", str(tmp_path / "deals")
+    raw = read_source(spark, folder, "deal_records")
+    part = F.pmod(F.xxhash64("deal_id"), F.lit(3))
+    merges.apply_deal_slice(spark, raw.filter(part == 0), path)
+    real = merge.finish_pending
+
+    def stop_in_deletion(session, table):
+        pending = merge.pending_folder(session, table)
+        real(session, table)
+        if pending and table == path:
+            for file in Path(pending).iterdir():
+                keeps = file.name.startswith(("_SUCCESS", "._SUCCESS")) if kept == "_SUCCESS" else kept == "data" and file.name.endswith(("0.parquet", "SUCCESS"))
+                if not keeps:
+                    file.unlink()
+            raise Stopped
+
+    monkeypatch.setattr(merge, "finish_pending", stop_in_deletion)
+    with pytest.raises(Stopped):
+        merges.apply_deal_slice(spark, raw.filter(part == 1), path)
+    monkeypatch.setattr(merge, "finish_pending", real)
+    want = consolidation.deals_current(spark, folder)
+    third = want.filter(F.pmod(F.xxhash64("deal_id"), F.lit(3)) < 2)
+    same_rows(merge.read_table(spark, path, want.columns), third)
+    merges.apply_deal_slice(spark, raw.filter(part == 2), path)
+    same_rows(merge.read_table(spark, path, want.columns), want)
+
+
+def test_replacements_leave_no_pending_rows(spark, tmp_path):
+    path = str(tmp_path / "table")
+    for n in (3, 5):
+        merge.replace_rows(spark, spark.range(n), path)
+        assert spark.read.parquet(path).count() == n and not [f for f in Path(f"{path}{merge.PENDING}").iterdir() if not f.name.startswith(".")]
+
+
 def test_revenue_totals_resume_after_a_stop(spark, data_root, tmp_path, stop_before_replacing):
     folder, base = f"{data_root}/sf0.001", str(tmp_path)
     raw = read_source(spark, folder, "deal_records")
