@@ -200,12 +200,17 @@ def version_changes(deals: DataFrame) -> DataFrame:
     )
 
 
-def active_reps(current: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct sales reps with a won deal per unit and month (HyperLogLog++)."""
+def active_reps(current: DataFrame, precision: int = 14) -> DataFrame:
+    """Approximate distinct sales reps with a won deal per unit and month.
+
+    A sketch grows with the reps it has seen up to 2^``precision`` registers,
+    so a group of a few reps costs a few bytes in every map task and is
+    counted exactly.
+    """
     won = won_deals(current).filter(F.col("month").isNotNull())
-    return won.groupBy("entity_id", "month").agg(
-        F.approx_count_distinct("sales_rep_id", rsd).alias("active_reps"), F.count(F.lit(1)).alias("won_deals")
-    )
+    # Ids are hashed first, since sketches skip empty text.
+    reps = F.hll_sketch_agg(F.xxhash64("sales_rep_id"), precision)
+    return won.groupBy("entity_id", "month").agg(F.hll_sketch_estimate(reps).alias("active_reps"), F.count(F.lit(1)).alias("won_deals"))
 
 
 def deal_value_quantiles(current: DataFrame, accuracy: int = 10000) -> DataFrame:

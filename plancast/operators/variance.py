@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plancast.functions.calendar import month_label
-from plancast.functions.columns import safe_div
+from plancast.functions.columns import round_half_up, safe_div
 from plancast.functions.display import direction_arrow, rupee_text, signed_pct_text
 from plancast.functions.stats import binned_counts
 
@@ -363,3 +363,26 @@ def regression_signals(classified: DataFrame, z: float = Z_THRESHOLD, min_lines:
         F.coalesce((size > z * F.col("residual_sigma")) & (size > cent), F.lit(False)).alias("regression_flag"),
         "is_signal",
     )
+
+
+def drilldown(classified: DataFrame) -> DataFrame:
+    """Net variance and signals at every level from the whole company down to single months.
+
+    One pass over the lines gives all levels: each splits the one before, and
+    the columns that a level does not use are null.
+    """
+    levels = ["company", "unit", "department", "cost_type", "month"]
+    total = lambda c: round_half_up(F.coalesce(F.sum(c), F.lit(0.0)))
+    sums = classified.rollup("entity_id", "department", "cost_type", "month").agg(
+        # The grouping id has a set bit for each column that is summed over, the last column lowest.
+        F.get(F.array(*map(F.lit, levels)), (4 - F.bit_count(F.grouping_id()))).alias("level"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if("is_signal").alias("signals"),
+        total("budget").alias("total_budget"),
+        total("actual").alias("total_actual"),
+        total("variance").alias("net_variance"),
+    )
+    pct = round_half_up(safe_div(100 * F.col("net_variance"), F.col("total_budget")))
+    return sums.filter("lines > 0").select(
+        "level", "entity_id", "department", "cost_type", "month", "lines", "signals", "total_budget", "total_actual", "net_variance", pct.alias("variance_pct")
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plancast.operators import consolidate as C
 from plancast.operators import correlation as R
 from plancast.operators import deals as D
+from plancast.operators import duplicates
 from plancast.operators import ledger as L
 from plancast.sources.readers import read_source
 from plancast.sources.sinks import write_table
@@ -23,6 +24,11 @@ def deals_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_deals(spark, data_dir)
 
 
+def possible_duplicate_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of deals that were probably entered twice under different ids."""
+    return duplicates.possible_duplicates(current_deals(spark, data_dir))
+
+
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Won-deal revenue, budgeted revenue and deal count by unit, close month and region."""
     return D.monthly_revenue(current_deals(spark, data_dir))
@@ -79,7 +85,8 @@ def correlation_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_to_date_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-to-date revenue, cost and profit against budget and the year before."""
-    return C.year_to_date(unified_monthly_view(spark, data_dir))
+    # One row per unit and month, read twice below.
+    return C.year_to_date(unified_monthly_view(spark, data_dir).checkpoint())
 
 
 def revenue_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,3 +426,19 @@ WHERE close_date IS NOT NULL
   AND deal_value IS NOT NULL AND NOT isnan(deal_value) AND deal_value >= 0
   AND budget_target IS NOT NULL AND NOT isnan(budget_target)
 """
+
+# Deals of one rep and category within three days and one percent of each other.
+POSSIBLE_DUPLICATE_DEALS_SQL = f"""
+WITH d AS (
+  SELECT *, CAST(round(deal_value * 100) AS BIGINT) AS cents FROM ({DEALS_CURRENT_SQL})
+  WHERE close_date IS NOT NULL AND deal_value IS NOT NULL
+)
+SELECT a.deal_id AS deal_id_a, b.deal_id AS deal_id_b, a.entity_id, a.sales_rep_id,
+       CAST(abs(date_diff('day', a.close_date, b.close_date)) AS INTEGER) AS days_apart,
+       a.deal_value AS value_a, b.deal_value AS value_b, a.is_won AND b.is_won AS both_won
+FROM d a JOIN d b
+  ON a.entity_id = b.entity_id AND a.sales_rep_id = b.sales_rep_id AND a.category IS NOT DISTINCT FROM b.category
+  AND a.deal_id < b.deal_id
+WHERE abs(date_diff('day', a.close_date, b.close_date)) <= 3
+  AND abs(a.cents - b.cents) * 100 <= greatest(abs(a.cents), abs(b.cents))
+"""

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plancast.operators import consolidate as C
 from plancast.operators import ledger as L
+from plancast.operators import ledger_history as H
 from plancast.operators import variance as V
 from plancast.sources.readers import read_source
-from plancast.sources.sinks import publish_table
+from plancast.sources.sinks import publish_table, write_table
 from plancast.sources.storage import dataset_path
 
 
@@ -106,6 +108,26 @@ def ledger_variance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.variance_trend(classified_ledger(spark, data_dir))
 
 
+def ledger_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of every ledger line with the span in which it was current, and read it back."""
+    path = dataset_path(spark, data_dir, "tables", "ledger_history")
+    write_table(H.line_versions(read_source(spark, data_dir, "ledger_lines")), path)
+    return spark.read.parquet(path)
+
+
+def ledger_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger totals per unit and month as they were known at every past month end."""
+    # A few rows per unit, kept apart from the history that the next run replaces.
+    return H.totals_as_of(ledger_history(spark, data_dir)).checkpoint()
+
+
+def restatement_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected final cost of every month at every past month end, from how earlier months were restated."""
+    history = ledger_history(spark, data_dir)
+    totals, final = H.totals_as_of(history).checkpoint(), C.monthly_costs(history.filter("valid_to is null")).checkpoint()
+    return H.restatement_triangle(totals, final)
+
+
 def signal_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which signals were confirmed, cleared or raised since the ledger lines were first loaded."""
     loads = L.first_and_latest(read_source(spark, data_dir, "ledger_lines")).checkpoint()
@@ -113,6 +135,11 @@ def signal_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.signal_revisions(first, latest)
 
 
+def variance_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net variance and signals at every level from the whole company down to single months."""
+    return V.drilldown(classified_ledger(spark, data_dir))
+
+
 def regression_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose actual cost departs from what their group's budgets predict, next to the signal flag."""
     return V.regression_signals(classified_ledger(spark, data_dir))
@@ -121,9 +148,11 @@ def regression_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the signal lines, then rank department/cost-type hotspots with SQL over them."""
     table = "variance_signals"
-    publish_table(V.signals(classified_ledger(spark, data_dir)), table, dataset_path(spark, data_dir, "tables", table))
-    # A few rows per unit, kept apart from the table that the next publish replaces.
-    return V.signal_hotspots(spark, table).checkpoint()
+    path = dataset_path(spark, data_dir, "tables", table)
+    publish_table(V.signals(classified_ledger(spark, data_dir)), table, path)
+    # The files just written, since another run may publish its own signals under the same name.
+    # The result has a few rows per unit and is kept apart from what the next publish replaces.
+    return V.signal_hotspots(spark, f"parquet.`{path}`").checkpoint()
 
 
 def ledger_variance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,3 +495,64 @@ SELECT e.entity_id, CAST(e.bin AS INTEGER) AS bin, e.bin_low, e.bin_high,
 FROM edges e LEFT JOIN tagged t ON t.entity_id = e.entity_id AND t.bin = e.bin
 GROUP BY e.entity_id, e.bin, e.bin_low, e.bin_high
 """
+
+# Totals of the versions known at every month end, each version ranked among those loaded by then.
+LEDGER_AS_OF_SQL = """
+WITH src AS (
+  SELECT entity_id, month, lower(trim(department)) AS department, lower(trim(cost_type)) AS cost_type,
+         department AS raw_department, cost_type AS raw_cost_type, loaded_at,
+         CASE WHEN isnan(budget) THEN NULL ELSE budget END AS budget,
+         CASE WHEN isnan(actual) THEN NULL ELSE actual END AS actual,
+         CASE WHEN isnan(variance) THEN NULL ELSE variance END AS variance
+  FROM ledger_lines
+), units AS (
+  SELECT entity_id, date_trunc('month', min(loaded_at)) AS lo, date_trunc('month', max(loaded_at)) AS hi FROM src GROUP BY entity_id
+), ends AS (
+  SELECT entity_id, unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) + INTERVAL 1 MONTH AS next_month FROM units
+), known AS (
+  SELECT s.*, e.next_month,
+         row_number() OVER (PARTITION BY s.entity_id, e.next_month, s.month, department, cost_type
+                            ORDER BY loaded_at DESC, raw_department, raw_cost_type) AS rn
+  FROM src s JOIN ends e ON e.entity_id = s.entity_id AND s.loaded_at < e.next_month
+)
+SELECT entity_id, CAST(next_month - INTERVAL 1 DAY AS DATE) AS as_of, month, count(*) AS lines,
+       round(coalesce(sum(budget), 0), 2) AS total_budget, round(coalesce(sum(actual), 0), 2) AS total_actual,
+       round(coalesce(sum(coalesce(variance, round(actual - budget, 2))), 0), 2) AS total_variance
+FROM known WHERE rn = 1 GROUP BY entity_id, next_month, month
+"""
+
+# Development factors by age, from the months that had reached the next age at each month end.
+RESTATEMENT_TRIANGLE_SQL = f"""
+WITH t AS (
+  SELECT entity_id, as_of, month, total_actual AS cost,
+         CAST(date_diff('month', month, as_of) AS INTEGER) AS age
+  FROM ({LEDGER_AS_OF_SQL})
+), r AS (SELECT * FROM t WHERE age >= 1),
+p AS (
+  SELECT a.entity_id, a.age, b.as_of, a.cost AS younger, b.cost AS older
+  FROM r a JOIN r b ON a.entity_id = b.entity_id AND a.month = b.month AND b.age = a.age + 1
+), f AS (
+  SELECT e.entity_id, e.as_of, p.age, CASE WHEN sum(younger) <> 0 THEN sum(older) / sum(younger) ELSE 1 END AS factor
+  FROM (SELECT DISTINCT entity_id, as_of FROM r) e JOIN p ON p.entity_id = e.entity_id AND p.as_of <= e.as_of
+  GROUP BY e.entity_id, e.as_of, p.age
+), x AS (
+  SELECT r.entity_id, r.as_of, r.month, r.age, r.cost, coalesce(product(f.factor), 1) AS growth
+  FROM r LEFT JOIN f ON f.entity_id = r.entity_id AND f.as_of = r.as_of AND f.age >= r.age
+  GROUP BY r.entity_id, r.as_of, r.month, r.age, r.cost
+), latest AS (SELECT entity_id, month, arg_max(cost, as_of) AS final_cost FROM t GROUP BY entity_id, month)
+SELECT x.entity_id, as_of, x.month, age, cost AS known_cost, cost * growth AS expected_cost, final_cost
+FROM x JOIN latest l ON l.entity_id = x.entity_id AND l.month = x.month
+"""
+
+# Totals of classified lines at five levels.
+VARIANCE_DRILLDOWN_SQL = f"""
+WITH cls AS ({CLASSIFY_LEDGER_SQL}),
+s AS (
+  SELECT ['company', 'unit', 'department', 'cost_type', 'month'][5 - bit_count(grouping(entity_id, department, cost_type, month))] AS level,
+         entity_id, department, cost_type, month, count(*) AS lines, count(*) FILTER (WHERE is_signal) AS signals,
+         round(coalesce(sum(budget), 0), 2) AS total_budget, round(coalesce(sum(actual), 0), 2) AS total_actual,
+         round(coalesce(sum(variance), 0), 2) AS net_variance
+  FROM cls GROUP BY ROLLUP (entity_id, department, cost_type, month)
+)
+SELECT *, CASE WHEN total_budget <> 0 THEN round(100 * net_variance / total_budget, 2) END AS variance_pct FROM s WHERE lines > 0
+"""

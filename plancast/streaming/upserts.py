@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from plancast.functions.columns import nan_safe
 from plancast.operators import deals as D
 from plancast.operators import ledger as L
+from plancast.operators.silence import load_runs, merge_runs, silence_alerts
 from plancast.plans.merges import apply_deal_slice, apply_ledger_slice, deal_buckets, deal_rows
 from plancast.sources.merge import EMPTY, PART, bucket_parts, finish_pending, read_table, replace_rows, table_exists
 from plancast.sources.readers import source_path
@@ -168,3 +169,49 @@ def monthly_revenue_stream(spark: SparkSession, data_dir: str, trigger: dict | N
     _run(stream_source(spark, data_dir, "deal_records").writeStream.foreachBatch(apply), f"{base}/_checkpoint", trigger)
     finish_pending(spark, f"{base}/totals")
     return spark.read.parquet(f"{base}/totals")
+
+
+def apply_silence_batch(session: SparkSession, batch: DataFrame, base: str) -> None:
+    """Add the loads of a batch to the stored runs of every series and correct the alerts.
+
+    Both tables have a few rows per series, whatever the number of invoices.
+    Applying a batch again changes neither.
+    """
+    runs, alerts = f"{base}/runs", f"{base}/alerts"
+    finish_pending(session, runs)
+    merged = load_runs(batch)
+    if table_exists(session, runs):
+        merged = merged.unionByName(session.read.parquet(runs))
+    replace_rows(session, merge_runs(merged), runs)
+    replace_rows(session, silence_alerts(session.read.parquet(runs)), alerts)
+
+
+def late_series_alerts(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
+    """Stream weekly invoices and report every series that falls silent for over two weeks.
+
+    The time of loading counts, not the weeks that rows describe. A row that
+    arrives late but was loaded within a reported silence shortens, splits or
+    withdraws the alert.
+    """
+    base = dataset_path(spark, data_dir, "streams", "late_series")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            apply_silence_batch(batch.sparkSession, batch, base)
+
+    _run(stream_source(spark, data_dir, "invoice_weeks").writeStream.foreachBatch(apply), f"{base}/_checkpoint", trigger)
+    finish_pending(spark, f"{base}/alerts")
+    return spark.read.parquet(f"{base}/alerts")
+
+
+# Silences between the distinct loads of each series, and those that last until the latest load of all.
+LATE_SERIES_ALERTS_SQL = """
+WITH l AS (
+  SELECT entity_id, region, loaded_at, max(week_start) AS week FROM invoice_weeks GROUP BY entity_id, region, loaded_at
+), s AS (
+  SELECT entity_id, region, loaded_at AS silent_since, loaded_at + INTERVAL 336 HOUR AS alert_at,
+         lead(loaded_at) OVER w AS resumed_at, max(week) OVER w AS last_week, (SELECT max(loaded_at) FROM l) AS clock
+  FROM l WINDOW w AS (PARTITION BY entity_id, region ORDER BY loaded_at)
+)
+SELECT entity_id, region, silent_since, alert_at, resumed_at, last_week FROM s WHERE coalesce(resumed_at, clock) > alert_at
+"""

@@ -25,10 +25,8 @@ def test_variance_jobs_stay_in_the_jvm(spark, sf001):
 
 def test_latest_versions_are_thinned_before_the_shuffle(spark, sf001):
     for df in (variance.ledger_current(spark, sf001), consolidation.deals_current(spark, sf001)):
-        text = plan_text(df)
-        first_limit = text.index("WindowGroupLimit")
-        first_exchange = text.index("Exchange")
-        assert "WindowGroupLimit" in text and first_limit > 0 and first_exchange > 0
+        ops = operator_lines(df)
+        assert 0 <= first_index(ops, "WindowGroupLimit") < first_index(ops, "Exchange"), ops
 
 
 def test_no_ledger_window_is_partitioned_by_unit_alone(spark, sf001):

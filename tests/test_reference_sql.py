@@ -70,6 +70,11 @@ CASES = {
     "invoice_weeks_stream": (upserts.invoice_weeks_stream, forecasting.INVOICE_WEEKS_STREAM_SQL, ["entity_id", "region", "week_start"]),
     "standardize_features": (forecasting.standardize_features, forecasting.STANDARDIZE_FEATURES_SQL, ["entity_id", "region", "feature"]),
     "variance_histogram": (variance.variance_histogram, variance.VARIANCE_HISTOGRAM_SQL, ["entity_id", "bin"]),
+    "ledger_as_of": (variance.ledger_as_of, variance.LEDGER_AS_OF_SQL, ["entity_id", "as_of", "month"]),
+    "restatement_triangle": (variance.restatement_triangle, variance.RESTATEMENT_TRIANGLE_SQL, ["entity_id", "as_of", "month"]),
+    "possible_duplicate_deals": (consolidation.possible_duplicate_deals, consolidation.POSSIBLE_DUPLICATE_DEALS_SQL, ["deal_id_a", "deal_id_b"]),
+    "late_series_alerts": (upserts.late_series_alerts, upserts.LATE_SERIES_ALERTS_SQL, ["entity_id", "region", "silent_since"]),
+    "variance_drilldown": (variance.variance_drilldown, variance.VARIANCE_DRILLDOWN_SQL, ["level", "entity_id", "department", "cost_type", "month"]),
     "export_report_files": (reports.export_report_files, reports.EXPORT_REPORT_FILES_SQL, ["name"]),
 }
 
