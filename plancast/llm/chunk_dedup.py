@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plancast.llm.spread import join_values
 from plancast.llm.text_arrays import SpanHasher, text_slices
 
 # Bytes the rolling hash covers, and places of which the largest hash is a cut (a power of two).
@@ -103,8 +104,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     chunks = text_chunks(docs, id_col, text_col)
     # Minima combine before the shuffle, so a chunk in a third of all documents is no hot key.
-    owners = chunks.groupBy("digest").agg(F.min("id").alias("source"), F.max("id").alias("last"), F.max("again").alias("again")).filter("source < last or again")
-    repeated = chunks.join(owners.select("digest", "source"), "digest").filter("id > source or again").dropDuplicates(["id", "end"])
+    owners = (
+        chunks.groupBy("digest")
+        .agg(F.min("id").alias("source"), F.max("id").alias("last"), F.max("again").alias("repeats"), F.count("*").alias("n"))
+        .filter("source < last or repeats")
+        .select("digest", "source", "n")
+        .checkpoint()
+    )
+    repeated = join_values(chunks, owners, "digest").filter("id > source or again").dropDuplicates(["id", "end"])
     # Equal digests show that the bytes around the chunk are repeated too.
     repeated = repeated.select("id", "source", F.greatest(F.col("start") - HASH_BYTES, F.lit(0)).alias("start"), (F.col("end") + F.col("after")).alias("end"))
     by_doc = Window.partitionBy("id").orderBy("end", "start")

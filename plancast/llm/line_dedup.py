@@ -2,8 +2,10 @@
 
 Hashes of short runs of lines, each just long enough to be evidence of copying,
 tell which documents overlap. Each later document is aligned with the earliest
-holders of its shared runs by patience diff, what moved or repeats is looked up
-exactly, and the common blocks are deleted from the later document. A document
+holders of its shared runs by patience diff, and the common blocks are deleted
+from the later document. Patience diff finds the blocks that kept their order;
+those that moved or repeat are looked up in a suffix automaton, an addition to
+that method, as is taking frequent runs for evidence like rare ones. A document
 meets the first holder of a run, never every holder, so a line that a third of
 the corpus repeats gives one pair per document.
 """
@@ -20,10 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plancast.llm.spread import join_values
 from plancast.llm.text_arrays import SpanHasher
 
 # Blocks with fewer characters are no evidence of copying.
 MIN_CHARS = 40
+# Lines of later documents that meet the lines of an earlier one at once.
+PART_LINES = 100_000
 
 
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -164,7 +169,7 @@ def evidence_runs(sizes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (id, codes, sizes) -> (id, code) for each run of lines that is evidence."""
+    """Rows (id, codes, sizes) -> (id, code, lines of the document) for each run of lines that is evidence."""
     for batch in batches:
         for at in range(0, batch.num_rows, 1024):
             part = batch.slice(at, 1024)
@@ -174,38 +179,50 @@ def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts, ends = evidence_runs(sizes, offsets)
             hashes = SpanHasher(codes.view(np.uint8))(8 * starts, 8 * ends).view(np.int64)
             doc = np.searchsorted(offsets, starts, side="right") - 1
-            yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(doc)), pa.array(hashes)], names=["id", "code"])
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).take(pa.array(doc)), pa.array(hashes), pa.array(np.diff(offsets)[doc])], names=["id", "code", "n_lines"]
+            )
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (earlier lines, later documents) -> (id, cut) for each later document with common blocks."""
     for batch in batches:
-        ids, cuts = [], []
-        for later_id, earlier, later, sizes in zip(*(c.to_pylist() for c in batch.columns)):
-            if found := common_blocks(earlier, later, sizes):
-                ids.append(later_id)
-                cuts.append(found)
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(cuts, pa.list_(pa.int32()))], names=["id", "cut"])
+        for row in range(batch.num_rows):
+            earlier, later = batch.column(0)[row].as_py(), batch.column(1)[row].values
+            ids, cuts = [], []
+            for k in range(len(later)):
+                if found := common_blocks(earlier, later.field("codes")[k].as_py(), later.field("sizes")[k].as_py()):
+                    ids.append(later.field("id")[k])
+                    cuts.append(found)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(cuts, pa.list_(pa.int32()))], names=["id", "cut"])
 
 
 def shared_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Line numbers (from 0) to delete from each later document: rows (id, cut)."""
+    """Line numbers (from 0) to delete from each later document: rows (id, cut).
+
+    Of several rows with one id, one is compared with the other documents.
+    """
     lines = F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "\n", -1)
     hashed = docs.select(F.col(id_col).cast("long").alias("id"), lines.alias("lines")).select(
         "id", F.transform("lines", lambda x: F.xxhash64(x)).alias("codes"), F.transform("lines", lambda x: F.length(F.trim(x))).alias("sizes")
-    )
-    evidence = hashed.mapInArrow(_evidence, "id long, code long")
+    ).checkpoint()
+    evidence = hashed.mapInArrow(_evidence, "id long, code long, n_lines long")
     # Counts and minima combine before the shuffle, so no run is a hot key here.
-    holders = evidence.groupBy("code").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+    holders = evidence.groupBy("code").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n")).filter("first < last")
     # Frequent runs count like rare ones: each adds at most one pair per document.
-    pairs = evidence.join(holders.select("code", "first"), "code").filter("id > first").select("id", "first").distinct()
-    earlier = hashed.dropDuplicates(["id"]).select(F.col("id").alias("first"), F.col("codes").alias("earlier"))
-    aligned = (
-        pairs.join(earlier, "first")
-        .select("id", "earlier")
-        .join(hashed.dropDuplicates(["id"]), "id")
-        .select("id", "earlier", "codes", "sizes")
-        .mapInArrow(_align, "id long, cut array<int>")
+    pairs = join_values(evidence, holders.select("code", "first", "n").checkpoint(), "code").filter("id > first").select("id", "n_lines", "first").distinct().checkpoint()
+
+    # Documents that share a first holder meet it together, in parts of bounded size, so its lines travel once for each part.
+    meetings = pairs.groupBy("first").agg(F.count("*").alias("n"), F.ceil(F.sum("n_lines") / PART_LINES).alias("parts")).checkpoint()
+    placed = join_values(pairs, meetings, "first").select("id", "first", F.pmod(F.xxhash64("id"), F.col("parts")).alias("part"))
+    distinct = hashed.dropDuplicates(["id"])
+    later = placed.join(distinct, "id").groupBy("first", "part").agg(F.collect_list(F.struct("id", "codes", "sizes")).alias("later"))
+    earlier = (
+        distinct.select(F.col("id").alias("first"), F.col("codes").alias("earlier"))
+        .join(meetings, "first")
+        .select("first", "earlier", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
     )
+    aligned = earlier.join(later, ["first", "part"]).select("earlier", "later").mapInArrow(_align, "id long, cut array<int>")
     return aligned.groupBy("id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("cut")))).alias("cut"))
 
 
@@ -216,6 +233,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     order; a text without a deleted line is unchanged, null included. A text
     whose lines are all deleted becomes empty. Blocks under 40 characters stay.
     Every deleted line still stands in the earliest document that has it.
+    Rows of one id should be copies of each other: what is found in one of
+    them is cut from all.
     ``n_lines`` and ``n_cut`` replace columns of those names.
     """
     others = [c for c in docs.columns if c not in (text_col, "n_lines", "n_cut")]
