@@ -26,7 +26,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plancast.llm.components import connected_components
@@ -35,7 +35,9 @@ from plancast.llm.text_arrays import mix64, shingles_of, text_slices, words_of
 BANDS, ROWS = 25, 5
 # Hash values compared before each pruning decision.
 BATCH = 25
+# Members of a block, and the shingles of their texts, which are about as many as words.
 BLOCK = 256
+BLOCK_SHINGLES = 1_000_000
 # Buckets with more members compare texts where they meet, not pair by pair.
 LARGE = 48
 _SEEDS = np.random.default_rng(71).integers(0, 2**31, (2, BANDS * ROWS), dtype=np.uint32)
@@ -232,7 +234,7 @@ def near_duplicates(
 
     involved = shared.select("id").unionByName(shared.select(F.col("pivot").alias("id"))).distinct()
     texts = docs.join(involved, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
-    marks = owners.join(involved, "id", "left_semi").select("id", "mark").checkpoint()
+    marks = owners.join(involved, "id", "left_semi").select("id", "mark", "n_shingles").checkpoint()
     both = lambda pairs, side, col: pairs.join(
         side.select(F.col("id").alias("a"), F.col(col).alias("left")), "a"
     ).join(side.select(F.col("id").alias("b"), F.col(col).alias("right")), "b").select("a", "b", "left", "right")
@@ -247,11 +249,11 @@ def near_duplicates(
     mixed = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("parts")).filter("parts > 1")
     mixed = placed.join(mixed, "key").checkpoint()
 
-    def met(members: DataFrame, *payload: str) -> DataFrame:
-        """Pairs of blocks whose members share a bucket but not all a component."""
+    def met(members: DataFrame, n_blocks: Column, *payload: str) -> DataFrame:
+        """Pairs of blocks whose members share a bucket but not all a component; a bucket has ``n_blocks`` blocks."""
         blocks = (
             members.withColumn("rest", (F.col("component") != F.col("main.component")).cast("int"))
-            .withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK)))
+            .withColumn("block", F.pmod(F.xxhash64("id"), n_blocks))
             .groupBy("key", "rest", "block")
             .agg(F.collect_list(F.struct("id", "component", *payload)).alias("members"))
         )
@@ -259,10 +261,13 @@ def near_duplicates(
         # The largest component needs no comparison with itself; the others meet it and each other.
         return left.join(blocks, "key").filter("rest = 0 or block >= at").select("left", F.col("members").alias("right"))
 
-    small = met(mixed.filter(F.col("n") <= LARGE).join(marks, "id"), "mark")
+    small = met(mixed.filter(F.col("n") <= LARGE).join(marks, "id"), F.lit(1), "mark")
     pairs = small.mapInArrow(_compare_blocks(percent / 100, miss), "a long, b long")
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    large = met(mixed.filter(F.col("n") > LARGE).join(marks, "id").join(texts, "id"), "mark", "text")
+    # Texts travel here, so blocks are bounded by what their members hold as well as by their number.
+    crowd = mixed.filter(F.col("n") > LARGE).join(marks, "id")
+    blocks = crowd.groupBy("key").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
+    large = met(crowd.join(blocks, "key").join(texts, "id"), F.col("blocks"), "mark", "text")
     more = confirm(pairs).unionByName(large.mapInArrow(_link_blocks(shingle, percent, miss), "a long, b long")).checkpoint()
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 

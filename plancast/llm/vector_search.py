@@ -7,8 +7,9 @@ visited cells hold a chosen share of the index. The vectors in those cells are
 compared exactly.
 
 Cells lie on shelves of neighbouring first centroids. Shelves with many
-vectors, and the queries that visit them, are split into blocks, so no task
-holds more than one block of each.
+vectors, and the queries that visit them, are split into blocks, and each block
+of vectors meets each block of queries on its own, so all tasks of a cluster
+share the comparisons and none holds more than one block of each at a time.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ CENTROIDS = 64
 SHELF = 8
 BLOCK_VECTORS = 4096
 BLOCK_QUERIES = 1024
+# Queries whose cells one task looks up, and tasks of a step at most.
+TASK_QUERIES = 128
+MOST_TASKS = 4096
 
 
 def _nearest(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -162,20 +166,29 @@ def nearest_neighbours(
                     names=["id", "shelf", "mask", "vector"],
                 )
 
-    blocks = F.array(*[F.lit(-(-n // BLOCK_VECTORS) or 1) for n in shelves])
+    n_queries = placed.filter("asked").count()
+    parts = -(-n_queries // BLOCK_QUERIES) or 1
+    blocks = [-(-n // BLOCK_VECTORS) or 1 for n in shelves]
+    of_shelf = F.get(F.array(*map(F.lit, blocks)), F.col("shelf"))
+    meeting = ["shelf", "block", "part"]
+    # Comparing takes far longer than moving the rows, so both steps name their number of tasks.
+    tasks = min(MOST_TASKS, sum(blocks) * parts)
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - F.lit(1).cast("long")))
     stored = (
         placed.withColumn("shelf", F.floor(F.col("c1") / SHELF).cast("int"))
         .withColumn("place", F.col("c1") % SHELF * len(books[1]) + F.col("c2"))
-        .groupBy("shelf", F.pmod(F.xxhash64("id"), F.get(blocks, F.col("shelf"))).alias("block"))
+        .groupBy("shelf", F.pmod(F.xxhash64("id"), of_shelf).alias("block"))
         .agg(F.collect_list(F.struct("id", "place", "vector")).alias("stored"))
+        .withColumn("part", each(F.lit(parts)))
     )
-    queries = placed.filter("asked").select("id", "vector")
-    parts = -(-queries.count() // BLOCK_QUERIES) or 1
     asked = (
-        queries.repartition(F.col("id")).mapInArrow(visit, "id long, shelf int, mask binary, vector array<double>")
+        placed.filter("asked").select("id", "vector").repartition(min(MOST_TASKS, -(-n_queries // TASK_QUERIES) or 1), "id")
+        .mapInArrow(visit, "id long, shelf int, mask binary, vector array<double>")
         .groupBy("shelf", F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part"))
         .agg(F.collect_list(F.struct("id", "mask", "vector")).alias("asked"))
+        .withColumn("block", each(of_shelf))
     )
-    found = stored.join(asked, "shelf").select("stored", "asked").mapInArrow(_compare(k), "query_id long, vec_id long, score double")
+    met = stored.repartition(tasks, *meeting).join(asked.repartition(tasks, *meeting), meeting)
+    found = met.select("stored", "asked").mapInArrow(_compare(k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

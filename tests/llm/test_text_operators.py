@@ -99,6 +99,35 @@ def test_large_buckets_give_the_same_groups(docs, monkeypatch):
     assert sorted(near_duplicates.near_duplicates(docs).collect()) == sorted(want)
 
 
+def test_long_texts_meet_in_small_blocks(docs, monkeypatch, tmp_path):
+    """The same groups, while no block of texts holds more than the bound and one text."""
+    want = near_duplicates.near_duplicates(docs).collect()
+    real, path = near_duplicates._link_blocks, str(tmp_path / "blocks")
+
+    def watched(shingle, percent, miss):
+        run = real(shingle, percent, miss)
+
+        def noted(batches):
+            for batch in batches:
+                for column in batch.columns:
+                    for block in column:
+                        sizes = [len(t.split()) for t in block.values.field("text").to_pylist()]
+                        with open(path, "a") as file:
+                            file.write(f"{sum(sizes) - max(sizes)}\n")
+                yield from run(iter([batch]))
+
+        return noted
+
+    monkeypatch.setattr(near_duplicates, "_link_blocks", watched)
+    monkeypatch.setattr(near_duplicates, "LARGE", 2)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 600)
+    assert sorted(near_duplicates.near_duplicates(docs).collect()) == sorted(want)
+    with open(path) as file:
+        seen = list(map(int, file))
+    # Members are dealt by hash, so a block may hold a few times its share.
+    assert seen and max(seen) <= 5 * 600
+
+
 def test_members_without_a_link_to_the_pivot_are_compared(spark):
     """Blocks of different components are compared inside a task; equal components are not."""
     import numpy as np
