@@ -28,7 +28,7 @@ from plancast.llm.text_arrays import SpanHasher
 # Blocks with fewer characters are no evidence of copying.
 MIN_CHARS = 40
 # Lines of later documents that meet the lines of an earlier one at once.
-PART_LINES = 100_000
+PART_LINES = 20_000
 
 
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
