@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plancast.llm.spread import FREQUENT, OFTEN
+
 # Headers that a not-modified answer may update on the stored response.
 UPDATED_HEADERS = ("cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary", "age", "warning")
 # Query parameters that name a visit, not a page.
@@ -86,9 +88,23 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         .filter("status = 304")
         .select(F.col("record_id"), F.coalesce("inside", "carried").alias("origin"))
         .filter("origin is not null")
+        .checkpoint()
+    )
+    # Responses with very many revisits, a bounded number of them, meet those in parts.
+    often = matched.groupBy("origin").agg(F.count("*").alias("n")).filter(F.col("n") > OFTEN).orderBy(F.desc("n"), "origin").limit(FREQUENT)
+    often = F.broadcast(often.select("origin", F.ceil(F.col("n") / OFTEN).alias("parts")))
+    stored = (
+        rows.filter("status = 200")
+        .select(F.col("record_id").alias("origin"), F.col("headers").alias("old"), F.col("body").alias("old_body"))
+        .join(often, "origin", "left")
+        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)))
+        .drop("parts")
     )
-    stored = rows.filter("status = 200").select(F.col("record_id").alias("origin"), F.col("headers").alias("old"), F.col("body").alias("old_body"))
-    revisits = rows.filter("status = 304").drop("body").join(matched, "record_id", "left").join(stored, "origin", "left")
+    own = F.xxhash64("record_id")
+    # Without a response to meet, any part will do.
+    part = F.when(F.col("origin").isNull(), own).otherwise(F.pmod(own, F.coalesce("parts", F.lit(1))))
+    revisits = rows.filter("status = 304").drop("body").join(matched, "record_id", "left").join(often, "origin", "left")
+    revisits = revisits.withColumn("part", part).join(stored, ["origin", "part"], "left")
     tags = (F.col("old")["etag"], F.col("headers")["etag"])
     dates = (F.col("old")["last-modified"], F.col("headers")["last-modified"])
     outcome = (
