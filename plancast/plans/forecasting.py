@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plancast.functions.calendar import quarter_label
+from plancast.operators import decomposition as D
 from plancast.operators import forecast as FC
+from plancast.operators import hierarchy as H
 from plancast.operators import invoices as I
 from plancast.operators import regression as M
 from plancast.operators import seasonal as S
@@ -218,6 +220,36 @@ def seasonal_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.seasonal_forecast(S.weekly_targets(invoices(spark, data_dir)))
 
 
+def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend, yearly season and remainder of each weekly revenue series of two years or more."""
+    return D.decompose(interpolate_invoice_gaps(spark, data_dir))
+
+
+def revenue_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a revenue series breaks with its earlier level or growth."""
+    return D.change_points(seasonal_decomposition(spark, data_dir))
+
+
+def month_total_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's revenue of each unit with a 95 percent range from past forecast errors."""
+    m = modelling(spark, data_dir)
+    forecast = m.forecast().select(*SERIES, "rev_forecast").checkpoint()
+    totals = forecast.groupBy("entity_id").agg(F.count_distinct("region").alias("n_series"), F.sum("rev_forecast").alias("rev_total"))
+    trained = m.scored().filter("is_train").join(forecast.select(*SERIES).distinct(), SERIES, "left_semi")
+    error = F.sum(F.col("gross_revenue") - F.col(M.fitted("gross_revenue")))
+    return H.month_ranges(trained.groupBy("entity_id", "week_start").agg(error.alias("error")), totals)
+
+
+def reconciled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly revenue forecasts of regions, units and the company that add up at every level."""
+    raw = invoices(spark, data_dir)
+    base = lambda forecast, weeks: forecast.select(*SERIES, "step", F.col("rev_forecast").alias("base")).join(H.series_sizes(weeks), SERIES).checkpoint()
+    forecast = Modelling(I.features(raw)).forecast().checkpoint()
+    weeks = H.filled_weeks(raw).join(forecast.select(*SERIES).distinct(), SERIES, "left_semi").checkpoint()
+    summed = H.summed_series(weeks).checkpoint()
+    return H.reconcile(base(forecast, weeks), base(Modelling(I.week_features(summed)).forecast(), summed))
+
+
 FORECAST_EXPORT_COLUMNS = [
     "entity_id",
     "region",
