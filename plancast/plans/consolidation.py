@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plancast.operators import closing
 from plancast.operators import consolidate as C
 from plancast.operators import correlation as R
 from plancast.operators import deals as D
 from plancast.operators import duplicates
 from plancast.operators import ledger as L
+from plancast.operators import ledger_history as H
 from plancast.sources.readers import read_source
 from plancast.sources.sinks import write_table
 from plancast.sources.storage import dataset_path
@@ -89,6 +91,14 @@ def year_to_date_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.year_to_date(unified_monthly_view(spark, data_dir).checkpoint())
 
 
+def monthly_close_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, cost and profit of every month as it was closed, and how far later rows have moved them."""
+    deals = closing.deal_versions(read_source(spark, data_dir, "deal_records"))
+    deals = deals.select("entity_id", "month", "region", "is_won", "actual_revenue", "budget_target", "valid_from", "valid_to").checkpoint()
+    ledger = H.line_versions(read_source(spark, data_dir, "ledger_lines")).select("entity_id", "month", *H.AMOUNTS, "valid_from", "valid_to").checkpoint()
+    return closing.close_replay(deals, read_source(spark, data_dir, "region_ops"), ledger)
+
+
 def revenue_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps between won and invoiced revenue, and between reported and counted invoices."""
     return C.source_reconciliation(

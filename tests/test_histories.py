@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plancast.operators import duplicates, ledger_history, silence
+from plancast.plans import consolidation
 from plancast.sources.schemas import INVOICE_WEEKS, LEDGER_LINES
 from plancast.streaming import upserts
 
@@ -81,6 +82,25 @@ def test_duplicate_deals_match_all_pairs(spark):
     assert len(want) > 100 and len(got) == len(want) and set(got) == want
 
 
+def test_closed_months_equal_the_view_of_earlier_rows(spark, data_root, tmp_path):
+    """The monthly view over only the rows that had arrived when a month closed."""
+    folder = f"{data_root}/sf0.001"
+    got = {(r.entity_id, r.month): r for r in consolidation.monthly_close_replay(spark, folder).collect()}
+    now = {(r.entity_id, r.month): r for r in consolidation.unified_monthly_view(spark, folder).collect()}
+    for key, r in got.items():
+        assert (r.revenue, r.profit) == ((None, None) if key not in now else pytest.approx((now[key].actual_revenue, now[key].gross_profit), abs=0.011))
+    assert set(now) <= set(got) and any(r.revenue_change for r in got.values())
+    for month, close in ((dt.date(2023, 1, 1), "2023-03-01"), (dt.date(2024, 11, 1), "2025-01-01")):
+        early = str(tmp_path / close)
+        for name, at_column in (("deal_records", "extracted_at"), ("ledger_lines", "loaded_at"), ("region_ops", "loaded_at")):
+            rows = spark.read.parquet(f"{folder}/{name}.parquet")
+            rows.filter(F.col(at_column) < F.lit(f"{close} 00:00:00+00:00").cast("timestamp")).write.parquet(f"{early}/{name}.parquet")
+        view = {r.entity_id: (r.actual_revenue, r.total_actual, r.gross_profit) for r in consolidation.unified_monthly_view(spark, early).filter(F.col("month") == month).collect()}
+        closed = {e: (r.closed_revenue, r.closed_cost, r.closed_profit) for (e, m), r in got.items() if m == month and r.closed_revenue is not None}
+        assert view and closed.keys() == view.keys()
+        assert all(closed[e] == pytest.approx(view[e], abs=0.011) for e in view)
+
+
 def invoices(spark, loads):
     """Invoice rows from (unit, load time, week)."""
     blank = dict.fromkeys((f.name for f in INVOICE_WEEKS))
