@@ -27,8 +27,9 @@ from plancast.llm.text_arrays import SpanHasher
 
 # Blocks with fewer characters are no evidence of copying.
 MIN_CHARS = 40
-# Lines of later documents that meet the lines of an earlier one at once.
+# Lines of later documents that meet the lines of an earlier one at once, and those documents.
 PART_LINES = 20_000
+PART_DOCS = 64
 
 
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -213,7 +214,7 @@ def shared_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     pairs = join_values(evidence, holders.select("code", "first", "n").checkpoint(), "code").filter("id > first").select("id", "n_lines", "first").distinct().checkpoint()
 
     # Documents that share a first holder meet it together, in parts of bounded size, so its lines travel once for each part.
-    meetings = pairs.groupBy("first").agg(F.count("*").alias("n"), F.ceil(F.sum("n_lines") / PART_LINES).alias("parts")).checkpoint()
+    meetings = pairs.groupBy("first").agg(F.count("*").alias("n"), F.ceil(F.greatest(F.sum("n_lines") / PART_LINES, F.count("*") / PART_DOCS)).alias("parts")).checkpoint()
     placed = join_values(pairs, meetings, "first").select("id", "first", F.pmod(F.xxhash64("id"), F.col("parts")).alias("part"))
     distinct = hashed.dropDuplicates(["id"])
     later = placed.join(distinct, "id").groupBy("first", "part").agg(F.collect_list(F.struct("id", "codes", "sizes")).alias("later"))
