@@ -4,8 +4,8 @@
     python -m plancast top_anomalies /data/planning /out/top_anomalies
     python -m plancast unified_monthly_view /data/planning /out/unified --format csv
 
-The data folder holds the raw sources as ``<name>.parquet``. An existing
-output folder is left alone unless ``--replace`` is given.
+The data folder holds the raw sources as ``<name>.parquet``. The output folder
+must be a new one.
 """
 
 from __future__ import annotations
@@ -43,9 +43,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m plancast", description=__doc__.splitlines()[0])
     parser.add_argument("report", help="report name, or 'list'")
     parser.add_argument("data_dir", nargs="?", help="folder holding the raw sources")
-    parser.add_argument("output", nargs="?", help="folder to write the report to")
+    parser.add_argument("output", nargs="?", help="new folder to write the report to")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
-    parser.add_argument("--replace", action="store_true", help="replace the output folder if it exists")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from the environment")
     args = parser.parse_args(argv)
 
@@ -61,8 +60,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(f"plancast-{args.report}", master=args.master)
     df = jobs[args.report](spark, args.data_dir)
-    mode = "overwrite" if args.replace else "errorifexists"
-    rows = export_csv(df, args.output, mode=mode) if args.format == "csv" else write_table(df, args.output, mode=mode)
+    rows = (export_csv if args.format == "csv" else write_table)(df, args.output)
     print(f"{args.report}: {rows} rows written to {args.output}")
     return 0
 

@@ -10,6 +10,7 @@ from plancast.operators import quality as Q
 from plancast.sources.readers import read_raw
 from plancast.sources.schemas import SOURCES
 from plancast.sources.storage import dataset_path
+from plancast.sources.versions import new_version
 
 ALL_SOURCES = ("deal_records", "ledger_lines", "invoice_weeks", "region_ops")
 
@@ -35,7 +36,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, data_dir: str, out_dir: str, names=ALL_SOURCES) -> DataFrame:
-    """Write each source under its declared schema with NaN as null to ``out_dir/<name>``.
+    """Write each source under its declared schema with NaN as null to the new folder ``out_dir/<name>``.
 
     A source whose columns or types differ from the declaration fails the
     job. Counts are observed while writing, so each source is scanned once.
@@ -47,7 +48,7 @@ def ingest(spark: SparkSession, data_dir: str, out_dir: str, names=ALL_SOURCES)
     for name, raw in sources.items():
         obs = Observation()
         observed = raw.observe(obs, F.count(F.lit(1)).alias("rows"), *Q.nan_and_null_cells(raw))
-        nan_safe(observed).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        nan_safe(observed).write.parquet(f"{out_dir}/{name}")
         m = obs.get
         rows.append((name, int(m["rows"]), int(m["rows"]), int(m["nan_cells"]), int(m["null_cells"])))
     return spark.createDataFrame(
@@ -56,8 +57,9 @@ def ingest(spark: SparkSession, data_dir: str, out_dir: str, names=ALL_SOURCES)
 
 
 def ingest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the four sources under declared schemas, NaN as null, one replaced table each."""
-    return ingest(spark, data_dir, dataset_path(spark, data_dir, "ingest"))
+    """Load the four sources under declared schemas, NaN as null, one table each in place of earlier ones."""
+    with new_version(spark, dataset_path(spark, data_dir, "ingest")) as out:
+        return ingest(spark, data_dir, out)
 
 
 def ingested_sources(spark: SparkSession, out_dir: str, names=ALL_SOURCES) -> dict[str, DataFrame]:

@@ -12,8 +12,8 @@ from plancast.operators import duplicates
 from plancast.operators import ledger as L
 from plancast.operators import ledger_history as H
 from plancast.sources.readers import read_source
-from plancast.sources.sinks import write_table
 from plancast.sources.storage import dataset_path
+from plancast.sources.versions import store
 
 
 def current_deals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,11 +123,9 @@ def deal_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_deal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split deal extracts into a quarantine table (failing rows with their reasons, returned) and a valid table."""
-    path = dataset_path(spark, data_dir, "quarantine", "deal_records")
     deals = read_source(spark, data_dir, "deal_records")
-    write_table(D.valid_rows(deals), dataset_path(spark, data_dir, "valid", "deal_records"))
-    write_table(D.quarantine(deals), path)
-    return spark.read.parquet(path)
+    store(D.valid_rows(deals), dataset_path(spark, data_dir, "valid", "deal_records"))
+    return store(D.quarantine(deals), dataset_path(spark, data_dir, "quarantine", "deal_records"))
 
 
 def valid_deal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,11 +135,9 @@ def valid_deal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split ledger rows into a quarantine table (missing or negative amounts, returned) and a valid table."""
-    path = dataset_path(spark, data_dir, "quarantine", "ledger_lines")
     ledger = read_source(spark, data_dir, "ledger_lines")
-    write_table(L.valid_rows(ledger), dataset_path(spark, data_dir, "valid", "ledger_lines"))
-    write_table(L.quarantine(ledger), path)
-    return spark.read.parquet(path)
+    store(L.valid_rows(ledger), dataset_path(spark, data_dir, "valid", "ledger_lines"))
+    return store(L.quarantine(ledger), dataset_path(spark, data_dir, "quarantine", "ledger_lines"))
 
 
 def valid_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:

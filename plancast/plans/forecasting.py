@@ -17,6 +17,7 @@ from plancast.operators import seasonal as S
 from plancast.sources.readers import read_source
 from plancast.sources.sinks import write_table
 from plancast.sources.storage import dataset_path
+from plancast.sources.versions import new_version
 
 SERIES = I.SERIES
 
@@ -272,19 +273,19 @@ def revenue_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The feature table is written first and every later step reads it back,
     so the input is scanned once and model lineage starts at a durable
-    table. Each output folder is replaced in full, so a rerun after a stop
-    rewrites the same results.
+    table. All outputs take the place of earlier ones together, so a rerun
+    after a stop gives the same results.
     """
-    out = dataset_path(spark, data_dir, "forecast_run")
-    write_table(export_features(feature_rows(spark, data_dir)), f"{out}/features")
-    feats = spark.read.parquet(f"{out}/features").drop("quarter_label")
-    m = Modelling(feats, durable=True)
-    write_table(M.model_terms(m.models), f"{out}/models")
-    write_table(m.metrics(), f"{out}/holdout_metrics")
-    write_table(m.sigma(), f"{out}/residual_sigma")
-    write_table(m.forecast(), f"{out}/forecast_intervals")
-    forecast = spark.read.parquet(f"{out}/forecast_intervals").select(*FORECAST_EXPORT_COLUMNS)
-    write_table(forecast, f"{out}/forecast")
+    with new_version(spark, dataset_path(spark, data_dir, "forecast_run")) as out:
+        write_table(export_features(feature_rows(spark, data_dir)), f"{out}/features")
+        feats = spark.read.parquet(f"{out}/features").drop("quarter_label")
+        m = Modelling(feats, durable=True)
+        write_table(M.model_terms(m.models), f"{out}/models")
+        write_table(m.metrics(), f"{out}/holdout_metrics")
+        write_table(m.sigma(), f"{out}/residual_sigma")
+        write_table(m.forecast(), f"{out}/forecast_intervals")
+        forecast = spark.read.parquet(f"{out}/forecast_intervals").select(*FORECAST_EXPORT_COLUMNS)
+        write_table(forecast, f"{out}/forecast")
     return spark.read.parquet(f"{out}/forecast")
 
 

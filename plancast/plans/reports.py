@@ -1,9 +1,9 @@
 """End-to-end report jobs: the variance run, report exports and published tables.
 
-Each job replaces everything it wrote before, so a rerun after a stop leaves
-the same files and tables. Intermediate results that several outputs share
-are written once and read back, which both avoids recomputation and gives a
-lost executor a durable point to restart from.
+All that a run writes takes the place of what earlier ones wrote at once, so a
+rerun after a stop gives the same files and tables. Intermediate results that
+several outputs share are written once and read back, which both avoids
+recomputation and gives a lost executor a durable point to restart from.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from plancast.plans import variance as PV
 from plancast.sources.readers import read_source
 from plancast.sources.sinks import export_csv, publish_table, publish_tables, write_table
 from plancast.sources.storage import dataset_path
+from plancast.sources.versions import new_version
 
 
 def publish_variance_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,8 @@ def publish_variance_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "fpa_unified": PC.unified_monthly_view(spark, data_dir),
         "variance_signals": V.signals(V.classify(current)),
     }
-    counts = publish_tables(tables, dataset_path(spark, data_dir, "tables"))
+    with new_version(spark, dataset_path(spark, data_dir, "tables", "published")) as out:
+        counts = publish_tables(tables, out)
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count long")
 
 
@@ -43,26 +45,25 @@ def variance_attribution_run(spark: SparkSession, data_dir: str) -> DataFrame:
     and rank anomalies; build the monthly view and correlate its metrics;
     write each output and publish the signal table for SQL.
     """
-    out = dataset_path(spark, data_dir, "variance_run")
     names = ("deal_records", "ledger_lines", "region_ops")
     src = {name: read_source(spark, data_dir, name) for name in names}
-
-    write_table(Q.quality_scorecard(src), f"{out}/quality_scorecard")
-
-    write_table(L.ledger_current(src["ledger_lines"]), f"{out}/ledger_current")
-    current = spark.read.parquet(f"{out}/ledger_current")
-    write_table(V.classify(current), f"{out}/classified_ledger")
-    classified = spark.read.parquet(f"{out}/classified_ledger")
-    write_table(V.top_anomalies(classified), f"{out}/top_anomalies")
-    publish_table(V.signals(classified), "variance_signals", dataset_path(spark, data_dir, "tables", "variance_signals"))
-
-    revenue = D.monthly_revenue(D.deals_current(src["deal_records"]))
-    unified = C.unified_view(revenue, src["region_ops"], C.monthly_costs(current))
-    write_table(unified, f"{out}/unified_view")
-    unified = spark.read.parquet(f"{out}/unified_view")
-    export_csv(unified, f"{out}/unified_view_csv")
-    write_table(R.correlation_matrix(unified), f"{out}/kpi_correlations")
-    write_table(R.top_correlations(spark.read.parquet(f"{out}/kpi_correlations")), f"{out}/top_kpi_correlations")
+    with new_version(spark, dataset_path(spark, data_dir, "variance_run")) as out:
+        write_table(Q.quality_scorecard(src), f"{out}/quality_scorecard")
+
+        write_table(L.ledger_current(src["ledger_lines"]), f"{out}/ledger_current")
+        current = spark.read.parquet(f"{out}/ledger_current")
+        write_table(V.classify(current), f"{out}/classified_ledger")
+        classified = spark.read.parquet(f"{out}/classified_ledger")
+        write_table(V.top_anomalies(classified), f"{out}/top_anomalies")
+        publish_table(V.signals(classified), "variance_signals", f"{out}/variance_signals")
+
+        revenue = D.monthly_revenue(D.deals_current(src["deal_records"]))
+        unified = C.unified_view(revenue, src["region_ops"], C.monthly_costs(current))
+        write_table(unified, f"{out}/unified_view")
+        unified = spark.read.parquet(f"{out}/unified_view")
+        export_csv(unified, f"{out}/unified_view_csv")
+        write_table(R.correlation_matrix(unified), f"{out}/kpi_correlations")
+        write_table(R.top_correlations(spark.read.parquet(f"{out}/kpi_correlations")), f"{out}/top_kpi_correlations")
     return spark.read.parquet(f"{out}/top_anomalies")
 
 
@@ -71,7 +72,6 @@ def export_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row per export: its name, data rows written and columns.
     """
-    out = dataset_path(spark, data_dir, "exports")
     classified = PV.classified_ledger(spark, data_dir)
     reports = {
         "features": forecasting.export_features(forecasting.feature_rows(spark, data_dir)),
@@ -81,9 +81,9 @@ def export_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
         "unified_view": PC.unified_monthly_view(spark, data_dir),
     }
     rows = []
-    for name, df in reports.items():
-        n = export_csv(df, f"{out}/{name}")
-        rows.append((name, n, len(df.columns)))
+    with new_version(spark, dataset_path(spark, data_dir, "exports")) as out:
+        for name, df in reports.items():
+            rows.append((name, export_csv(df, f"{out}/{name}"), len(df.columns)))
     return spark.createDataFrame(rows, "name string, row_count long, column_count int")
 
 

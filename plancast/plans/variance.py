@@ -14,8 +14,9 @@ from plancast.operators import ledger as L
 from plancast.operators import ledger_history as H
 from plancast.operators import variance as V
 from plancast.sources.readers import read_source
-from plancast.sources.sinks import publish_table, write_table
+from plancast.sources.sinks import publish_table
 from plancast.sources.storage import dataset_path
+from plancast.sources.versions import new_version, store
 
 
 def current_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,15 +111,13 @@ def ledger_variance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every version of every ledger line with the span in which it was current, and read it back."""
-    path = dataset_path(spark, data_dir, "tables", "ledger_history")
-    write_table(H.line_versions(read_source(spark, data_dir, "ledger_lines")), path)
-    return spark.read.parquet(path)
+    versions = H.line_versions(read_source(spark, data_dir, "ledger_lines"))
+    return store(versions, dataset_path(spark, data_dir, "tables", "ledger_history"))
 
 
 def ledger_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger totals per unit and month as they were known at every past month end."""
-    # A few rows per unit, kept apart from the history that the next run replaces.
-    return H.totals_as_of(ledger_history(spark, data_dir)).checkpoint()
+    return H.totals_as_of(ledger_history(spark, data_dir))
 
 
 def restatement_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,11 +147,10 @@ def regression_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the signal lines, then rank department/cost-type hotspots with SQL over them."""
     table = "variance_signals"
-    path = dataset_path(spark, data_dir, "tables", table)
-    publish_table(V.signals(classified_ledger(spark, data_dir)), table, path)
+    with new_version(spark, dataset_path(spark, data_dir, "tables", table)) as path:
+        publish_table(V.signals(classified_ledger(spark, data_dir)), table, path)
     # The files just written, since another run may publish its own signals under the same name.
-    # The result has a few rows per unit and is kept apart from what the next publish replaces.
-    return V.signal_hotspots(spark, f"parquet.`{path}`").checkpoint()
+    return V.signal_hotspots(spark, f"parquet.`{path}`")
 
 
 def ledger_variance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,103 +12,37 @@ a late row rewrites one bucket of its month. A merge:
    lookup reads only the key and partition columns;
 3. reads only the touched partitions (the semi-join on ``_part`` prunes the
    others), keeps the latest version per key across stored and incoming rows,
-   writes the result to a pending folder beside the table, and overwrites
-   exactly the touched partitions from there (dynamic partition overwrite). Dynamic overwrite
-   replaces only partitions that appear in the output, so a touched partition
-   left without rows (its last key moved to another month) gets one
-   placeholder row marked ``_empty``; readers skip those rows.
+   and writes them as a new version of the table. A version holds the touched
+   partitions only; the table is made of the newest complete one of each. A
+   touched partition left without rows (its last key moved to another month)
+   gets one placeholder row marked ``_empty``; readers skip those rows.
 
 "Keep the latest version" is commutative and idempotent, so slices may arrive
 in any order, a slice may be applied twice, and a stopped run can be started
-again.
-
-An overwrite deletes old files before new ones are in place. If a run stops in
-between, the complete pending folder still holds the new rows, and the next
-merge or read repeats the overwrite first. Every replacement has a pending
-folder of its own, and the mark that it is in place lies outside that folder, so
-a stop while the folder is deleted cannot make its remains look complete.
+again. No merge changes files that are there, so a stop loses nothing and
+readers see the table before or after a merge, never in between.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plancast.sources.versions import VERSION, complete_versions, folders, store
+
 PART = "_part"
-# Beside each table: a folder for each replacement under way, and next to that the mark that its rows are in place.
-PENDING = "-pending"
-APPLIED = ".applied"
 # Marks a placeholder row that keeps a touched partition present in the output.
 EMPTY = "_empty"
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True once ``path`` holds committed data: a data file or a partition folder."""
-    fs, hpath = _file(spark, path)
-    if not fs.exists(hpath):
-        return False
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if not name.startswith(".") and (not name.startswith("_") or "=" in name):
-            return True
-    return False
-
-
-def _file(spark: SparkSession, path: str):
-    """Hadoop file system and path object of ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def pending_folder(spark: SparkSession, path: str) -> str | None:
-    """The folder with the complete rows of a replacement that is not in place yet, if there is one."""
-    fs, folder = _file(spark, f"{path}{PENDING}")
-    if not fs.exists(folder):
+def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows of the merged table with their helper columns, or None before the first merge."""
+    newest: dict[int, str] = {}
+    for version in complete_versions(spark, path):
+        newest |= folders(spark, version, PART)
+    if not newest:
         return None
-    names = {status.getPath().getName() for status in fs.listStatus(folder)}
-    for name in sorted(names):
-        rows = f"{path}{PENDING}/{name}"
-        if not name.endswith(APPLIED) and name + APPLIED not in names and fs.exists(_file(spark, f"{rows}/_SUCCESS")[1]):
-            return rows
-    return None
-
-
-def finish_pending(spark: SparkSession, path: str) -> None:
-    """Put the pending rows of the table at ``path`` in place, unless that is done.
-
-    Without a complete pending folder the table is as its last merge left it.
-    """
-    pending = pending_folder(spark, path)
-    if not pending:
-        return
-    rows = spark.read.parquet(pending)
-    writer = rows.write.mode("overwrite")
-    if PART in rows.columns:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(PART)
-    writer.parquet(path)
-    fs, applied = _file(spark, f"{pending}{APPLIED}")
-    fs.create(applied).close()
-
-
-def replace_rows(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Replace the table at ``path``, or the partitions that ``rows`` names, so that a stop loses nothing.
-
-    ``rows`` may read the table itself: they are complete in the pending folder
-    before the table changes. The folder goes when they are in place; after a
-    stop it stays, marked as applied by whoever finished it.
-    """
-    if PART in rows.columns:
-        # Few files for each partition; adaptive execution splits a large one.
-        rows = rows.hint("rebalance", PART)
-    pending = f"{path}{PENDING}/{uuid.uuid4().hex}"
-    rows.write.parquet(pending)
-    finish_pending(spark, path)
-    fs, folder = _file(spark, pending)
-    fs.delete(folder, True)
-    fs.delete(_file(spark, f"{pending}{APPLIED}")[1], False)
+    return spark.read.option("basePath", path).parquet(*newest.values()).drop(VERSION).filter(~F.col(EMPTY))
 
 
 def month_part(month: str) -> Column:
@@ -146,36 +80,27 @@ def merge_latest(
 
     ``partition`` computes each row's partition value. Set
     ``partition_follows_key`` when it depends only on the key columns, so no
-    stored version of a key can sit in another partition.
+    stored version of a key can sit in another partition. A first merge without
+    rows makes an empty table.
     """
-    finish_pending(spark, path)
     incoming = keep_latest(updates, key, order).withColumn(PART, partition).withColumn(EMPTY, F.lit(False)).checkpoint()
-    if table_exists(spark, path):
-        stored = spark.read.parquet(path)
+    stored = stored_rows(spark, path)
+    if stored is None:
+        merged, emptied = incoming, spark.range(1).select(F.lit(0).alias(PART))
+    else:
         touched = incoming.select(PART)
         if not partition_follows_key:
-            live = stored.filter(~F.col(EMPTY))
-            homes = live.select(*key, PART).join(incoming.select(*key), key, "left_semi").select(PART)
-            touched = touched.unionByName(homes)
+            touched = touched.unionByName(stored.join(incoming.select(*key), key, "left_semi").select(PART))
         touched = touched.distinct()
-        base = stored.join(touched, PART, "left_semi").filter(~F.col(EMPTY)).select(*incoming.columns)
+        base = stored.join(touched, PART, "left_semi").select(*incoming.columns)
         merged = keep_latest(base.unionByName(incoming), key, order)
         emptied = touched.join(merged.select(PART).distinct(), PART, "left_anti")
-        placeholders = emptied.select(
-            *[
-                (F.col(PART) if f.name == PART else F.lit(f.name == EMPTY) if f.name == EMPTY else F.lit(None))
-                .cast(f.dataType)
-                .alias(f.name)
-                for f in incoming.schema.fields
-            ]
-        )
-        merged = merged.unionByName(placeholders)
-    else:
-        merged = incoming
-    replace_rows(spark, merged, path)
+    given = {PART: F.col(PART), EMPTY: F.lit(True)}
+    placeholders = emptied.select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in incoming.schema])
+    # Few files for each partition; adaptive execution splits a large one.
+    store(merged.unionByName(placeholders).hint("rebalance", PART), path, [PART])
 
 
 def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """The merged table without placeholders, partition and helper columns."""
-    finish_pending(spark, path)
-    return spark.read.parquet(path).filter(~F.col(EMPTY)).select(*columns)
+    return stored_rows(spark, path).select(*columns)

@@ -1,8 +1,8 @@
-"""Sinks: replaceable tables, delimited-text exports and published catalog tables.
+"""Sinks: tables, delimited-text exports and published catalog tables.
 
-Every write replaces what an earlier run wrote in full, so rerunning a job
-after a stop leaves the same content. Row counts are gathered while writing
-with ``DataFrame.observe`` so a sink never needs a second pass over its input.
+Every sink writes to a new folder and fails if there is one already. Row counts
+are gathered while writing with ``DataFrame.observe`` so a sink never needs a
+second pass over its input.
 """
 
 from __future__ import annotations
@@ -18,24 +18,23 @@ CSV_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
 _EMPTY_TEXT = "\u0001"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> int:
-    """Write a Parquet table at ``path`` (replacing it by default); return the number of rows written."""
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+    """Write a Parquet table to the new folder ``path``; return the number of rows written."""
     obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return int(obs.get["rows"])
 
 
-def export_csv(df: DataFrame, path: str, columns: list[str] | None = None, mode: str = "overwrite") -> int:
-    """Write a comma-separated folder with one header row (replacing it by default); return data rows."""
+def export_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> int:
+    """Write a new comma-separated folder with one header row; return data rows."""
     out = df.select(*columns) if columns else df
     obs = Observation()
     (
         out.observe(obs, F.count(F.lit(1)).alias("rows"))
-        .write.mode(mode)
-        .options(header=True, timestampFormat=CSV_TIMESTAMP_FORMAT, **CSV_TEXT)
+        .write.options(header=True, timestampFormat=CSV_TIMESTAMP_FORMAT, **CSV_TEXT)
         .csv(path)
     )
     return int(obs.get["rows"])
@@ -52,12 +51,20 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def publish_table(df: DataFrame, name: str, path: str) -> int:
-    """Replace the catalog table ``name`` with ``df``, stored at ``path``; return its number of rows."""
-    obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("path", path).saveAsTable(name)
-    return int(obs.get["rows"])
+    """Write ``df`` to the new folder ``path`` and make it the catalog table ``name``; return its number of rows.
+
+    An earlier table of that name is replaced if its files lie outside the
+    warehouse, where they stay. A table that the warehouse manages is not touched:
+    publishing under its name is an error.
+    """
+    catalog = df.sparkSession.catalog
+    rows = write_table(df, path)
+    if catalog.tableExists(name) and catalog.getTable(name).tableType == "EXTERNAL":
+        df.sparkSession.sql(f"DROP TABLE {name}")
+    catalog.createTable(name, path, source="parquet", schema=df.schema)
+    return rows
 
 
 def publish_tables(tables: dict[str, DataFrame], root: str) -> dict[str, int]:
-    """Replace each catalog table ``name`` with its DataFrame, stored at ``root/name``; return their row counts."""
+    """Publish each DataFrame under its name, stored in the new folder ``root/name``; return their row counts."""
     return {name: publish_table(df, name, f"{root.rstrip('/')}/{name}") for name, df in tables.items()}

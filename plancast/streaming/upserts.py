@@ -22,10 +22,11 @@ from plancast.operators import deals as D
 from plancast.operators import ledger as L
 from plancast.operators.silence import load_runs, merge_runs, silence_alerts
 from plancast.plans.merges import apply_deal_slice, apply_ledger_slice, deal_buckets, deal_rows
-from plancast.sources.merge import EMPTY, PART, bucket_parts, finish_pending, read_table, replace_rows, table_exists
+from plancast.sources.merge import PART, bucket_parts, read_table, stored_rows
 from plancast.sources.readers import source_path
 from plancast.sources.schemas import INVOICE_WEEKS, SOURCES
 from plancast.sources.storage import dataset_path
+from plancast.sources.versions import read_latest, store
 
 STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 GROUP = ["entity_id", "month", "region"]
@@ -103,13 +104,6 @@ def invoice_weeks_stream(spark: SparkSession, data_dir: str, trigger: dict | Non
     return spark.read.schema(INVOICE_WEEKS).parquet(f"{base}/table")
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a write to ``path`` finished (its success marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
-
-
 def affected_groups(session: SparkSession, batch: DataFrame, deals_table: str, log_dir: str, batch_id: int) -> DataFrame:
     """(unit, month, region) groups a batch changes: those of its new versions and of the versions they replace.
 
@@ -119,15 +113,15 @@ def affected_groups(session: SparkSession, batch: DataFrame, deals_table: str, l
     """
     incoming = deal_rows(batch)
     groups = incoming.select(*GROUP)
-    if table_exists(session, deals_table):
-        stored = session.read.parquet(deals_table).filter(~F.col(EMPTY))
+    stored = stored_rows(session, deals_table)
+    if stored is not None:
         keys = incoming.select("deal_id").distinct()
         groups = groups.unionByName(stored.join(keys, "deal_id", "left_semi").select(*GROUP))
     groups = groups.filter(F.col("month").isNotNull() & F.col("region").isNotNull()).distinct()
-    record = f"{log_dir}/batch={batch_id}"
-    if not committed(session, record):
-        groups.write.mode("overwrite").parquet(record)
-    recorded = session.read.parquet(record)
+    record = f"{log_dir}/{batch_id}"
+    recorded = read_latest(session, record)
+    if recorded is None:
+        recorded = store(groups, record)
     return recorded.unionByName(groups).distinct().checkpoint(eager=True)
 
 
@@ -135,18 +129,16 @@ def apply_revenue_batch(session: SparkSession, batch: DataFrame, batch_id: int,
     """Merge a batch of extracts and recompute the monthly totals of the groups it changes."""
     deals_table = f"{base}/deals"
     totals_table = f"{base}/totals"
-    finish_pending(session, deals_table)
-    finish_pending(session, totals_table)
     affected = affected_groups(session, batch, deals_table, f"{base}/affected", batch_id)
     apply_deal_slice(session, batch, deals_table)
     # Joining on the partition column lets Spark read only the affected months.
     parts = affected.withColumn(PART, F.explode(bucket_parts("month", deal_buckets(session))))
-    current = session.read.parquet(deals_table).filter(~F.col(EMPTY)).join(parts, [*GROUP, PART], "left_semi")
+    current = stored_rows(session, deals_table).join(parts, [*GROUP, PART], "left_semi")
     fresh = D.monthly_revenue(current)
-    if table_exists(session, totals_table):
-        kept = session.read.parquet(totals_table).join(affected, GROUP, "left_anti")
-        fresh = kept.unionByName(fresh)
-    replace_rows(session, fresh, totals_table)
+    totals = read_latest(session, totals_table)
+    if totals is not None:
+        fresh = totals.join(affected, GROUP, "left_anti").unionByName(fresh)
+    store(fresh, totals_table)
 
 
 def monthly_revenue_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
@@ -167,8 +159,7 @@ def monthly_revenue_stream(spark: SparkSession, data_dir: str, trigger: dict | N
             apply_revenue_batch(batch.sparkSession, batch, batch_id, base)
 
     _run(stream_source(spark, data_dir, "deal_records").writeStream.foreachBatch(apply), f"{base}/_checkpoint", trigger)
-    finish_pending(spark, f"{base}/totals")
-    return spark.read.parquet(f"{base}/totals")
+    return read_latest(spark, f"{base}/totals")
 
 
 def apply_silence_batch(session: SparkSession, batch: DataFrame, base: str) -> None:
@@ -177,13 +168,10 @@ def apply_silence_batch(session: SparkSession, batch: DataFrame, base: str) -> N
     Both tables have a few rows per series, whatever the number of invoices.
     Applying a batch again changes neither.
     """
-    runs, alerts = f"{base}/runs", f"{base}/alerts"
-    finish_pending(session, runs)
-    merged = load_runs(batch)
-    if table_exists(session, runs):
-        merged = merged.unionByName(session.read.parquet(runs))
-    replace_rows(session, merge_runs(merged), runs)
-    replace_rows(session, silence_alerts(session.read.parquet(runs)), alerts)
+    runs, known = load_runs(batch), read_latest(session, f"{base}/runs")
+    if known is not None:
+        runs = runs.unionByName(known)
+    store(silence_alerts(store(merge_runs(runs), f"{base}/runs")), f"{base}/alerts")
 
 
 def late_series_alerts(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
@@ -200,8 +188,7 @@ def late_series_alerts(spark: SparkSession, data_dir: str, trigger: dict | None
             apply_silence_batch(batch.sparkSession, batch, base)
 
     _run(stream_source(spark, data_dir, "invoice_weeks").writeStream.foreachBatch(apply), f"{base}/_checkpoint", trigger)
-    finish_pending(spark, f"{base}/alerts")
-    return spark.read.parquet(f"{base}/alerts")
+    return read_latest(spark, f"{base}/alerts")
 
 
 # Silences between the distinct loads of each series, and those that last until the latest load of all.

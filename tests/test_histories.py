@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from plancast.operators import duplicates, ledger_history, silence
 from plancast.plans import consolidation
 from plancast.sources.schemas import INVOICE_WEEKS, LEDGER_LINES
+from plancast.sources.versions import read_latest
 from plancast.streaming import upserts
 
 UTC = dt.timezone.utc
@@ -110,7 +111,7 @@ def invoices(spark, loads):
 
 def alerts(spark, path):
     day = lambda t: t and (t.month, t.day)
-    return {(r.entity_id, day(r.silent_since), day(r.resumed_at), day(r.last_week)) for r in spark.read.parquet(path).collect()}
+    return {(r.entity_id, day(r.silent_since), day(r.resumed_at), day(r.last_week)) for r in read_latest(spark, path).collect()}
 
 
 def test_late_rows_correct_and_withdraw_alerts(spark, tmp_path):

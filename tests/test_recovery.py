@@ -3,44 +3,38 @@
 from __future__ import annotations
 
 import datetime as dt
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from plancast.plans import consolidation, merges, variance
-from plancast.sources import merge
+from plancast.sources import merge, versions
 from plancast.sources.readers import read_source
-from plancast.sources.sinks import export_csv, read_csv_export
+from plancast.sources.sinks import export_csv, publish_table, read_csv_export
 from plancast.streaming import upserts
 
 
 class Stopped(RuntimeError):
-    """Stands for a run that ends between deleting old files and writing new ones."""
+    """Stands for a run that ends in the middle of a write."""
 
 
 @pytest.fixture
-def stop_before_replacing(monkeypatch):
-    """Make the next overwrite lose the partitions it replaces, as a stop in its middle does."""
-
-    def arm(spark, path):
-        real = merge.finish_pending
-
-        def lose(session, table):
-            pending = merge.pending_folder(session, table)
-            if table != path or not pending:
-                return real(session, table)
-            fs, _ = merge._file(session, table)
-            rows = session.read.parquet(pending)
-            if merge.PART in rows.columns:
-                for (part,) in rows.select(merge.PART).distinct().collect():
-                    fs.delete(merge._file(session, f"{table}/{merge.PART}={part}")[1], True)
-            else:
-                fs.delete(merge._file(session, table)[1], True)
+def stop_writing(monkeypatch):
+    """Make writes to one table end before they are complete, with some of their files in place."""
+
+    def arm(module, path):
+        real = module.store
+
+        def half(rows, target, partition_by=None):
+            if target != path:
+                return real(rows, target, partition_by)
+            real(rows.sample(0.5, seed=1), target, partition_by)
+            fs, mark = versions.file_at(rows.sparkSession, f"{versions.latest_version(rows.sparkSession, target)}/{versions.COMPLETE}")
+            fs.delete(mark, False)
             raise Stopped
 
-        monkeypatch.setattr(merge, "finish_pending", lose)
-        return lambda: monkeypatch.setattr(merge, "finish_pending", real)
+        monkeypatch.setattr(module, "store", half)
+        return lambda: monkeypatch.setattr(module, "store", real)
 
     return arm
 
@@ -52,7 +46,7 @@ def same_rows(a, b):
 
 
 @pytest.mark.parametrize("name", ["deal_records", "ledger_lines"])
-def test_merge_resumes_after_a_stop(spark, data_root, tmp_path, stop_before_replacing, name):
+def test_merge_resumes_after_a_stop(spark, data_root, tmp_path, stop_writing, name):
     folder, path = f"{data_root}/sf0.001", f"{tmp_path}/{name}"
     apply, batch = {
         "deal_records": (merges.apply_deal_slice, consolidation.deals_current),
@@ -61,64 +55,62 @@ def test_merge_resumes_after_a_stop(spark, data_root, tmp_path, stop_before_repl
     raw = read_source(spark, folder, name)
     part = F.pmod(F.xxhash64("entity_id"), F.lit(2))
     apply(spark, raw.filter(part == 0), path)
-    resume = stop_before_replacing(spark, path)
+    want = batch(spark, folder)
+    before = merge.read_table(spark, path, want.columns).collect()
+    resume = stop_writing(merge, path)
     with pytest.raises(Stopped):
         apply(spark, raw.filter(part == 1), path)
     resume()
+    # The table is as it was, and the merge can be repeated.
+    assert sorted(map(str, merge.read_table(spark, path, want.columns).collect())) == sorted(map(str, before))
     apply(spark, raw.filter(part == 1), path)
-    want = batch(spark, folder)
     same_rows(merge.read_table(spark, path, want.columns), want)
 
 
-@pytest.mark.parametrize("kept", ["_SUCCESS", "data", "nothing"])
-def test_remains_of_a_deleted_pending_folder_are_ignored(spark, data_root, tmp_path, monkeypatch, kept):
-    """A run that stops while it deletes the pending rows, which are in place by then."""
-    folder, path = f"{data_root}/sf0.001", str(tmp_path / "deals")
-    raw = read_source(spark, folder, "deal_records")
-    part = F.pmod(F.xxhash64("deal_id"), F.lit(3))
-    merges.apply_deal_slice(spark, raw.filter(part == 0), path)
-    real = merge.finish_pending
-
-    def stop_in_deletion(session, table):
-        pending = merge.pending_folder(session, table)
-        real(session, table)
-        if pending and table == path:
-            for file in Path(pending).iterdir():
-                keeps = file.name.startswith(("_SUCCESS", "._SUCCESS")) if kept == "_SUCCESS" else kept == "data" and file.name.endswith(("0.parquet", "SUCCESS"))
-                if not keeps:
-                    file.unlink()
-            raise Stopped
-
-    monkeypatch.setattr(merge, "finish_pending", stop_in_deletion)
-    with pytest.raises(Stopped):
-        merges.apply_deal_slice(spark, raw.filter(part == 1), path)
-    monkeypatch.setattr(merge, "finish_pending", real)
-    want = consolidation.deals_current(spark, folder)
-    third = want.filter(F.pmod(F.xxhash64("deal_id"), F.lit(3)) < 2)
-    same_rows(merge.read_table(spark, path, want.columns), third)
-    merges.apply_deal_slice(spark, raw.filter(part == 2), path)
-    same_rows(merge.read_table(spark, path, want.columns), want)
-
-
-def test_replacements_leave_no_pending_rows(spark, tmp_path):
+def test_a_reader_keeps_the_version_it_started_with(spark, tmp_path):
     path = str(tmp_path / "table")
-    for n in (3, 5):
-        merge.replace_rows(spark, spark.range(n), path)
-        assert spark.read.parquet(path).count() == n and not [f for f in Path(f"{path}{merge.PENDING}").iterdir() if not f.name.startswith(".")]
-
-
-def test_revenue_totals_resume_after_a_stop(spark, data_root, tmp_path, stop_before_replacing):
+    assert versions.read_latest(spark, path) is None
+    first = versions.store(spark.range(3), path)
+    # A result may be made from the table it takes the place of.
+    second = versions.store(versions.read_latest(spark, path).unionByName(spark.range(2)), path)
+    assert (first.count(), second.count(), versions.read_latest(spark, path).count()) == (3, 5, 5)
+
+
+def test_outputs_of_a_stopped_job_do_not_count(spark, tmp_path):
+    path = str(tmp_path / "run")
+    with versions.new_version(spark, path) as first:
+        spark.range(3).write.parquet(f"{first}/a")
+    with pytest.raises(Stopped), versions.new_version(spark, path) as second:
+        spark.range(4).write.parquet(f"{second}/a")
+        raise Stopped
+    assert versions.latest_version(spark, path) == first
+    with versions.new_version(spark, path) as third:
+        spark.range(5).write.parquet(f"{third}/a")
+    assert versions.latest_version(spark, path) == third and len({first, second, third}) == 3
+
+
+def test_publishing_leaves_managed_tables_alone(spark, tmp_path):
+    spark.range(2).write.saveAsTable("kept_by_the_warehouse")
+    with pytest.raises(Exception, match="ALREADY_EXISTS"):
+        publish_table(spark.range(5), "kept_by_the_warehouse", f"{tmp_path}/a")
+    assert spark.table("kept_by_the_warehouse").count() == 2
+    for n in (3, 4):
+        assert publish_table(spark.range(n), "published_twice", f"{tmp_path}/{n}") == n == spark.table("published_twice").count()
+    assert spark.read.parquet(f"{tmp_path}/3").count() == 3
+
+
+def test_revenue_totals_resume_after_a_stop(spark, data_root, tmp_path, stop_writing):
     folder, base = f"{data_root}/sf0.001", str(tmp_path)
     raw = read_source(spark, folder, "deal_records")
     part = F.pmod(F.xxhash64("deal_id"), F.lit(2))
     upserts.apply_revenue_batch(spark, raw.filter(part == 0), 0, base)
-    resume = stop_before_replacing(spark, f"{base}/totals")
+    resume = stop_writing(upserts, f"{base}/totals")
     with pytest.raises(Stopped):
         upserts.apply_revenue_batch(spark, raw.filter(part == 1), 1, base)
     resume()
     upserts.apply_revenue_batch(spark, raw.filter(part == 1), 1, base)
     want = consolidation.monthly_revenue(spark, folder)
-    got = spark.read.parquet(f"{base}/totals")
+    got = versions.read_latest(spark, f"{base}/totals")
     keys = ["entity_id", "month", "region", "deal_count"]
     same_rows(got.select(keys), want.select(keys))
 
