@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plancast.llm import line_dedup, near_duplicates, quality_model, queries, source_mix, word_bpe
 from plancast.sources.storage import shared_path
+from plancast.sources.versions import file_at, latest_version, new_version
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,31 +59,27 @@ STAGES = [
 ]
 
 
-def _files(spark: SparkSession, path: str):
-    """Hadoop file system and path object of ``path``."""
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
-
-
 def run(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Apply all stages to the documents, writing each result below the shared folder.
 
     A run that was given a ``name`` can be started again under it after a stop:
     stages whose result is complete are not repeated. A name belongs to one
-    input. What a stage leaves is deleted once the next one is written.
+    input. What a stage of this run leaves is deleted once the next one is
+    written; results of an earlier run stay.
     """
     docs = spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
     folder = shared_path(spark, "corpus", name or uuid.uuid4().hex)
-    paths = [f"{folder}/{number}" for number in range(len(STAGES))]
-    complete = lambda fs, mark: fs.exists(mark)
-    start = max((number for number, path in enumerate(paths) if complete(*_files(spark, f"{path}/_SUCCESS"))), default=-1)
+    results = {number: latest_version(spark, f"{folder}/{number}") for number in range(len(STAGES))}
+    start = max((number for number, result in results.items() if result), default=-1)
     if start >= 0:
-        docs = spark.read.parquet(paths[start])
+        docs = spark.read.parquet(results[start])
+    before = None
     for number in range(start + 1, len(STAGES)):
-        # A stopped stage may have left files; what is complete is never written again.
-        STAGES[number][1](spark, docs, data_dir).write.mode("overwrite").parquet(paths[number])
-        docs = spark.read.parquet(paths[number])
-        if number > start + 1:
-            fs, before = _files(spark, paths[number - 1])
-            fs.delete(before, True)
+        with new_version(spark, f"{folder}/{number}") as result:
+            STAGES[number][1](spark, docs, data_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
+        if before:
+            fs, location = file_at(spark, before)
+            fs.delete(location, True)
+        before = result
     return docs
