@@ -32,15 +32,19 @@ STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBSt
 GROUP = ["entity_id", "month", "region"]
 
 
-def stream_source(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 64) -> DataFrame:
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The source as a file stream under its declared schema, NaN as null.
 
+    A micro-batch takes every file that is there. The sinks rewrite the months
+    a batch touches, so a backlog cut into many batches would rewrite the same
+    months once for each, and its cost would grow with the square of its size.
+
     A source stored as a folder of Parquet files is streamed as that folder;
     a source stored as a single file is streamed from its parent folder with
     a file-name filter, since a file stream lists folders.
     """
     path = source_path(data_dir, name)
-    reader = spark.readStream.schema(SOURCES[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SOURCES[name])
     if is_directory(spark, path):
         stream = reader.parquet(path)
     else:
