@@ -25,20 +25,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         .checkpoint()
     )
     seen, files = None, 1 + edges.count() // FILE_ROWS
-    edges = edges.coalesce(files)
     while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        # Links that fit one file stay in one partition throughout, so grouping them needs no shuffle.
+        edges = edges.coalesce(files)
+        both = edges.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(lowest, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = both.join(lowest, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).coalesce(files)
         nearest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (
-            large.join(nearest, "u")
-            .filter("v != m")
-            .select(F.col("v").alias("u"), F.col("m").alias("v"))
-            .unionByName(nearest.select("u", F.col("m").alias("v")))
-            .distinct()
-        )
-        edges = small.coalesce(files).checkpoint()
+        # The nearest neighbour itself becomes the neighbour of u.
+        small = large.join(nearest, "u").select(F.when(F.col("v") != F.col("m"), F.col("v")).otherwise(F.col("u")).alias("u"), F.col("m").alias("v")).coalesce(files)
+        edges = small.distinct().coalesce(files).checkpoint()
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == seen:
             break

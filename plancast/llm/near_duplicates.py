@@ -241,13 +241,12 @@ def near_duplicates(
     confirm = lambda pairs: both(pairs, texts, "text").mapInArrow(_confirm(shingle, percent), "a long, b long")
 
     pairs = shared.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-    links = confirm(both(pairs, marks, "mark").mapInArrow(_prune(percent / 100, miss), "a long, b long")).checkpoint()
-    found = connected_components(links)
+    found = connected_components(confirm(both(pairs, marks, "mark").mapInArrow(_prune(percent / 100, miss), "a long, b long")))
 
     placed = shared.filter("n > 2").join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     sizes = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("parts")).filter("parts > 1")
-    mixed = placed.join(mixed, "key").checkpoint()
+    mixed = placed.join(mixed, "key").join(marks, "id").checkpoint()
 
     def met(members: DataFrame, n_blocks: Column, *payload: str) -> DataFrame:
         """Pairs of blocks whose members share a bucket but not all a component; a bucket has ``n_blocks`` blocks."""
@@ -261,14 +260,14 @@ def near_duplicates(
         # The largest component needs no comparison with itself; the others meet it and each other.
         return left.join(blocks, "key").filter("rest = 0 or block >= at").select("left", F.col("members").alias("right"))
 
-    small = met(mixed.filter(F.col("n") <= LARGE).join(marks, "id"), F.lit(1), "mark")
+    small = met(mixed.filter(F.col("n") <= LARGE), F.lit(1), "mark")
     pairs = small.mapInArrow(_compare_blocks(percent / 100, miss), "a long, b long")
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     # Texts travel here, so blocks are bounded by what their members hold as well as by their number.
-    crowd = mixed.filter(F.col("n") > LARGE).join(marks, "id")
+    crowd = mixed.filter(F.col("n") > LARGE)
     blocks = crowd.groupBy("key").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
     large = met(crowd.join(blocks, "key").join(texts, "id"), F.col("blocks"), "mark", "text")
-    more = confirm(pairs).unionByName(large.mapInArrow(_link_blocks(shingle, percent, miss), "a long, b long")).checkpoint()
+    more = confirm(pairs).unionByName(large.mapInArrow(_link_blocks(shingle, percent, miss), "a long, b long"))
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     return (

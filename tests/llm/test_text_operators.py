@@ -149,6 +149,27 @@ def test_components_of_chains_stars_and_nothing(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_components_of_few_links_need_few_tasks(spark):
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    links = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long").coalesce(1).checkpoint()
+    context = spark.sparkContext
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    context.setJobGroup("few links", "components of a chain")
+    try:
+        connected_components(links)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    status = context.statusTracker()
+    jobs = [status.getJobInfo(job) for job in status.getJobIdsForGroup("few links")]
+    stages = [status.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    steps = sum(job is not None and len(job.stageIds) > 0 for job in jobs)
+    assert sum(stage.numTasks for stage in stages if stage) < 20 * steps
+
+
 def test_empty_tables_give_empty_results(no_docs):
     assert license_scan.license_summary(license_scan.scan_licenses(no_docs)).count() == 0
     assert quality_rules.quality_rules(no_docs).count() == 0
