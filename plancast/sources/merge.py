@@ -5,18 +5,21 @@ month a row belongs to (so a daily load rewrites only the few months it
 touches), split further by hash buckets of the key where months are large, so
 a late row rewrites one bucket of its month. A merge:
 
-1. keeps the latest update per key and checkpoints it, so a slice is read once;
-2. finds the partitions it touches: those of the incoming rows and, when a
+1. finds the partitions it touches: those of the incoming rows and, when a
    key's partition can change between versions (a deal whose close month
    moved), the partitions where the stored versions of those keys live. The
    lookup reads only the key and partition columns;
-3. reads only the touched partitions (the semi-join on ``_part`` prunes the
+2. reads only the touched partitions (the semi-join on ``_part`` prunes the
    others), keeps the latest version per key across stored and incoming rows,
    and writes them as a new version of the table. A version holds the touched
    partitions only; the table is made of the newest complete one of each. A
    touched partition left without rows (its last key moved to another month)
    gets one placeholder row marked ``_empty``; readers skip those rows.
 
+Whole rows are shuffled once: the tasks that compare the versions of a key also
+write them. A first merge has nothing to look up; later ones checkpoint the
+incoming rows, so that every step sees the same slice.
+
 "Keep the latest version" is commutative and idempotent, so slices may arrive
 in any order, a slice may be applied twice, and a stopped run can be started
 again. No merge changes files that are there, so a stop loses nothing and
@@ -33,6 +36,7 @@ from plancast.sources.versions import VERSION, complete_versions, folders, store
 PART = "_part"
 # Marks a placeholder row that keeps a touched partition present in the output.
 EMPTY = "_empty"
+GROUP = "_group"
 
 
 def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
@@ -56,9 +60,14 @@ def bucket_parts(month: str, buckets: int) -> Column:
     return F.sequence(first, first + (buckets - 1))
 
 
+def key_bucket(key: str, buckets: int) -> Column:
+    """Hash bucket of a key, the same for all its versions."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
 def bucket_part(month: str, key: str, buckets: int) -> Column:
     """Partition value of a row by its month and a hash bucket of its key."""
-    return month_part(month) * buckets + F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    return month_part(month) * buckets + key_bucket(key, buckets)
 
 
 def keep_latest(rows: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
@@ -74,31 +83,37 @@ def merge_latest(
     key: list[str],
     order: list[Column],
     partition: Column,
+    group: Column,
     partition_follows_key: bool,
 ) -> None:
     """Merge ``updates`` into the table at ``path``, keeping the first row per key by ``order``.
 
-    ``partition`` computes each row's partition value. Set
-    ``partition_follows_key`` when it depends only on the key columns, so no
-    stored version of a key can sit in another partition. A first merge without
-    rows makes an empty table.
+    ``partition`` computes each row's partition value. ``group`` is a value that
+    all versions of a key share and that occurs in few partitions; tasks take
+    neighbouring groups, so each writes few files. Set ``partition_follows_key``
+    when the partition depends only on the key columns, so no stored version of
+    a key can sit in another partition. A first merge without rows makes an
+    empty table.
     """
-    incoming = keep_latest(updates, key, order).withColumn(PART, partition).withColumn(EMPTY, F.lit(False)).checkpoint()
+    rows = updates.withColumns({PART: partition, EMPTY: F.lit(False)})
     stored = stored_rows(spark, path)
-    if stored is None:
-        merged, emptied = incoming, spark.range(1).select(F.lit(0).alias(PART))
-    else:
+    if stored is not None:
+        incoming = rows.checkpoint()
         touched = incoming.select(PART)
         if not partition_follows_key:
             touched = touched.unionByName(stored.join(incoming.select(*key), key, "left_semi").select(PART))
         touched = touched.distinct()
-        base = stored.join(touched, PART, "left_semi").select(*incoming.columns)
-        merged = keep_latest(base.unionByName(incoming), key, order)
+        rows = stored.join(touched, PART, "left_semi").select(*incoming.columns).unionByName(incoming)
+    # Ranges of group and key keep the versions of a key together, and adaptive execution joins small ones.
+    spread = rows.withColumn(GROUP, group).repartitionByRange(GROUP, *key)
+    merged = keep_latest(spread, [GROUP, *key], order).drop(GROUP)
+    if stored is None:
+        emptied = spark.range(1).select(F.lit(0).alias(PART))
+    else:
         emptied = touched.join(merged.select(PART).distinct(), PART, "left_anti")
     given = {PART: F.col(PART), EMPTY: F.lit(True)}
-    placeholders = emptied.select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in incoming.schema])
-    # Few files for each partition; adaptive execution splits a large one.
-    store(merged.unionByName(placeholders).hint("rebalance", PART), path, [PART])
+    placeholders = emptied.select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in merged.schema])
+    store(merged.unionByName(placeholders), path, [PART])
 
 
 def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

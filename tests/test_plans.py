@@ -6,7 +6,11 @@ import io
 import re
 from contextlib import redirect_stdout
 
-from plancast.plans import consolidation, forecasting, variance
+from pyspark.sql import functions as F
+
+from plancast.plans import consolidation, forecasting, merges, variance
+from plancast.sources import merge, versions
+from plancast.sources.schemas import DEAL_RECORDS
 from tests.compare import assert_same_rows
 
 
@@ -78,3 +82,24 @@ def test_copies_are_collapsed_before_the_first_shuffle(spark, sf001):
         first_exchange = first_index(ops, "Exchange")
         first_reduce = first_index(ops, "WindowGroupLimit", "HashAggregate")
         assert 0 <= first_reduce < first_exchange, ops
+
+
+def test_merges_shuffle_whole_deals_once(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def store(rows, *args):
+        plans.append(plan_text(rows))
+        return versions.store(rows, *args)
+
+    monkeypatch.setattr(merge, "store", store)
+    made_up = {"deal_id": "concat('D-', id % 40)", "close_date": "date_add(DATE'2024-01-01', int(id))", "extracted_at": "timestamp_seconds(id)"}
+    deals = spark.range(60).select(*[F.expr(made_up.get(f.name, "id")).cast(f.dataType).alias(f.name) for f in DEAL_RECORDS])
+    deals.write.parquet(f"{tmp_path}/source")
+    for _ in range(2):
+        merges.apply_deal_slice(spark, spark.read.parquet(f"{tmp_path}/source"), f"{tmp_path}/table")
+    shuffled = [re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan) for plan in plans]
+    assert [sum("notes#" in columns for columns in plan) for plan in shuffled] == [1, 1]
+    # A first merge reads its source directly, without a stored copy of it.
+    assert "ExistingRDD" not in plans[0]
+    want = {f"D-{n}": str(n + 40 if n < 20 else n) for n in range(40)}
+    assert {r.deal_id: r.notes for r in merge.read_table(spark, f"{tmp_path}/table", ["deal_id", "notes"]).collect()} == want
