monthly_revenue_stream: a batch computes its extracts at most twice

Symptom: The stream read its files four times for the first batch, and later batches computed their changed groups several times.
Evidence: Looking up the changed groups took two full reads, since a batch reads all columns each time, and the first totals need no lookup. The merge takes the other two.
Fix: The first totals are computed from all deals. Later batches keep their ids and groups once and use the stored record instead of computing it again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 992 -> 601 s, shuffle 2.91 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 1.72 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 4038 -> 2072 s, shuffle 17.55 -> 15.24 GB, spill 0.00 -> 0.00 GB, read 28.14 -> 10.27 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 842 -> 692 s, shuffle 2.89 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 1.72 GB, longest task 11 -> 21 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -115,7 +115,8 @@ def affected_groups(session: SparkSession, batch: DataFrame, deals_table: str, l
     of the batch after its merge committed can no longer see the replaced
     versions in the table, so it reuses the record.
     """
-    incoming = deal_rows(batch)
+    # Kept, since a batch reads its files with all their columns each time.
+    incoming = deal_rows(batch).select("deal_id", *GROUP).checkpoint()
     groups = incoming.select(*GROUP)
     stored = stored_rows(session, deals_table)
     if stored is not None:
@@ -125,23 +126,28 @@ def affected_groups(session: SparkSession, batch: DataFrame, deals_table: str, l
     record = f"{log_dir}/{batch_id}"
     recorded = read_latest(session, record)
     if recorded is None:
-        recorded = store(groups, record)
+        return store(groups, record)
     return recorded.unionByName(groups).distinct().checkpoint(eager=True)
 
 
 def apply_revenue_batch(session: SparkSession, batch: DataFrame, batch_id: int, base: str) -> None:
-    """Merge a batch of extracts and recompute the monthly totals of the groups it changes."""
+    """Merge a batch of extracts and recompute the monthly totals of the groups it changes.
+
+    As long as no totals are stored, all groups are computed and none need to be looked up.
+    """
     deals_table = f"{base}/deals"
     totals_table = f"{base}/totals"
-    affected = affected_groups(session, batch, deals_table, f"{base}/affected", batch_id)
-    apply_deal_slice(session, batch, deals_table)
-    # Joining on the partition column lets Spark read only the affected months.
-    parts = affected.withColumn(PART, F.explode(bucket_parts("month", deal_buckets(session))))
-    current = stored_rows(session, deals_table).join(parts, [*GROUP, PART], "left_semi")
-    fresh = D.monthly_revenue(current)
     totals = read_latest(session, totals_table)
-    if totals is not None:
-        fresh = totals.join(affected, GROUP, "left_anti").unionByName(fresh)
+    affected = None if totals is None else affected_groups(session, batch, deals_table, f"{base}/affected", batch_id)
+    apply_deal_slice(session, batch, deals_table)
+    current = stored_rows(session, deals_table).dropna(subset=GROUP)
+    if totals is None:
+        fresh = D.monthly_revenue(current)
+    else:
+        # Joining on the partition column lets Spark read only the affected months.
+        parts = affected.withColumn(PART, F.explode(bucket_parts("month", deal_buckets(session))))
+        changed = D.monthly_revenue(current.join(parts, [*GROUP, PART], "left_semi"))
+        fresh = totals.join(affected, GROUP, "left_anti").unionByName(changed)
     store(fresh, totals_table)
 
 
@@ -152,9 +158,9 @@ def monthly_revenue_stream(spark: SparkSession, data_dir: str, trigger: dict | N
     partitioned by close month, then recomputes only the (unit, month, region)
     groups that a replaced or new version belongs to, reading only those
     months, so a re-extracted deal leaves its old group and enters its new
-    one. The changed groups are recorded before the merge and totals are
-    recomputed from the current deals, so a replayed batch gives the same
-    totals.
+    one. The first totals are computed from all deals at once. Later, the
+    changed groups are recorded before the merge and totals are recomputed
+    from the current deals, so a replayed batch gives the same totals.
     """
     base = dataset_path(spark, data_dir, "streams", "revenue_totals")
 
