@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plancast.operators import deals as D
 from plancast.operators import ledger as L
-from plancast.sources.merge import bucket_part, key_bucket, merge_latest, month_part, read_table
+from plancast.sources.merge import bucket_part, merge_latest, month_part, read_table
 from plancast.sources.readers import read_source
 from plancast.sources.storage import dataset_path
 
@@ -47,11 +47,12 @@ def apply_deal_slice(spark: SparkSession, raw: DataFrame, path: str) -> None:
 
     The table is partitioned by close month and a hash bucket of the deal id,
     so a late deal rewrites one bucket of its month (and, if its new version
-    closes in another month, one bucket of the month it leaves).
+    closes in another month, one bucket of the month it leaves). Buckets follow
+    the session's number of shuffle partitions; when that changes, a late deal
+    may move to another bucket of its month.
     """
-    buckets = deal_buckets(spark)
-    part, group = bucket_part("month", "deal_id", buckets), key_bucket("deal_id", buckets)
-    merge_latest(spark, deal_rows(raw), path, ["deal_id"], deal_order(), part, group, partition_follows_key=False)
+    part = bucket_part("month", "deal_id", deal_buckets(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    merge_latest(spark, deal_rows(raw), path, ["deal_id"], deal_order(), part, partition_follows_key=False)
 
 
 def ledger_rows(raw: DataFrame) -> DataFrame:
@@ -65,8 +66,7 @@ def apply_ledger_slice(spark: SparkSession, raw: DataFrame, path: str) -> None:
     The table is partitioned by accounting month, which is part of the line
     key, so a slice rewrites only the months it loads.
     """
-    part = month_part("month")
-    merge_latest(spark, ledger_rows(raw), path, L.LINE_KEY, ledger_order(), part, part, partition_follows_key=True)
+    merge_latest(spark, ledger_rows(raw), path, L.LINE_KEY, ledger_order(), month_part("month"), partition_follows_key=True)
 
 
 def deal_table_path(spark: SparkSession, data_dir: str) -> str:

@@ -36,7 +36,6 @@ from plancast.sources.versions import VERSION, complete_versions, folders, store
 PART = "_part"
 # Marks a placeholder row that keeps a touched partition present in the output.
 EMPTY = "_empty"
-GROUP = "_group"
 
 
 def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
@@ -60,14 +59,19 @@ def bucket_parts(month: str, buckets: int) -> Column:
     return F.sequence(first, first + (buckets - 1))
 
 
-def key_bucket(key: str, buckets: int) -> Column:
-    """Hash bucket of a key, the same for all its versions."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def key_bucket(key: str, buckets: int, shuffle_partitions: int) -> Column:
+    """Hash bucket of a key: a run of neighbouring partitions of a shuffle by that key.
+
+    Spark joins neighbouring partitions into tasks, so each task of a merge
+    holds few buckets and writes few files.
+    """
+    partition = F.pmod(F.hash(key), F.lit(shuffle_partitions))
+    return F.floor(partition * buckets / shuffle_partitions).cast("int")
 
 
-def bucket_part(month: str, key: str, buckets: int) -> Column:
+def bucket_part(month: str, key: str, buckets: int, shuffle_partitions: int) -> Column:
     """Partition value of a row by its month and a hash bucket of its key."""
-    return month_part(month) * buckets + key_bucket(key, buckets)
+    return month_part(month) * buckets + key_bucket(key, buckets, shuffle_partitions)
 
 
 def keep_latest(rows: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
@@ -83,17 +87,14 @@ def merge_latest(
     key: list[str],
     order: list[Column],
     partition: Column,
-    group: Column,
     partition_follows_key: bool,
 ) -> None:
     """Merge ``updates`` into the table at ``path``, keeping the first row per key by ``order``.
 
-    ``partition`` computes each row's partition value. ``group`` is a value that
-    all versions of a key share and that occurs in few partitions; tasks take
-    neighbouring groups, so each writes few files. Set ``partition_follows_key``
+    ``partition`` computes each row's partition value. Set ``partition_follows_key``
     when the partition depends only on the key columns, so no stored version of
-    a key can sit in another partition. A first merge without rows makes an
-    empty table.
+    a key can sit in another partition; otherwise it should be a
+    :func:`bucket_part`. A first merge without rows makes an empty table.
     """
     rows = updates.withColumns({PART: partition, EMPTY: F.lit(False)})
     stored = stored_rows(spark, path)
@@ -104,9 +105,12 @@ def merge_latest(
             touched = touched.unionByName(stored.join(incoming.select(*key), key, "left_semi").select(PART))
         touched = touched.distinct()
         rows = stored.join(touched, PART, "left_semi").select(*incoming.columns).unionByName(incoming)
-    # Ranges of group and key keep the versions of a key together, and adaptive execution joins small ones.
-    spread = rows.withColumn(GROUP, group).repartitionByRange(GROUP, *key)
-    merged = keep_latest(spread, [GROUP, *key], order).drop(GROUP)
+    # All versions of a key meet in one task, and each task holds few partitions, so it writes few files.
+    if partition_follows_key:
+        merged = keep_latest(rows.repartitionByRange(PART, *key), [PART, *key], order)
+    else:
+        # Hash buckets need no ranges, for which Spark would compute all rows once more.
+        merged = keep_latest(rows.repartition(*key), key, order)
     if stored is None:
         emptied = spark.range(1).select(F.lit(0).alias(PART))
     else:
